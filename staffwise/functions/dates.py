@@ -46,7 +46,7 @@ def month_start_ts(ts: Column | str) -> Column:
 def parse_ymd(text: Column | str) -> Column:
     """``2024-03-04`` or ``2024-3-4`` as a date; NULL unless a real date."""
     col = _c(text)
-    return F.when(col.rlike(YMD_PATTERN), F.try_to_date(col, F.lit("yyyy-M-d")))
+    return F.when(col.rlike(YMD_PATTERN), F.try_to_date(col, "yyyy-M-d"))
 
 
 def weekday(date: Column | str) -> Column:
