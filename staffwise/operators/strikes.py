@@ -55,7 +55,7 @@ def rolling_strikes(flagged: DataFrame, instant: dt.datetime, days: int = 31) ->
     window = flagged.filter(F.col("timestamp").between(F.lit(start), F.lit(instant)))
     counts = window.groupBy("sender").agg(F.count(F.lit(1)).alias("strike_count"))
     tenth = _earliest(window, ["sender"], TERMINAL).select(
-        "sender", F.element_at("first_ts", TERMINAL).alias("tenth"))
+        "sender", F.try_element_at("first_ts", F.lit(TERMINAL)).alias("tenth"))
     return (counts.join(tenth, "sender", "left")
             .select("sender", "strike_count",
                     F.when(F.col("strike_count") >= TERMINAL, F.col("tenth"))
