@@ -18,14 +18,33 @@ def _escape(word: str) -> str:
 def contains_any_pattern(words: Iterable[str]) -> str | None:
     """A regex matching any of ``words`` as a literal substring.
 
-    Words are escaped, deduplicated and sorted (longest first) so that every
-    character except letters matches only itself.  An empty word list gives
-    None: nothing can match.
+    Words are escaped so that every character except letters matches only
+    itself, and folded into a prefix trie: at each text position the regex
+    engine tests the distinct first characters once instead of every word.
+    A word that extends another word is dropped, since the shorter one
+    already matches.  An empty word list gives None: nothing can match.
     """
-    distinct = sorted({w for w in words if w}, key=lambda w: (-len(w), w))
-    if not distinct:
-        return None
-    return "|".join(_escape(w) for w in distinct)
+    trie: dict = {}
+    for word in sorted({w for w in words if w}, key=len):
+        node = trie
+        for ch in word:
+            if _END in node:
+                break
+            node = node.setdefault(ch, {})
+        else:
+            node.clear()
+            node[_END] = True
+    return _trie_pattern(trie) if trie else None
+
+
+_END = ""
+
+
+def _trie_pattern(node: dict) -> str:
+    if _END in node:
+        return ""
+    branches = [_escape(ch) + _trie_pattern(child) for ch, child in sorted(node.items())]
+    return branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
 
 
 def alert_message(emp_id: Column, used_percent: Column, year: Column) -> Column:

@@ -74,5 +74,5 @@ class HrData:
     @cached_property
     def messages(self) -> DataFrame:
         """Every valid topic record once, flagged against the lexicon."""
-        records = distinct_records(parse_records(self.table("message_feed")))
+        records = parse_records(distinct_records(self.table("message_feed")))
         return messages.flag_messages(records, self.lexicon_words)

@@ -41,10 +41,12 @@ def parse_records(records: DataFrame) -> DataFrame:
                     & F.col("message").isNotNull()))
 
 
-def distinct_records(messages: DataFrame) -> DataFrame:
+def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): a record landed twice counts once.
 
-    Producer retries get new offsets and stay separate messages.  The key is
-    spread evenly over partitions, so the shuffle is not skewed.
+    Copies of a record are identical, so this runs on the raw records before
+    parsing; the shuffle on the evenly spread key then also spreads the JSON
+    parsing and flagging over all tasks.  Producer retries get new offsets
+    and stay separate messages.
     """
-    return messages.dropDuplicates(RECORD_KEY)
+    return records.dropDuplicates(RECORD_KEY)
