@@ -62,36 +62,42 @@ def rolling_strikes(flagged: DataFrame, instant: dt.datetime, days: int = 31) ->
                     .alias("terminated_at")))
 
 
-def _month_buckets(flagged: DataFrame, until: dt.datetime) -> DataFrame:
+def _month_buckets(events: DataFrame) -> DataFrame:
     """Per sender: first message time and month, and a month -> bucket map.
 
-    A bucket holds the month's message count, the count at exactly 00:00 of
-    the 1st, and its ten earliest times.  The number of buckets per sender is
-    bounded by the months spanned, not by the number of messages.
+    ``events`` has ``sender``, ``timestamp`` and ``month``.  A bucket holds
+    the month's message count, the count at exactly 00:00 of the 1st, and its
+    ten earliest times.  The number of buckets per sender is bounded by the
+    months spanned, not by the number of messages.
     """
-    events = (flagged.filter(F.col("timestamp") <= F.lit(as_utc(until)))
-              .withColumn("month", F.trunc(utc_date("timestamp"), "month")))
     counts = events.groupBy("sender", "month").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("timestamp") == day_start_ts("month")).alias("n_at_start"),
-        F.min("timestamp").alias("first"))
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
     earliest = _earliest(events, ["sender", "month"], TERMINAL)
     buckets = counts.join(earliest, ["sender", "month"])
     return buckets.groupBy("sender").agg(
-        F.min("first").alias("first_ts"), F.min("month").alias("first_month"),
+        F.min("first").alias("first_ts"), F.max("last").alias("last_ts"),
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
         F.map_from_entries(F.collect_list(F.struct(
             "month", F.struct("n", "n_at_start", "first_ts")))).alias("buckets"))
 
 
-# Month-by-month fold of the cooldown policy.  At each month start after the
-# first message one strike is removed (never below zero), then the month's
-# messages add theirs; reaching ten freezes the count and records the time of
-# the message that reached it.  ``snaps`` records the state at each month
-# start, including messages at exactly 00:00 of the 1st.
+def _with_month(flagged: DataFrame) -> DataFrame:
+    return flagged.withColumn("month", F.trunc(utc_date("timestamp"), "month"))
+
+
+# Month-by-month fold of the cooldown policy, from the state ``s0``/``term0``
+# at ``start_month`` to ``end_month``.  At each month start after ``anchor``
+# (the last event already counted, or the first message) one strike is
+# removed, never below zero; then the month's messages add theirs.  Reaching
+# ten freezes the count and records the time of the message that reached it.
+# ``snaps`` records the state at each month start, including messages at
+# exactly 00:00 of the 1st.
 _COOLDOWN_FOLD = """
 aggregate(
-  sequence(first_month, {last_month}, INTERVAL 1 MONTH),
-  named_struct('s', 0, 'term', CAST(NULL AS TIMESTAMP),
+  sequence(start_month, end_month, INTERVAL 1 MONTH),
+  named_struct('s', s0, 'term', term0,
                'snaps', CAST(array() AS ARRAY<STRUCT<month: DATE, s: INT, term: TIMESTAMP>>)),
   (acc, m) -> named_struct(
     's', CASE
@@ -107,7 +113,8 @@ aggregate(
       'month', m,
       's', CASE
         WHEN acc.term IS NOT NULL THEN acc.s
-        WHEN {s1} + coalesce(try_element_at(buckets, m).n_at_start, 0) >= {terminal} THEN {terminal}
+        WHEN {s1} + coalesce(try_element_at(buckets, m).n_at_start, 0) >= {terminal}
+          THEN {terminal}
         ELSE CAST({s1} + coalesce(try_element_at(buckets, m).n_at_start, 0) AS INT) END,
       'term', CASE
         WHEN acc.term IS NOT NULL THEN acc.term
@@ -116,14 +123,9 @@ aggregate(
         END)))))
 """
 # Strikes after the decrement at month start m.
-_AFTER_MONTH_START = ("CASE WHEN timestamp_micros(unix_date(m) * 86400000000L) > first_ts "
+_AFTER_MONTH_START = ("CASE WHEN timestamp_micros(unix_date(m) * 86400000000L) > anchor "
                       "THEN greatest(acc.s - 1, 0) ELSE acc.s END")
-
-
-def _cooldown_fold(last_month: dt.date) -> F.Column:
-    return F.expr(_COOLDOWN_FOLD.format(
-        last_month=f"DATE'{last_month.isoformat()}'", s1=_AFTER_MONTH_START,
-        terminal=TERMINAL))
+_FOLD_SQL = _COOLDOWN_FOLD.format(s1=_AFTER_MONTH_START, terminal=TERMINAL)
 
 
 def monthly_cooldown(flagged: DataFrame, instant: dt.datetime) -> DataFrame:
@@ -133,13 +135,23 @@ def monthly_cooldown(flagged: DataFrame, instant: dt.datetime) -> DataFrame:
     ``strike_count`` (0 to 10) and ``terminated_at``.
     """
     instant = as_utc(instant)
-    last_month = instant.date().replace(day=1)
-    state = _month_buckets(flagged, instant).select(
-        "sender", _cooldown_fold(last_month).alias("st"))
+    events = _with_month(flagged.filter(F.col("timestamp") <= F.lit(instant)))
+    state = _fold_from(_month_buckets(events), F.lit(0), F.lit(None).cast("timestamp"),
+                       F.col("first_ts"), F.col("first_month"),
+                       F.lit(instant.date().replace(day=1)))
     return state.select("sender", F.col("st.s").alias("strike_count"),
                         F.col("st.term").alias("terminated_at"))
 
 
+def _fold_from(buckets: DataFrame, s0: F.Column, term0: F.Column, anchor: F.Column,
+               start_month: F.Column, end_month: F.Column) -> DataFrame:
+    """Run the fold with its inputs bound as columns of ``buckets``."""
+    bound = buckets.withColumns({
+        "s0": s0.cast("int"), "term0": term0, "anchor": anchor,
+        "start_month": start_month, "end_month": end_month})
+    return bound.withColumn("st", F.expr(_FOLD_SQL))
+
+
 def cooldown_snapshots(flagged: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Cooldown-policy strikes at 00:00 UTC of each month start in ``[first, last]``.
 
@@ -147,8 +159,9 @@ def cooldown_snapshots(flagged: DataFrame, first: dt.date, last: dt.date) -> Dat
     snapshot; all snapshots come from one pass over the messages.
     """
     first, last = first.replace(day=1), last.replace(day=1)
-    state = _month_buckets(flagged, as_utc(last)).select(
-        "sender", "first_ts", _cooldown_fold(last).alias("st"))
+    events = _with_month(flagged.filter(F.col("timestamp") <= F.lit(as_utc(last))))
+    state = _fold_from(_month_buckets(events), F.lit(0), F.lit(None).cast("timestamp"),
+                       F.col("first_ts"), F.col("first_month"), F.lit(last))
     snaps = state.select("sender", "first_ts", F.explode("st.snaps").alias("x"))
     snapshot = day_start_ts(F.col("x.month"))
     return (snaps.filter((F.col("x.month") >= F.lit(first)) & (F.col("first_ts") <= snapshot))
@@ -156,6 +169,61 @@ def cooldown_snapshots(flagged: DataFrame, first: dt.date, last: dt.date) -> Dat
                     F.col("x.s").alias("strike_count"), F.col("x.term").alias("terminated_at")))
 
 
+# Stored cooldown state of the streaming strike job, one row per sender.
+COOLDOWN_STATE_SCHEMA = ("sender bigint, strikes int, first_ts timestamp, last_ts timestamp, "
+                         "terminated_at timestamp")
+
+
+def advance_cooldown(state: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Fold a batch of flagged messages into the stored cooldown state.
+
+    ``state`` holds, per sender, the strikes after its last counted message
+    (``last_ts``).  New messages continue the fold from there; a message older
+    than ``last_ts`` is counted in the month of ``last_ts``.  Month starts
+    after the last message are applied when the state is read
+    (``cooldown_at``).
+    """
+    previous = state.select("sender", F.col("strikes").alias("s_prev"),
+                            F.col("first_ts").alias("first_prev"),
+                            F.col("last_ts").alias("last_prev"),
+                            F.col("terminated_at").alias("term_prev"))
+    events = (flagged.select("sender", "timestamp")
+              .join(previous.select("sender", "last_prev"), "sender", "left")
+              .withColumn("month", F.greatest(
+                  F.trunc(utc_date("timestamp"), "month"),
+                  F.coalesce(F.trunc(utc_date("last_prev"), "month"),
+                             F.trunc(utc_date("timestamp"), "month"))))
+              .drop("last_prev"))
+    buckets = _month_buckets(events).join(previous, "sender", "left")
+    folded = _fold_from(
+        buckets, F.coalesce("s_prev", F.lit(0)), F.col("term_prev"),
+        F.coalesce("last_prev", "first_ts"),
+        F.coalesce(F.trunc(utc_date("last_prev"), "month"), F.col("first_month")),
+        F.col("last_month"))
+    updated = folded.select(
+        "sender", F.col("st.s").alias("strikes"),
+        F.least(F.coalesce("first_prev", "first_ts"), F.col("first_ts")).alias("first_ts"),
+        F.greatest(F.coalesce("last_prev", "last_ts"), F.col("last_ts")).alias("last_ts"),
+        F.col("st.term").alias("terminated_at"))
+    unchanged = state.join(updated.select("sender"), "sender", "left_anti")
+    return unchanged.select(updated.columns).unionByName(updated)
+
+
+def cooldown_at(state: DataFrame, instant: dt.datetime) -> DataFrame:
+    """Live strikes from a stored cooldown state at ``instant``.
+
+    Each month start after the last counted message removes one strike; a
+    terminated sender keeps ten.
+    """
+    instant = as_utc(instant)
+    months_after = (F.lit(instant.year * 12 + instant.month)
+                    - (F.year(utc_date("last_ts")) * 12 + F.month(utc_date("last_ts"))))
+    live = F.when(F.col("terminated_at").isNotNull(), F.lit(TERMINAL)).otherwise(
+        F.greatest(F.col("strikes") - months_after, F.lit(0)))
+    return (state.filter(F.col("first_ts") <= F.lit(instant))
+            .select("sender", live.cast("int").alias("strike_count"), "terminated_at"))
+
+
 def strike_table(history: DataFrame, strikes: DataFrame) -> DataFrame:
     """The strike table: every active employee with the salary ladder.
 
