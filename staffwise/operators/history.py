@@ -55,7 +55,8 @@ def dedupe_periods(lines: DataFrame) -> DataFrame:
     count once.  These unchained periods are what a history is rebuilt from.
     """
     periods = lines.select(PERIOD_COLUMNS)
-    return _pick(["emp_id", "start_date", "end_date"], _best_salary_then_title(), periods)
+    return (_pick(["emp_id", "start_date", "end_date"], _best_salary_then_title(), periods)
+            .select(PERIOD_COLUMNS))
 
 
 def chain_history(periods: DataFrame) -> DataFrame:
