@@ -90,8 +90,10 @@ def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
     ``replay`` names drops (``source_file``) to load again.
     """
     run_at = as_utc(run_at)
+    run = run_at.strftime("%Y%m%dT%H%M%S")
     wh = Warehouse(spark, folder)
-    loaded = wh.manifest()
+    # Drops committed by other runs are loaded; rerunning this run id redoes its own.
+    loaded = wh.manifest().filter(F.col("run") != run)
     drops = {name: new_drops(read_table(spark, root, name), name, loaded, run_at, replay)
              for name in FEEDS}
     published = {}
@@ -124,7 +126,6 @@ def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
 
     publish("quotas", quotas.merge_quotas(wh.latest("quotas"), drops["quota_feed"], active))
 
-    run = run_at.strftime("%Y%m%dT%H%M%S")
     leave_drops = drops["leave_feed"].select("source_file").distinct()
     leave.leave_log(drops["leave_feed"], active).write.mode("overwrite").parquet(
         wh.path(f"leave_log/run={run}"))
