@@ -67,14 +67,14 @@ def chain_history(periods: DataFrame) -> DataFrame:
     each period then ends where the next starts; the last keeps its own end.
     Zero-length periods are dropped and the open period is ACTIVE.
 
-    Rows are hash-partitioned by ``emp_id`` once: the per-start choice and the
-    ``lead`` window both reuse that partitioning, so the plan has a single
-    shuffle.
+    The per-start choice is a partial aggregate, so repeated lines collapse
+    before the shuffle; after it an employee has at most one row per start
+    date, which bounds the ``lead`` window's group by the dates spanned, not
+    by the number of lines.
     """
     by_start = ([F.col("end_date").isNotNull(), -F.unix_date("end_date")]
                 + _best_salary_then_title())
-    one_per_start = _pick(["emp_id", "start_date"], by_start,
-                          periods.select(PERIOD_COLUMNS).repartition("emp_id"))
+    one_per_start = _pick(["emp_id", "start_date"], by_start, periods.select(PERIOD_COLUMNS))
     following = Window.partitionBy("emp_id").orderBy("start_date")
     chained = one_per_start.withColumn(
         "end_date", F.coalesce(F.lead("start_date").over(following), F.col("end_date")))

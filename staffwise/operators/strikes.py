@@ -24,11 +24,28 @@ STRIKE_TABLE_COLUMNS = (["sender", "actual_salary"] + [f"strike{i}" for i in ran
                         + ["current_salary", "num_of_strikes", "terminated_at"])
 
 
+def flagged_events(messages: DataFrame) -> DataFrame:
+    """Flagged messages as (sender, timestamp)."""
+    return messages.filter(F.col("flag")).select("sender", "timestamp")
+
+
+def active_senders(per_sender: DataFrame, active: DataFrame) -> DataFrame:
+    """Keep rows of senders who are active employees.
+
+    Applied to per-sender results, after the messages have been aggregated:
+    joining raw messages would send a busy sender's messages to one task.
+    """
+    return per_sender.join(active.select(F.col("emp_id").alias("sender")), "sender",
+                           "left_semi")
+
+
 def flagged_by_active(messages: DataFrame, active: DataFrame) -> DataFrame:
-    """Flagged messages whose sender is an active employee: (sender, timestamp)."""
-    return (messages.filter(F.col("flag"))
-            .join(active.select(F.col("emp_id").alias("sender")), "sender", "left_semi")
-            .select("sender", "timestamp"))
+    """Flagged messages whose sender is an active employee: (sender, timestamp).
+
+    For small inputs such as one micro-batch; batch jobs aggregate first and
+    apply ``active_senders`` to the result.
+    """
+    return active_senders(flagged_events(messages), active)
 
 
 def _earliest(events: DataFrame, keys: list[str], k: int) -> DataFrame:

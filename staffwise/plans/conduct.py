@@ -197,50 +197,55 @@ def message_counts(spark: SparkSession, root: str) -> DataFrame:
     return messages.message_counts(HrData(spark, root).messages)
 
 
-def _flagged_active(data: HrData) -> DataFrame:
-    return strikes.flagged_by_active(data.messages, data.active)
+def _rolling(data: HrData, day: dt.date, days: int) -> DataFrame:
+    counts = strikes.rolling_strikes(strikes.flagged_events(data.messages),
+                                     report_instant(day), days)
+    return strikes.active_senders(counts, data.active)
+
+
+def _cooldown(data: HrData, day: dt.date) -> DataFrame:
+    counts = strikes.monthly_cooldown(strikes.flagged_events(data.messages),
+                                      report_instant(day))
+    return strikes.active_senders(counts, data.active)
 
 
 def rolling_strikes(spark: SparkSession, root: str, day: dt.date = REPORT_DAY,
                     days: int = ROLLING_DAYS) -> DataFrame:
-    """Live strikes under the rolling policy at 07:00 UTC of ``day``."""
-    data = HrData(spark, root)
-    return strikes.rolling_strikes(_flagged_active(data), report_instant(day), days)
+    """Live strikes of active employees under the rolling policy at 07:00 UTC of ``day``."""
+    return _rolling(HrData(spark, root), day, days)
 
 
 def monthly_cooldown(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    """Live strikes under the monthly cooldown policy at 07:00 UTC of ``day``."""
-    data = HrData(spark, root)
-    return strikes.monthly_cooldown(_flagged_active(data), report_instant(day))
+    """Live strikes of active employees under the cooldown policy at 07:00 UTC of ``day``."""
+    return _cooldown(HrData(spark, root), day)
 
 
 def monthly_strike_snapshots(spark: SparkSession, root: str, first: dt.date = SNAPSHOT_FIRST,
                              last: dt.date = SNAPSHOT_LAST) -> DataFrame:
-    """Cooldown-policy strikes at each month start from ``first`` to ``last``."""
+    """Cooldown-policy strikes of active employees at each month start in the range."""
     data = HrData(spark, root)
-    return strikes.cooldown_snapshots(_flagged_active(data), first, last)
+    snaps = strikes.cooldown_snapshots(strikes.flagged_events(data.messages), first, last)
+    return strikes.active_senders(snaps, data.active)
 
 
 def strike_refresh(spark: SparkSession, root: str, day: dt.date = REPORT_DAY,
                    days: int = ROLLING_DAYS) -> DataFrame:
     """The strike table priced from rolling-policy strikes at 07:00 UTC of ``day``."""
     data = HrData(spark, root)
-    counts = strikes.rolling_strikes(_flagged_active(data), report_instant(day), days)
-    return strikes.strike_table(data.history, counts)
+    return strikes.strike_table(data.history, _rolling(data, day, days))
 
 
 def cooldown_strike_table(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """The strike table priced from cooldown-policy strikes at 07:00 UTC of ``day``."""
     data = HrData(spark, root)
-    counts = strikes.monthly_cooldown(_flagged_active(data), report_instant(day))
-    return strikes.strike_table(data.history, counts)
+    return strikes.strike_table(data.history, _cooldown(data, day))
 
 
 def deactivate_strikers(spark: SparkSession, root: str, day: dt.date = REPORT_DAY,
                         days: int = ROLLING_DAYS) -> DataFrame:
     """Job history with ten-strikers (rolling policy) closed and INACTIVE."""
     data = HrData(spark, root)
-    counts = strikes.rolling_strikes(_flagged_active(data), report_instant(day), days)
+    counts = _rolling(data, day, days)
     return history.apply_terminations(
         data.history, counts.select(F.col("sender").alias("emp_id"), "terminated_at"))
 
@@ -249,6 +254,6 @@ def deactivate_strikers_cooldown(spark: SparkSession, root: str,
                                  day: dt.date = REPORT_DAY) -> DataFrame:
     """Job history with ten-strikers (cooldown policy) closed and INACTIVE."""
     data = HrData(spark, root)
-    counts = strikes.monthly_cooldown(_flagged_active(data), report_instant(day))
+    counts = _cooldown(data, day)
     return history.apply_terminations(
         data.history, counts.select(F.col("sender").alias("emp_id"), "terminated_at"))

@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 # Session settings every job assumes: UTC clock, AQE for runtime re-planning
 # (partition coalescing and skew-join splitting), Arrow for the few pandas
-# steps, and no web UI.
+# steps, parallel archiving of consumed drop files, and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.fileSource.cleaner.numThreads": "8",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -65,10 +65,13 @@ def ingest(spark: SparkSession, landing: str, folder: str, feeds: tuple[str, ...
     later runs is what makes each drop count once across runs and restarts.
     """
     folder = folder.rstrip("/")
-    for feed in feeds:
-        lines = drop_stream(spark, landing, feed, fmt, archive=f"{folder}/archive/{feed}")
-        start_intake(lines, f"{folder}/raw/{feed}", f"{folder}/checkpoints/{feed}") \
-            .awaitTermination()
+    # The feeds are independent: their streams run side by side.
+    running = [start_intake(drop_stream(spark, landing, feed, fmt,
+                                        archive=f"{folder}/archive/{feed}"),
+                            f"{folder}/raw/{feed}", f"{folder}/checkpoints/{feed}")
+               for feed in feeds]
+    for query in running:
+        query.awaitTermination()
 
 
 def manifest(spark: SparkSession, folder: str, feeds: tuple[str, ...]) -> DataFrame:
