@@ -17,17 +17,21 @@ LOG_COLUMNS = ["emp_id", "date_text", "date", "status", "ingest_date",
                "ingest_timestamp", "source_file"]
 
 
-def leave_log(raw: DataFrame, active: DataFrame) -> DataFrame:
-    """Every leave line of an active employee, with parsed date and ingest stamps.
+def leave_lines(raw: DataFrame) -> DataFrame:
+    """Leave lines with parsed date and ingest stamps, before any employee gate.
 
     Repeated lines stay (each one votes).  ``date`` is NULL when the text is
     not a real ``yyyy-M-d`` date; ``ingest_date`` is the UTC day of arrival.
     """
-    return (raw.join(active, "emp_id", "left_semi")
-            .select("emp_id", F.col("date").alias("date_text"),
-                    parse_ymd("date").alias("date"), "status",
-                    utc_date("landed_at").alias("ingest_date"),
-                    F.col("landed_at").alias("ingest_timestamp"), "source_file"))
+    return raw.filter(F.col("emp_id").isNotNull()).select(
+        "emp_id", F.col("date").alias("date_text"), parse_ymd("date").alias("date"), "status",
+        utc_date("landed_at").alias("ingest_date"),
+        F.col("landed_at").alias("ingest_timestamp"), "source_file")
+
+
+def leave_log(raw: DataFrame, active: DataFrame) -> DataFrame:
+    """Every leave line of an active employee, with parsed date and ingest stamps."""
+    return leave_lines(raw).join(active.select("emp_id"), "emp_id", "left_semi")
 
 
 def leave_votes(log: DataFrame) -> DataFrame:
@@ -57,3 +61,14 @@ def leave_votes(log: DataFrame) -> DataFrame:
 def leave_state(log: DataFrame) -> DataFrame:
     """The resolved status of each employee-day."""
     return leave_votes(log).select("emp_id", "date", "status", "ingest_timestamp")
+
+
+def active_leave_votes(raw: DataFrame, active: DataFrame) -> DataFrame:
+    """``leave_votes`` of active employees, voting before the employee gate.
+
+    The gate is per employee, so votes are counted over all lines first (a
+    partial aggregate, combined on the map side) and only the per-day results
+    meet the active-employee join: a busy employee's lines never travel as
+    one group through the join.
+    """
+    return leave_votes(leave_lines(raw)).join(active.select("emp_id"), "emp_id", "left_semi")

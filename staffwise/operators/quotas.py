@@ -17,10 +17,13 @@ def merge_quotas(stored: DataFrame | None, raw: DataFrame, active: DataFrame) ->
     incoming lines only.  Taking the maximum means a revision cannot lower a
     quota and reloading a drop changes nothing.
     """
-    incoming = (raw.join(active, "emp_id", "left_semi")
-                .filter(F.col("leave_quota").isNotNull() & (F.col("leave_quota") >= 0)
-                        & F.col("year").between(FIRST_YEAR, LAST_YEAR))
+    incoming = (raw.filter(F.col("leave_quota").isNotNull() & (F.col("leave_quota") >= 0)
+                           & F.col("year").between(FIRST_YEAR, LAST_YEAR))
+                .groupBy("emp_id", "year").agg(F.max("leave_quota").alias("leave_quota"))
+                .join(active.select("emp_id"), "emp_id", "left_semi")
                 .select(QUOTA_COLUMNS))
-    rows = incoming if stored is None else stored.select(QUOTA_COLUMNS).unionByName(incoming)
-    return (rows.groupBy("emp_id", "year").agg(F.max("leave_quota").alias("leave_quota"))
+    if stored is None:
+        return incoming
+    return (stored.select(QUOTA_COLUMNS).unionByName(incoming)
+            .groupBy("emp_id", "year").agg(F.max("leave_quota").alias("leave_quota"))
             .select(QUOTA_COLUMNS))

@@ -55,9 +55,13 @@ class HrData:
     def leave_log(self) -> DataFrame:
         return leave.leave_log(self.feed("leave_feed"), self.active)
 
+    @cached_property
+    def leave_votes(self) -> DataFrame:
+        return leave.active_leave_votes(self.feed("leave_feed"), self.active)
+
     @cached_property
     def leave_state(self) -> DataFrame:
-        return leave.leave_state(self.leave_log)
+        return self.leave_votes.select("emp_id", "date", "status", "ingest_timestamp")
 
     @cached_property
     def holidays(self) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.operators import calendar, reports
-from staffwise.operators.leave import leave_votes as votes_of
 from staffwise.operators.reports import report_instant
 from staffwise.plans.context import HrData
 from staffwise.plans.people import JOB_HISTORY_CTES_SQL, REPORT_DAY
@@ -166,7 +165,7 @@ def leave_log(spark: SparkSession, root: str) -> DataFrame:
 
 def leave_votes(spark: SparkSession, root: str) -> DataFrame:
     """The vote tally behind each employee-day's leave status."""
-    return votes_of(HrData(spark, root).leave_log).drop("ingest_timestamp")
+    return HrData(spark, root).leave_votes.drop("ingest_timestamp")
 
 
 def load_leave(spark: SparkSession, root: str) -> DataFrame:
