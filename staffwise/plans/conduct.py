@@ -58,7 +58,8 @@ flagged AS (
 _BASE = f"WITH {JOB_HISTORY_CTES_SQL}, {MESSAGE_CTES_SQL}"
 
 LOAD_RESERVED_WORDS_SQL = f"{_BASE} SELECT word FROM lexicon"
-MESSAGE_FLAG_STREAM_SQL = f"{_BASE} SELECT * FROM msgs"
+FLAGGED_MESSAGES_SQL = f"{_BASE} SELECT * FROM msgs"
+MESSAGE_FLAG_STREAM_SQL = FLAGGED_MESSAGES_SQL
 MESSAGE_COUNTS_SQL = f"""{_BASE}
 SELECT emp_id, sum(s) AS sent, sum(r) AS received FROM (
   SELECT sender AS emp_id, 1 AS s, 0 AS r FROM msgs WHERE flag

@@ -270,6 +270,8 @@ def test_parse_keeps_only_complete_messages(spark):
               '{"sender": "x1", "receiver": "2", "message": "bad id"}',
               '{"sender": 5.0, "receiver": "2", "message": "float id"}',
               '{"sender": "1", "receiver": "2", "message": null}',
+              '{"sender": "1", "receiver": "2", "message": "tail"} trailing',
+              '[{"sender": "1", "receiver": "2", "message": "array"}]',
               None, "not json"]
     got = _rows(parse_records(_records(spark, values)), "offset", "sender", "receiver", "message")
     assert got == [(0, 1, 2, "hi"), (1, 3, 4, "x")]
