@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions.dates import as_utc
-from staffwise.operators import calendar, employees, history, holidays, leave, quotas, reports
+from staffwise.operators import (
+    calendar, employees, history, holidays, leave, quotas, reports, strikes)
 from staffwise.operators.reports import report_instant
 from staffwise.plans.people import REPORT_DAY
 from staffwise.session import run_dir
@@ -121,6 +122,12 @@ def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
         hist, periods = history.merge_history(wh.latest("history"), old_periods,
                                               drops["timeframe_feed"])
     publish("periods", periods)
+    # Strike terminations are a second writer of the history: a merge rebuilds
+    # touched employees from their periods, so terminations are applied again.
+    struck = wh.latest("strikes")
+    if struck is not None:
+        hist = history.apply_terminations(
+            hist, struck.select(F.col("sender").alias("emp_id"), "terminated_at"))
     hist = publish("history", hist)
     active = history.active_ids(hist)
 
@@ -148,6 +155,41 @@ def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
     return published
 
 
+def refresh_strikes(spark: SparkSession, folder: str, messages: DataFrame,
+                    run_at: dt.datetime, policy: str = "rolling",
+                    days: int = 31) -> dict:
+    """The periodic strike job over a warehouse at ``run_at``.
+
+    Enrols every active employee (with no strikes when none are live), prices
+    the salary ladder from the chosen policy (``rolling`` or ``cooldown``),
+    replaces the strike table, then closes the open period of ten-strikers in
+    the job history.  An empty strike table keeps the previous tables.
+    ``messages`` are flagged topic messages (``sender``, ``timestamp``,
+    ``flag``), e.g. the streamed message history.
+    """
+    run_at = as_utc(run_at)
+    wh = Warehouse(spark, folder)
+    hist = wh.latest("history")
+    if hist is None:
+        raise ValueError(f"no job history in {folder}")
+    flagged = strikes.flagged_events(messages.filter(F.col("timestamp") <= F.lit(run_at)))
+    if policy == "rolling":
+        counts = strikes.rolling_strikes(flagged, run_at, days)
+    elif policy == "cooldown":
+        counts = strikes.monthly_cooldown(flagged, run_at)
+    else:
+        raise ValueError(f"unknown policy {policy!r}")
+    counts = strikes.active_senders(counts, history.active_ids(hist))
+    published = {"strikes": store.publish(spark, strikes.strike_table(hist, counts),
+                                          wh.path("strikes"))}
+    if published["strikes"] is None:
+        return published
+    struck = wh.latest("strikes").select(F.col("sender").alias("emp_id"), "terminated_at")
+    published["history"] = store.publish(spark, history.apply_terminations(hist, struck),
+                                         wh.path("history"))
+    return published
+
+
 def daily_refresh(spark: SparkSession, root: str, day: dt.date = REPORT_DAY,
                   days_before: int = 1) -> DataFrame:
     """Run the daily refresh on the days up to ``day`` into a fresh warehouse.

@@ -87,3 +87,26 @@ def test_report_publish_keeps_old_report_when_empty(spark):
     store.publish(spark, spark.createDataFrame([("A", 3)], "designation string, n bigint"), table)
     store.publish(spark, spark.createDataFrame([], "designation string, n bigint"), table)
     assert [tuple(r) for r in store.read_version(spark, table).collect()] == [("A", 3)]
+
+
+def test_terminations_survive_later_history_loads(spark):
+    root = data_root("sf0.01")
+    folder = tempfile.mkdtemp(prefix="warehouse-")
+    first, second = (dt.datetime(2024, 6, 30, 7, tzinfo=UTC),
+                     dt.datetime(2024, 7, 1, 7, tzinfo=UTC))
+    loaders.refresh(spark, root, folder, first)
+    wh = loaders.Warehouse(spark, folder)
+
+    def open_rows():
+        hist = wh.latest("history")
+        return {r.emp_id for r in hist.filter("status = 'ACTIVE'").collect()}
+
+    before = open_rows()
+    loaders.refresh_strikes(spark, folder, HrData(spark, root).messages, second)
+    # Enrolment: every employee open when the job ran has a strike-table row.
+    assert {r.sender for r in wh.latest("strikes").collect()} == before
+    struck = wh.latest("strikes").filter("terminated_at IS NOT NULL").select("sender")
+    closed = {r.sender for r in struck.collect()}
+    assert closed and not closed & open_rows()
+    loaders.refresh(spark, root, folder, second)
+    assert not closed & open_rows()
