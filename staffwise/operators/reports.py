@@ -103,3 +103,18 @@ def new_alerts(high: DataFrame, ledger: DataFrame, year: int) -> DataFrame:
 def report_instant(day: dt.date, time_of_day: dt.time = dt.time(7)) -> dt.datetime:
     """Reports run at 07:00 UTC of their day."""
     return as_utc(dt.datetime.combine(day, time_of_day))
+
+
+def leave_balance(chargeable: DataFrame, quotas: DataFrame, year: int) -> DataFrame:
+    """Quota, chargeable days taken and days remaining per employee for ``year``.
+
+    Every employee with a quota for the year gets a row (``taken`` 0 without
+    leave); ``remaining`` goes negative when leave exceeds the quota.
+    """
+    taken = chargeable.groupBy("emp_id").agg(F.count(F.lit(1)).alias("taken"))
+    return (quotas.filter(F.col("year") == year).select("emp_id", "year", "leave_quota")
+            .join(taken, "emp_id", "left")
+            .select("emp_id", "year", "leave_quota",
+                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+                    (F.col("leave_quota") - F.coalesce("taken", F.lit(0))).cast("long")
+                    .alias("remaining")))

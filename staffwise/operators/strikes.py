@@ -79,6 +79,34 @@ def rolling_strikes(flagged: DataFrame, instant: dt.datetime, days: int = 31) ->
                     .alias("terminated_at")))
 
 
+def rolling_snapshots(flagged: DataFrame, first: dt.date, last: dt.date,
+                      days: int = 31) -> DataFrame:
+    """Rolling-policy strikes at 00:00 UTC of each month start in ``[first, last]``.
+
+    A message at ``t`` counts for snapshot ``S`` when ``S - days <= t <= S``,
+    so each message is emitted only for the (at most two) month starts in
+    ``[t, t + days]``; no join against the snapshot list is needed.
+    """
+    first, last = first.replace(day=1), last.replace(day=1)
+    day = utc_date("timestamp")
+    # First month start at or after t, and last one at or before t + days.
+    lo = F.when(F.col("timestamp") == day_start_ts(F.trunc(day, "month")), F.trunc(day, "month")) \
+        .otherwise(F.add_months(F.trunc(day, "month"), 1))
+    hi = F.trunc(F.date_add(day, days), "month")
+    lo = F.greatest(lo, F.lit(first))
+    hi = F.least(hi, F.lit(last))
+    months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
+    events = (flagged.select("sender", "timestamp", F.explode(months).alias("month"))
+              .filter(F.col("timestamp") >= day_start_ts(F.date_add("month", -days))))
+    counts = events.groupBy("month", "sender").agg(F.count(F.lit(1)).alias("strike_count"))
+    tenth = _earliest(events, ["month", "sender"], TERMINAL).select(
+        "month", "sender", F.try_element_at("first_ts", F.lit(TERMINAL)).alias("tenth"))
+    return (counts.join(tenth, ["month", "sender"], "left")
+            .select(day_start_ts("month").alias("snapshot"), "sender", "strike_count",
+                    F.when(F.col("strike_count") >= TERMINAL, F.col("tenth"))
+                    .alias("terminated_at")))
+
+
 def _month_buckets(events: DataFrame) -> DataFrame:
     """Per sender: first message time and month, and a month -> bucket map.
 

@@ -145,6 +145,22 @@ FROM last_event e JOIN terms t ON t.sender = e.sender
 WHERE e.rn = 1"""
 
 
+# Rolling-policy strikes at each month start, window [S - 31 days, S].
+ROLLING_STRIKE_SNAPSHOTS_SQL = f"""{_BASE},
+snapshots AS (
+  SELECT CAST(m AS TIMESTAMPTZ) AS snapshot
+  FROM range(TIMESTAMP '2024-02-01', TIMESTAMP '2024-07-02', INTERVAL 1 MONTH) AS t(m)),
+windowed AS (
+  SELECT s.snapshot, f.sender, f.timestamp,
+         row_number() OVER (PARTITION BY s.snapshot, f.sender ORDER BY f.timestamp) AS rn
+  FROM snapshots s JOIN flagged f
+    ON f.timestamp >= s.snapshot - INTERVAL 31 DAY AND f.timestamp <= s.snapshot
+)
+SELECT snapshot, sender, count(*) AS strike_count,
+       CASE WHEN count(*) >= 10 THEN max(timestamp) FILTER (WHERE rn = 10) END AS terminated_at
+FROM windowed GROUP BY snapshot, sender"""
+
+
 def _ladder_sql(counts: str) -> str:
     steps = []
     for i in range(1, 11):
@@ -229,6 +245,15 @@ def monthly_strike_snapshots(spark: SparkSession, root: str, first: dt.date = SN
     return strikes.active_senders(snaps, data.active)
 
 
+def rolling_strike_snapshots(spark: SparkSession, root: str, first: dt.date = SNAPSHOT_FIRST,
+                             last: dt.date = SNAPSHOT_LAST,
+                             days: int = ROLLING_DAYS) -> DataFrame:
+    """Rolling-policy strikes of active employees at each month start in the range."""
+    data = HrData(spark, root)
+    snaps = strikes.rolling_snapshots(strikes.flagged_events(data.messages), first, last, days)
+    return strikes.active_senders(snaps, data.active)
+
+
 def strike_refresh(spark: SparkSession, root: str, day: dt.date = REPORT_DAY,
                    days: int = ROLLING_DAYS) -> DataFrame:
     """The strike table priced from rolling-policy strikes at 07:00 UTC of ``day``."""

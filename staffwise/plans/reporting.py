@@ -137,6 +137,14 @@ NEW_QUOTA_ALERTS_SQL = (
     " SELECT emp_id FROM earlier "
     " WHERE leave_quota > 0 AND 100 * leave_count >= 80 * leave_quota)")
 
+LEAVE_BALANCE_SQL = (
+    f"{_BASE}, {_working_days_cte('wd', '2024-01-01', '2024-07-01')}, "
+    f"{_chargeable_cte('taken', 'wd')} "
+    "SELECT q.emp_id, q.year, q.leave_quota, coalesce(t.n, 0) AS taken, "
+    "q.leave_quota - coalesce(t.n, 0) AS remaining FROM quotas q LEFT JOIN "
+    "(SELECT emp_id, count(*) AS n FROM taken GROUP BY emp_id) t ON t.emp_id = q.emp_id "
+    "WHERE q.year = 2024")
+
 _COVERS_0701 = ("CAST(start_date AS TIMESTAMP) <= TIMESTAMP '2024-07-01 07:00:00' AND "
                 "(end_date IS NULL OR CAST(end_date AS TIMESTAMP) >= TIMESTAMP '2024-07-01 07:00:00')")
 HEADCOUNT_REPORT_SQL = (f"{_BASE} SELECT designation, count(DISTINCT emp_id) AS no_of_active_emp "
@@ -278,3 +286,11 @@ def monthly_headcount_trend(spark: SparkSession, root: str, first: dt.date = TRE
     """Headcount per designation at 07:00 UTC of each month start in the range."""
     trend = reports.headcount_by_month(HrData(spark, root).history, first, last)
     return trend.select("month", "designation", "no_of_active_emp")
+
+
+def leave_balance(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    """Quota, leave taken from 1 January to ``day`` and days remaining per employee."""
+    data = HrData(spark, root)
+    taken = calendar.chargeable_leave(spark, data.leave_state, data.holidays,
+                                      dt.date(day.year, 1, 1), day)
+    return reports.leave_balance(taken, data.quotas, day.year)

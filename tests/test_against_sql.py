@@ -33,6 +33,7 @@ JOBS = [
     (reporting.headcount_report, reporting.HEADCOUNT_REPORT_SQL),
     (reporting.headcount_excluding_leave, reporting.HEADCOUNT_EXCLUDING_LEAVE_SQL),
     (reporting.monthly_headcount_trend, reporting.MONTHLY_HEADCOUNT_TREND_SQL),
+    (reporting.leave_balance, reporting.LEAVE_BALANCE_SQL),
     (alerts.quota_alert_run, alerts.QUOTA_ALERT_RUN_SQL),
     (conduct.load_reserved_words, conduct.LOAD_RESERVED_WORDS_SQL),
     (conduct.flagged_messages, conduct.MESSAGE_FLAG_STREAM_SQL),
@@ -40,6 +41,7 @@ JOBS = [
     (conduct.rolling_strikes, conduct.ROLLING_STRIKES_SQL),
     (conduct.monthly_cooldown, conduct.MONTHLY_COOLDOWN_SQL),
     (conduct.monthly_strike_snapshots, conduct.MONTHLY_STRIKE_SNAPSHOTS_SQL),
+    (conduct.rolling_strike_snapshots, conduct.ROLLING_STRIKE_SNAPSHOTS_SQL),
     (conduct.strike_refresh, conduct.STRIKE_REFRESH_SQL),
     (conduct.cooldown_strike_table, conduct.COOLDOWN_STRIKE_TABLE_SQL),
     (conduct.deactivate_strikers, conduct.DEACTIVATE_STRIKERS_SQL),

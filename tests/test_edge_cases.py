@@ -316,6 +316,17 @@ def test_rolling_tenth_message_terminates(spark):
     assert got.strike_count == 12 and got.terminated_at == times[9].replace(tzinfo=None)
 
 
+def test_rolling_snapshots_window_edges(spark):
+    times = [ts(2024, 2, 29), ts(2024, 3, 1), ts(2024, 3, 1, 0, 0, 1), ts(2024, 1, 30, 23, 59, 59)]
+    snaps = strikes.rolling_snapshots(flagged(spark, [(1, t) for t in times]),
+                                      D(2024, 2, 1), D(2024, 4, 1))
+    got = {r.snapshot: r.strike_count for r in snaps.collect()}
+    # 03-01 00:00 counts 01-30 00:00 .. 03-01 00:00; 04-01 counts 03-01 .. 04-01.
+    assert got == {ts(2024, 2, 1).replace(tzinfo=None): 1,
+                   ts(2024, 3, 1).replace(tzinfo=None): 3,
+                   ts(2024, 4, 1).replace(tzinfo=None): 2}
+
+
 def _cooldown(spark, times, instant):
     rows = strikes.monthly_cooldown(flagged(spark, [(1, t) for t in times]), instant).collect()
     return (rows[0].strike_count, rows[0].terminated_at) if rows else None
