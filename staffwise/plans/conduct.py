@@ -93,7 +93,7 @@ def _walk_cte(until: str) -> str:
 fl AS (SELECT * FROM flagged WHERE timestamp <= TIMESTAMPTZ '{until}'),
 firsts AS (SELECT sender, min(timestamp) AS first_ts FROM fl GROUP BY sender),
 month_starts AS (
-  SELECT CAST(m AS TIMESTAMPTZ) AS ts
+  SELECT m AT TIME ZONE 'UTC' AS ts
   FROM range(TIMESTAMP '2000-01-01', TIMESTAMP '2030-01-01', INTERVAL 1 MONTH) AS t(m)),
 events AS (
   SELECT f.sender, m.ts, 0 AS kind, -1 AS delta FROM firsts f JOIN month_starts m
@@ -129,7 +129,7 @@ MONTHLY_COOLDOWN_SQL = f"{_BASE}, {COOLDOWN_CTE_SQL} SELECT * FROM cooldown"
 
 MONTHLY_STRIKE_SNAPSHOTS_SQL = f"""{_BASE}, {_walk_cte("2024-07-01 00:00:00+00")},
 snapshots AS (
-  SELECT CAST(m AS TIMESTAMPTZ) AS snapshot
+  SELECT m AT TIME ZONE 'UTC' AS snapshot
   FROM range(TIMESTAMP '2024-02-01', TIMESTAMP '2024-07-02', INTERVAL 1 MONTH) AS t(m)),
 last_event AS (
   SELECT s.snapshot, w.sender, w.live,
@@ -148,13 +148,13 @@ WHERE e.rn = 1"""
 # Rolling-policy strikes at each month start, window [S - 31 days, S].
 ROLLING_STRIKE_SNAPSHOTS_SQL = f"""{_BASE},
 snapshots AS (
-  SELECT CAST(m AS TIMESTAMPTZ) AS snapshot
+  SELECT m AT TIME ZONE 'UTC' AS snapshot, (m - INTERVAL 31 DAY) AT TIME ZONE 'UTC' AS since
   FROM range(TIMESTAMP '2024-02-01', TIMESTAMP '2024-07-02', INTERVAL 1 MONTH) AS t(m)),
 windowed AS (
   SELECT s.snapshot, f.sender, f.timestamp,
          row_number() OVER (PARTITION BY s.snapshot, f.sender ORDER BY f.timestamp) AS rn
   FROM snapshots s JOIN flagged f
-    ON f.timestamp >= s.snapshot - INTERVAL 31 DAY AND f.timestamp <= s.snapshot
+    ON f.timestamp >= s.since AND f.timestamp <= s.snapshot
 )
 SELECT snapshot, sender, count(*) AS strike_count,
        CASE WHEN count(*) >= 10 THEN max(timestamp) FILTER (WHERE rn = 10) END AS terminated_at
