@@ -48,10 +48,10 @@ def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): a record landed twice counts once.
 
     Copies of a record are identical, so this runs on the raw records before
-    parsing.  Records are hash-partitioned on the key first: the key is
-    spread evenly and copies are rare, so a map-side combine would save
-    nothing, while deduplicating after the shuffle spreads the sort, the
-    JSON parsing and the flagging over all tasks.  Producer retries get new
-    offsets and stay separate messages.
+    parsing.  The dedup is a partial aggregate: copies collapse on the map
+    side, so even a record landed very many times never sends its copies
+    through one task, and the JSON parsing and flagging after the shuffle
+    run spread over all tasks.  Producer retries get new offsets and stay
+    separate messages.
     """
-    return records.repartition(*RECORD_KEY).dropDuplicates(RECORD_KEY)
+    return records.dropDuplicates(RECORD_KEY)
