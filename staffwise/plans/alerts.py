@@ -48,7 +48,7 @@ def run_quota_alerts(spark: SparkSession, root: str, day: dt.date, ledger: str,
     run_part = f"{ledger.rstrip('/')}/run_date={day.isoformat()}"
     alerts.write.mode("overwrite").parquet(run_part)
     committed = spark.read.parquet(run_part)
-    (committed.select("message").coalesce(1).write.mode("overwrite")
+    (committed.select("message").write.mode("overwrite")
      .text(f"{text_root.rstrip('/')}/year={day.year}/run_date={day.isoformat()}"))
     return committed.withColumn("run_date", F.lit(day))
 
