@@ -73,6 +73,35 @@ class Warehouse:
                 .drop("run"))
 
 
+def _leave_state(wh: Warehouse, run: str, leave_drops: DataFrame) -> DataFrame:
+    """The leave state after this run, recomputed only where the log changed.
+
+    A day's status depends only on the log lines of that (emp_id, date), and
+    the log changes only by this run's lines and by the earlier lines of
+    drops loaded again.  Those days are re-derived from the log (narrowed to
+    their date range, so Parquet statistics skip unrelated files); every
+    other day keeps its stored state.  The first run derives everything.
+    """
+    spark = wh.spark
+    log = wh.leave_log(run, leave_drops)
+    stored = wh.latest("leave_state")
+    if stored is None:
+        return leave.leave_state(log)
+    every_run = spark.read.parquet(wh.path("leave_log"))
+    replaced = (every_run.filter(F.col("run").cast("string") != run)
+                .join(F.broadcast(leave_drops), "source_file", "left_semi"))
+    fresh = spark.read.parquet(wh.path(f"leave_log/run={run}"))
+    touched = (fresh.select("emp_id", "date").unionByName(replaced.select("emp_id", "date"))
+               .filter(F.col("date").isNotNull()).distinct())
+    bounds = touched.agg(F.min("date"), F.max("date")).first()
+    if bounds[0] is None:
+        return stored
+    in_range = log.filter(F.col("date").between(F.lit(bounds[0]), F.lit(bounds[1])))
+    recomputed = leave.leave_state(in_range.join(touched, ["emp_id", "date"], "left_semi"))
+    return (stored.join(touched, ["emp_id", "date"], "left_anti")
+            .unionByName(recomputed.select(stored.columns)))
+
+
 def new_drops(feed: DataFrame, name: str, loaded: DataFrame, run_at: dt.datetime,
               replay: tuple[str, ...] = ()) -> DataFrame:
     """Lines of drops landed before ``run_at`` not loaded yet, plus replayed drops.
@@ -136,7 +165,7 @@ def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
     leave_drops = drops["leave_feed"].select("source_file").distinct()
     leave.leave_log(drops["leave_feed"], active).write.mode("overwrite").parquet(
         wh.path(f"leave_log/run={run}"))
-    state = publish("leave_state", leave.leave_state(wh.leave_log(run, leave_drops)))
+    state = publish("leave_state", _leave_state(wh, run, leave_drops))
 
     day = run_at.date()
     publish("reports/headcount", reports.headcount(hist, run_at))

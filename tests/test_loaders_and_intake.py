@@ -33,6 +33,10 @@ def test_daily_runs_equal_a_full_load_at_the_last_run(spark):
     assert spark_rows(wh.latest("holidays")) == spark_rows(full.holidays)
     assert spark_rows(wh.latest("reports/headcount")) == spark_rows(
         reports.headcount(full.history, runs[-1]))
+    # The incrementally maintained state equals a derivation from the whole log.
+    nothing = spark.createDataFrame([], "source_file string")
+    assert spark_rows(wh.latest("leave_state")) == spark_rows(
+        leave.leave_state(wh.leave_log("none", nothing)))
     state, quotas = spark_rows(wh.latest("leave_state")), spark_rows(wh.latest("quotas"))
     # A rerun with nothing new changes nothing.
     loaders.refresh(spark, root, folder, runs[-1])
@@ -44,9 +48,10 @@ def test_daily_runs_equal_a_full_load_at_the_last_run(spark):
     loaders.refresh(spark, root, folder, runs[-1], replay=(drop,))
     feed = full.feed("leave_feed").filter(F.col("source_file") == drop)
     want = leave.leave_log(feed, history.active_ids(wh.latest("history")))
-    got = wh.leave_log("none", spark.createDataFrame([], "source_file string")).filter(
-        F.col("source_file") == drop)
+    got = wh.leave_log("none", nothing).filter(F.col("source_file") == drop)
     assert spark_rows(got.select(want.columns)) == spark_rows(want)
+    assert spark_rows(wh.latest("leave_state")) == spark_rows(
+        leave.leave_state(wh.leave_log("none", nothing)))
 
 
 def _write_drop(folder, name, lines, mtime):
