@@ -11,6 +11,7 @@ twice.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +39,19 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return spark.read.parquet(ledger)
 
 
-def run_quota_alerts(spark: SparkSession, root: str, day: dt.date, ledger: str,
-                     text_root: str, pct: int = 80) -> DataFrame:
-    """One monthly run at 07:00 UTC of ``day``; returns the run's alerts."""
+def alert_candidates(spark: SparkSession, root: str, day: dt.date, pct: int = 80) -> DataFrame:
+    """Employees at or above ``pct`` % of quota, as a run at 07:00 UTC of ``day`` sees them."""
     data = HrData(spark, root, cutoff=report_instant(day))
-    high = reports.high_usage(usage_as_of(data, day), pct)
+    return reports.high_usage(usage_as_of(data, day), pct)
+
+
+def commit_alerts(spark: SparkSession, high: DataFrame, day: dt.date, ledger: str,
+                  text_root: str) -> DataFrame:
+    """Alert the high users not alerted earlier in the year; returns the run's alerts.
+
+    The run's ledger partition is committed first and the text lines are then
+    written from the committed rows; a rerun of the same day rewrites both.
+    """
     sent = read_ledger(spark, ledger).filter(F.col("run_date") != F.lit(day))
     alerts = reports.new_alerts(high, sent, day.year)
     run_part = f"{ledger.rstrip('/')}/run_date={day.isoformat()}"
@@ -53,12 +62,33 @@ def run_quota_alerts(spark: SparkSession, root: str, day: dt.date, ledger: str,
     return committed.withColumn("run_date", F.lit(day))
 
 
+def run_quota_alerts(spark: SparkSession, root: str, day: dt.date, ledger: str,
+                     text_root: str, pct: int = 80) -> DataFrame:
+    """One monthly run at 07:00 UTC of ``day``; returns the run's alerts."""
+    return commit_alerts(spark, alert_candidates(spark, root, day, pct), day, ledger, text_root)
+
+
 def quota_alert_run(spark: SparkSession, root: str,
                     days: tuple[dt.date, ...] = RUN_DAYS) -> DataFrame:
-    """Run the monthly alert job on each of ``days`` in order; return the ledger."""
+    """Replay the monthly alert job on each of ``days``; return the ledger.
+
+    Each run's candidates depend only on the drops landed before it, so they
+    are computed side by side (Spark runs jobs from several threads) and kept
+    under the run folder; the ledger and text are then committed run by run,
+    in order, exactly as the monthly job does.
+    """
     folder = run_dir(spark, "quota-alerts")
-    for day in sorted(days):
-        run_quota_alerts(spark, root, day, f"{folder}/ledger", f"{folder}/alerts")
+    ordered = sorted(days)
+
+    def stage(day: dt.date) -> None:
+        (alert_candidates(spark, root, day).write.mode("overwrite")
+         .parquet(f"{folder}/candidates/{day.isoformat()}"))
+
+    with ThreadPoolExecutor(max(1, min(len(ordered), 6))) as pool:
+        list(pool.map(stage, ordered))
+    for day in ordered:
+        high = spark.read.parquet(f"{folder}/candidates/{day.isoformat()}")
+        commit_alerts(spark, high, day, f"{folder}/ledger", f"{folder}/alerts")
     return read_ledger(spark, f"{folder}/ledger").select(LEDGER_COLUMNS)
 
 
