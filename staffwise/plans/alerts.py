@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staffwise.operators import reports
 from staffwise.operators.reports import report_instant
 from staffwise.plans.context import HrData
-from staffwise.plans.people import JOB_HISTORY_CTES_SQL
+from staffwise.plans.people import JOB_HISTORY_CTES_SQL, feeds_landed_before
 from staffwise.plans.reporting import LEAVE_CTES_SQL, _usage_cte, usage_as_of
 from staffwise.session import run_dir
 from staffwise.sources import store
@@ -92,20 +92,12 @@ def quota_alert_run(spark: SparkSession, root: str,
     return read_ledger(spark, f"{folder}/ledger").select(LEDGER_COLUMNS)
 
 
-def _as_of_cutoff(sql: str, cutoff: str) -> str:
-    for feed in ("timeframe_feed", "leave_feed", "quota_feed", "holiday_feed"):
-        sql = sql.replace(
-            f"FROM {feed}",
-            f"FROM (SELECT * FROM {feed} WHERE landed_at < TIMESTAMPTZ '{cutoff}') AS {feed}")
-    return sql
-
-
 def _run_sql(day: dt.date) -> str:
     until = day.isoformat()
     body = (f"WITH {JOB_HISTORY_CTES_SQL}, {LEAVE_CTES_SQL}, {_usage_cte('usage', until)} "
             f"SELECT emp_id, leave_count, leave_quota, used_percent, DATE '{until}' AS run_date "
             "FROM usage WHERE leave_quota > 0 AND 100 * leave_count >= 80 * leave_quota")
-    return _as_of_cutoff(body, f"{until} 07:00:00+00")
+    return feeds_landed_before(body, f"{until} 07:00:00+00")
 
 
 # Each employee's first alerting run among the monthly runs.

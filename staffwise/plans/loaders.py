@@ -25,13 +25,20 @@ from staffwise.functions.dates import as_utc
 from staffwise.operators import (
     calendar, employees, history, holidays, leave, quotas, reports, strikes)
 from staffwise.operators.reports import report_instant
-from staffwise.plans.people import REPORT_DAY
+from staffwise.plans.people import JOB_HISTORY_CTES_SQL, REPORT_DAY, feeds_landed_before
 from staffwise.session import run_dir
 from staffwise.sources import store
 from staffwise.sources.feeds import FEEDS, landed_before, read_table
 
 MANIFEST_SCHEMA = "feed string, source_file string, landed_at timestamp, lines bigint"
 
+# Headcount published by the 2024-07-01 07:00 UTC run: every drop landed before it.
+DAILY_REFRESH_SQL = feeds_landed_before(
+    f"WITH {JOB_HISTORY_CTES_SQL} SELECT designation, count(DISTINCT emp_id) AS no_of_active_emp "
+    "FROM job_history WHERE CAST(start_date AS TIMESTAMP) <= TIMESTAMP '2024-07-01 07:00:00' "
+    "AND (end_date IS NULL OR CAST(end_date AS TIMESTAMP) >= TIMESTAMP '2024-07-01 07:00:00') "
+    "GROUP BY designation", "2024-07-01 07:00:00+00")
+
 
 class Warehouse:
     """Table locations of one warehouse folder."""

@@ -113,6 +113,17 @@ job_history AS (
 ),
 active_ids AS (SELECT DISTINCT emp_id FROM job_history WHERE status = 'ACTIVE')"""
 
+
+
+def feeds_landed_before(sql: str, cutoff: str) -> str:
+    """The statement over only the feed lines landed before ``cutoff`` (UTC text)."""
+    for feed in ("employee_feed", "timeframe_feed", "leave_feed", "quota_feed", "holiday_feed"):
+        sql = sql.replace(
+            f"FROM {feed}",
+            f"FROM (SELECT * FROM {feed} WHERE landed_at < TIMESTAMPTZ '{cutoff}') AS {feed}")
+    return sql
+
+
 DEDUPE_TIMEFRAMES_SQL = f"WITH {JOB_HISTORY_CTES_SQL} SELECT * FROM periods"
 LOAD_JOB_HISTORY_SQL = f"WITH {JOB_HISTORY_CTES_SQL} SELECT * FROM job_history"
 # An increment merged into a stored history equals the full rebuild.

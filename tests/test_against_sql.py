@@ -2,7 +2,7 @@
 
 import pytest
 
-from staffwise.plans import alerts, conduct, people, reporting, streams
+from staffwise.plans import alerts, conduct, loaders, people, reporting, streams
 from tests.helpers import assert_same, data_root, duck
 
 JOBS = [
@@ -49,6 +49,7 @@ JOBS = [
     (streams.message_flag_stream, conduct.MESSAGE_FLAG_STREAM_SQL),
     (streams.message_counts_stream, conduct.MESSAGE_COUNTS_SQL),
     (streams.stream_strikes, conduct.COOLDOWN_STRIKE_TABLE_SQL),
+    (loaders.daily_refresh, loaders.DAILY_REFRESH_SQL),
 ]
 
 _DUCK = {}
