@@ -50,15 +50,18 @@ def commit_alerts(spark: SparkSession, high: DataFrame, day: dt.date, ledger: st
     """Alert the high users not alerted earlier in the year; returns the run's alerts.
 
     The run's ledger partition is committed first and the text lines are then
-    written from the committed rows; a rerun of the same day rewrites both.
+    written from the committed rows.  A rerun of the same day keeps whatever
+    the earlier attempt committed (the ledger rows, and the text if it got that
+    far) and writes only what is missing, so no alert is sent twice.
     """
     sent = read_ledger(spark, ledger).filter(F.col("run_date") != F.lit(day))
     alerts = reports.new_alerts(high, sent, day.year)
     run_part = f"{ledger.rstrip('/')}/run_date={day.isoformat()}"
-    alerts.write.mode("overwrite").parquet(run_part)
+    store.write_once(alerts, run_part)
     committed = spark.read.parquet(run_part)
-    (committed.select("message").write.mode("overwrite")
-     .text(f"{text_root.rstrip('/')}/year={day.year}/run_date={day.isoformat()}"))
+    store.write_once(committed.select("message"),
+                     f"{text_root.rstrip('/')}/year={day.year}/run_date={day.isoformat()}",
+                     fmt="text")
     return committed.withColumn("run_date", F.lit(day))
 
 
@@ -81,8 +84,7 @@ def quota_alert_run(spark: SparkSession, root: str,
     ordered = sorted(days)
 
     def stage(day: dt.date) -> None:
-        (alert_candidates(spark, root, day).write.mode("overwrite")
-         .parquet(f"{folder}/candidates/{day.isoformat()}"))
+        alert_candidates(spark, root, day).write.parquet(f"{folder}/candidates/{day.isoformat()}")
 
     with ThreadPoolExecutor(max(1, min(len(ordered), 6))) as pool:
         list(pool.map(stage, ordered))

@@ -10,8 +10,9 @@ atomically.  The raw leave log is append-only, one folder per run.  The
 manifest of loaded drops, one folder per run, is written last and is the
 commit record: log rows count only for runs the manifest lists, and a drop
 loaded again (a replay) counts only from its latest run, so replaying a drop
-replaces its rows.  A run that fails part-way is rerun under the same run id
-and rewrites the same folders; every table merge is idempotent.
+replaces its rows.  A run that fails part-way is rerun under the same run id:
+folders it already committed are kept, the rest are written, and every table
+merge is idempotent.
 """
 
 from __future__ import annotations
@@ -170,8 +171,8 @@ def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
     publish("quotas", quotas.merge_quotas(wh.latest("quotas"), drops["quota_feed"], active))
 
     leave_drops = drops["leave_feed"].select("source_file").distinct()
-    leave.leave_log(drops["leave_feed"], active).write.mode("overwrite").parquet(
-        wh.path(f"leave_log/run={run}"))
+    store.write_once(leave.leave_log(drops["leave_feed"], active),
+                     wh.path(f"leave_log/run={run}"))
     state = publish("leave_state", _leave_state(wh, run, leave_drops))
 
     day = run_at.date()
@@ -187,7 +188,7 @@ def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
                 .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines"))
                 .select(F.lit(name).alias("feed"), "source_file", "landed_at", "lines"))
         manifest = part if manifest is None else manifest.unionByName(part)
-    manifest.write.mode("overwrite").parquet(wh.path(f"manifest/run={run}"))
+    store.write_once(manifest, wh.path(f"manifest/run={run}"))
     return published
 
 

@@ -1,13 +1,17 @@
-"""Versioned Parquet tables: atomic replace without a table format.
-
-A table is a folder of versions ``<table>/v=<n>``; a version counts once its
-write committed (Spark's ``_SUCCESS`` marker).  Readers take the highest
-committed version, so a failed or running write is never seen, and a job
-never overwrites the files it is reading.  This assumes one writer per table.
+"""Versioned Parquet tables and write-once folders, without a table format.
+
+A table is a folder of versions ``<table>/v=<n>-<attempt>``; a version counts
+once one of its attempts committed (Spark's ``_SUCCESS`` marker).  Readers
+take the highest committed version, so a failed or running write is never
+seen, and a job never overwrites the files it is reading.  Nothing committed
+is ever rewritten or removed: a retry either finds its folder committed and
+keeps it, or writes a fresh attempt.  This assumes one writer per table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
@@ -24,8 +28,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def versions(spark: SparkSession, table: str) -> list[int]:
-    """Committed versions of a table, oldest first."""
+def committed(spark: SparkSession, path: str) -> bool:
+    """A folder written by a Spark job that committed."""
+    fs, jpath = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    return fs.exists(jpath)
+
+
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
+    """Write ``df`` to ``path`` unless an earlier attempt already committed there.
+
+    Returns whether it wrote.  Files of an attempt that failed before its
+    commit stay in Spark's temporary folder and are never read.
+    """
+    if committed(df.sparkSession, path):
+        return False
+    df.write.mode("append").format(fmt).save(path)
+    return True
+
+
+def _attempts(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
     fs, jpath = _fs(spark, table)
     if not fs.exists(jpath):
         return []
@@ -33,14 +54,22 @@ def versions(spark: SparkSession, table: str) -> list[int]:
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(name[len(_PREFIX):]))
+            number = int(name[len(_PREFIX):].split("-", 1)[0])
+            path = status.getPath().toString()
+            found.append((number, path, committed(spark, path)))
     return sorted(found)
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/{_PREFIX}{version:012d}"
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """Committed versions of a table, oldest first."""
+    return sorted({number for number, _, done in _attempts(spark, table) if done})
+
+
+def _committed_path(spark: SparkSession, table: str, version: int) -> str | None:
+    for number, path, done in _attempts(spark, table):
+        if number == version and done:
+            return path
+    return None
 
 
 def read_version(spark: SparkSession, table: str, version: int | None = None,
@@ -53,27 +82,35 @@ def read_version(spark: SparkSession, table: str, version: int | None = None,
         if not found:
             return None
         version = found[-1]
-    elif version not in found:
-        return None
-    return spark.read.parquet(version_path(table, version))
+    path = _committed_path(spark, table, version)
+    return None if path is None else spark.read.parquet(path)
 
 
 def write_version(df: DataFrame, table: str, version: int) -> str:
-    """Write (or rewrite, on a retry) one version of a table."""
-    path = version_path(table, version)
-    df.write.mode("overwrite").parquet(path)
+    """Write one version of a table; a version already committed is kept as is.
+
+    Stream batches use their batch id as the version, so a replayed batch finds
+    its version committed and writes nothing twice.
+    """
+    spark = df.sparkSession
+    existing = _committed_path(spark, table, version)
+    if existing is not None:
+        return existing
+    path = f"{table.rstrip('/')}/{_PREFIX}{version:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
     return path
 
 
 def publish(spark: SparkSession, df: DataFrame, table: str) -> int | None:
     """Replace a table's contents with ``df`` as its next version.
 
-    An empty result keeps the previous version: the version just written is
-    removed again and None is returned.
+    An empty result keeps the previous version: the folder this call just
+    wrote is removed again and None is returned.
     """
-    found = versions(spark, table)
-    version = (found[-1] + 1) if found else 1
-    path = write_version(df, table, version)
+    numbers = [number for number, _, _ in _attempts(spark, table)]
+    version = (max(numbers) + 1) if numbers else 1
+    path = f"{table.rstrip('/')}/{_PREFIX}{version:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
     if spark.read.parquet(path).isEmpty():
         fs, jpath = _fs(spark, path)
         fs.delete(jpath, True)

@@ -25,8 +25,18 @@ def test_publish_keeps_previous_version_on_empty_result(spark):
 def test_version_without_commit_marker_is_invisible(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
     store.publish(spark, spark.range(2), table)
-    os.makedirs(store.version_path(table, 7).removeprefix("file:"))
+    # An attempt that never committed: a folder without the commit marker.
+    os.makedirs(os.path.join(table, "v=000000000007-0badc0de"))
     assert store.versions(spark, table) == [1]
+    assert store.publish(spark, spark.range(4), table) == 8
+    assert store.read_version(spark, table).count() == 4
+
+
+def test_write_once_keeps_a_committed_folder(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="once-"), "part")
+    assert store.write_once(spark.range(2), path)
+    assert not store.write_once(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 2
 
 
 def test_rerun_after_failure_sends_no_alert_twice(spark):
