@@ -107,23 +107,54 @@ def rolling_snapshots(flagged: DataFrame, first: dt.date, last: dt.date,
                     .alias("terminated_at")))
 
 
-def _month_buckets(events: DataFrame) -> DataFrame:
-    """Per sender: first message time and month, and a month -> bucket map.
+# Per-(sender, month) buckets of flagged messages: the state of the cooldown
+# policy.  Buckets of one sender merge in any order, so they can be built in
+# pieces (micro-batches, late records) and folded when read.
+BUCKET_SCHEMA = ("sender bigint, month date, n bigint, n_at_start bigint, "
+                 "first_ts array<timestamp>")
+
 
-    ``events`` has ``sender``, ``timestamp`` and ``month``.  A bucket holds
-    the month's message count, the count at exactly 00:00 of the 1st, and its
-    ten earliest times.  The number of buckets per sender is bounded by the
-    months spanned, not by the number of messages.
+def month_buckets(flagged: DataFrame) -> DataFrame:
+    """One row per (sender, month): message count, count at exactly 00:00 of
+    the 1st, and the ten earliest times.
+
+    Counts are partial aggregates and the earliest times come from a group
+    limit planned before the shuffle, so a busy sender-month never travels
+    as one group.
     """
+    events = _with_month(flagged.select("sender", "timestamp"))
     counts = events.groupBy("sender", "month").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("timestamp") == day_start_ts("month")).alias("n_at_start"),
-        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+        F.count_if(F.col("timestamp") == day_start_ts("month")).alias("n_at_start"))
     earliest = _earliest(events, ["sender", "month"], TERMINAL)
-    buckets = counts.join(earliest, ["sender", "month"])
+    return counts.join(earliest, ["sender", "month"]).select(
+        "sender", "month", "n", "n_at_start", "first_ts")
+
+
+def merge_buckets(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Add new buckets to stored ones: counts add up, earliest times merge.
+
+    Each group holds at most two rows of at most ten times each.
+    """
+    both = stored.select(BUCKET_NAMES).unionByName(new.select(BUCKET_NAMES))
+    return both.groupBy("sender", "month").agg(
+        F.sum("n").cast("long").alias("n"), F.sum("n_at_start").cast("long").alias("n_at_start"),
+        F.slice(F.array_sort(F.flatten(F.collect_list("first_ts"))), 1, TERMINAL)
+        .alias("first_ts")).select(BUCKET_NAMES)
+
+
+BUCKET_NAMES = ["sender", "month", "n", "n_at_start", "first_ts"]
+
+
+def _month_buckets(buckets: DataFrame) -> DataFrame:
+    """Per sender: first message time and month, and a month -> bucket map.
+
+    The number of buckets per sender is bounded by the months spanned, not
+    by the number of messages.
+    """
     return buckets.groupBy("sender").agg(
-        F.min("first").alias("first_ts"), F.max("last").alias("last_ts"),
-        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.min(F.element_at("first_ts", 1)).alias("first_ts"),
+        F.min("month").alias("first_month"),
         F.map_from_entries(F.collect_list(F.struct(
             "month", F.struct("n", "n_at_start", "first_ts")))).alias("buckets"))
 
@@ -180,12 +211,25 @@ def monthly_cooldown(flagged: DataFrame, instant: dt.datetime) -> DataFrame:
     ``strike_count`` (0 to 10) and ``terminated_at``.
     """
     instant = as_utc(instant)
-    events = _with_month(flagged.filter(F.col("timestamp") <= F.lit(instant)))
-    state = _fold_from(_month_buckets(events), F.lit(0), F.lit(None).cast("timestamp"),
-                       F.col("first_ts"), F.col("first_month"),
-                       F.lit(instant.date().replace(day=1)))
-    return state.select("sender", F.col("st.s").alias("strike_count"),
-                        F.col("st.term").alias("terminated_at"))
+    return cooldown_from_buckets(
+        month_buckets(flagged.filter(F.col("timestamp") <= F.lit(instant))), instant)
+
+
+def cooldown_from_buckets(buckets: DataFrame, instant: dt.datetime) -> DataFrame:
+    """Fold month buckets into live strikes at ``instant``.
+
+    Buckets of months after the instant's month are ignored; the instant's
+    month counts the messages its bucket holds, so buckets should hold only
+    messages up to the instant (true for a stream read after its data).
+    """
+    instant = as_utc(instant)
+    month = instant.date().replace(day=1)
+    per_sender = _month_buckets(buckets.filter(F.col("month") <= F.lit(month)))
+    state = _fold_from(per_sender, F.lit(0), F.lit(None).cast("timestamp"),
+                       F.col("first_ts"), F.col("first_month"), F.lit(month))
+    return (state.filter(F.col("first_ts") <= F.lit(instant))
+            .select("sender", F.col("st.s").alias("strike_count"),
+                    F.col("st.term").alias("terminated_at")))
 
 
 def _fold_from(buckets: DataFrame, s0: F.Column, term0: F.Column, anchor: F.Column,
@@ -204,8 +248,8 @@ def cooldown_snapshots(flagged: DataFrame, first: dt.date, last: dt.date) -> Dat
     snapshot; all snapshots come from one pass over the messages.
     """
     first, last = first.replace(day=1), last.replace(day=1)
-    events = _with_month(flagged.filter(F.col("timestamp") <= F.lit(as_utc(last))))
-    state = _fold_from(_month_buckets(events), F.lit(0), F.lit(None).cast("timestamp"),
+    buckets = month_buckets(flagged.filter(F.col("timestamp") <= F.lit(as_utc(last))))
+    state = _fold_from(_month_buckets(buckets), F.lit(0), F.lit(None).cast("timestamp"),
                        F.col("first_ts"), F.col("first_month"), F.lit(last))
     snaps = state.select("sender", "first_ts", F.explode("st.snaps").alias("x"))
     snapshot = day_start_ts(F.col("x.month"))
@@ -214,61 +258,6 @@ def cooldown_snapshots(flagged: DataFrame, first: dt.date, last: dt.date) -> Dat
                     F.col("x.s").alias("strike_count"), F.col("x.term").alias("terminated_at")))
 
 
-# Stored cooldown state of the streaming strike job, one row per sender.
-COOLDOWN_STATE_SCHEMA = ("sender bigint, strikes int, first_ts timestamp, last_ts timestamp, "
-                         "terminated_at timestamp")
-
-
-def advance_cooldown(state: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Fold a batch of flagged messages into the stored cooldown state.
-
-    ``state`` holds, per sender, the strikes after its last counted message
-    (``last_ts``).  New messages continue the fold from there; a message older
-    than ``last_ts`` is counted in the month of ``last_ts``.  Month starts
-    after the last message are applied when the state is read
-    (``cooldown_at``).
-    """
-    previous = state.select("sender", F.col("strikes").alias("s_prev"),
-                            F.col("first_ts").alias("first_prev"),
-                            F.col("last_ts").alias("last_prev"),
-                            F.col("terminated_at").alias("term_prev"))
-    events = (flagged.select("sender", "timestamp")
-              .join(previous.select("sender", "last_prev"), "sender", "left")
-              .withColumn("month", F.greatest(
-                  F.trunc(utc_date("timestamp"), "month"),
-                  F.coalesce(F.trunc(utc_date("last_prev"), "month"),
-                             F.trunc(utc_date("timestamp"), "month"))))
-              .drop("last_prev"))
-    buckets = _month_buckets(events).join(previous, "sender", "left")
-    folded = _fold_from(
-        buckets, F.coalesce("s_prev", F.lit(0)), F.col("term_prev"),
-        F.coalesce("last_prev", "first_ts"),
-        F.coalesce(F.trunc(utc_date("last_prev"), "month"), F.col("first_month")),
-        F.col("last_month"))
-    updated = folded.select(
-        "sender", F.col("st.s").alias("strikes"),
-        F.least(F.coalesce("first_prev", "first_ts"), F.col("first_ts")).alias("first_ts"),
-        F.greatest(F.coalesce("last_prev", "last_ts"), F.col("last_ts")).alias("last_ts"),
-        F.col("st.term").alias("terminated_at"))
-    unchanged = state.join(updated.select("sender"), "sender", "left_anti")
-    return unchanged.select(updated.columns).unionByName(updated)
-
-
-def cooldown_at(state: DataFrame, instant: dt.datetime) -> DataFrame:
-    """Live strikes from a stored cooldown state at ``instant``.
-
-    Each month start after the last counted message removes one strike; a
-    terminated sender keeps ten.
-    """
-    instant = as_utc(instant)
-    months_after = (F.lit(instant.year * 12 + instant.month)
-                    - (F.year(utc_date("last_ts")) * 12 + F.month(utc_date("last_ts"))))
-    live = F.when(F.col("terminated_at").isNotNull(), F.lit(TERMINAL)).otherwise(
-        F.greatest(F.col("strikes") - months_after, F.lit(0)))
-    return (state.filter(F.col("first_ts") <= F.lit(instant))
-            .select("sender", live.cast("int").alias("strike_count"), "terminated_at"))
-
-
 def strike_table(history: DataFrame, strikes: DataFrame) -> DataFrame:
     """The strike table: every active employee with the salary ladder.
 

@@ -1,9 +1,10 @@
 """Streaming strike table under the monthly cooldown policy.
 
-Flagged messages arrive as a stream; each micro-batch continues the cooldown
-fold from the stored per-sender state and writes the next state version under
-its batch id, so a replayed batch rewrites the same version.  The strike table
-is priced from the latest state at read time.
+Flagged messages arrive as a stream; each micro-batch adds its messages to the
+stored per-(sender, month) buckets and writes the next bucket version under
+its batch id, so a replayed batch finds its version committed.  Buckets merge
+in any order, so late records count exactly as if they had come in time.  The
+strike table is folded from the latest buckets and priced at read time.
 """
 
 from __future__ import annotations
@@ -21,19 +22,16 @@ from staffwise.sources import store
 def read_state(spark: SparkSession, table: str, below: int | None = None) -> DataFrame:
     state = store.read_version(spark, table, below=below)
     if state is None:
-        return spark.createDataFrame([], strikes.COOLDOWN_STATE_SCHEMA)
+        return spark.createDataFrame([], strikes.BUCKET_SCHEMA)
     return state
 
 
 def start_strike_stream(flagged: DataFrame, active: DataFrame, state_table: str,
                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the cooldown state of active senders current as messages arrive.
+    """Keep the cooldown buckets of active senders current as messages arrive.
 
     ``flagged`` is a stream of flagged messages (``sender``, ``timestamp``,
-    ``flag``); ``active`` the static set of active employees.  The fold is
-    exact when a sender's messages arrive in time order; a message older
-    than its sender's last counted one is counted at arrival, and the batch
-    cooldown job over the message history is the authority that settles it.
+    ``flag``); ``active`` the static set of active employees.
     """
     spark = flagged.sparkSession
 
@@ -42,7 +40,8 @@ def start_strike_stream(flagged: DataFrame, active: DataFrame, state_table: str,
         if batch.isEmpty():
             return
         previous = read_state(spark, state_table, below=batch_id)
-        store.write_version(strikes.advance_cooldown(previous, batch), state_table, batch_id)
+        merged = strikes.merge_buckets(previous, strikes.month_buckets(batch))
+        store.write_version(merged, state_table, batch_id)
 
     writer = (flagged.filter(F.col("flag")).select("sender", "timestamp", "flag")
               .writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint))
@@ -51,6 +50,6 @@ def start_strike_stream(flagged: DataFrame, active: DataFrame, state_table: str,
 
 def strike_table_at(spark: SparkSession, state_table: str, history: DataFrame,
                     instant: dt.datetime) -> DataFrame:
-    """The strike table priced from the latest streamed state at ``instant``."""
-    live = strikes.cooldown_at(read_state(spark, state_table), instant)
+    """The strike table priced from the latest streamed buckets at ``instant``."""
+    live = strikes.cooldown_from_buckets(read_state(spark, state_table), instant)
     return strikes.strike_table(history, live)

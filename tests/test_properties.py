@@ -5,6 +5,7 @@ into one DataFrame, so a single Spark job checks them all.
 """
 
 import datetime as dt
+import random
 import re
 
 from hypothesis import HealthCheck, Phase, given, settings
@@ -73,18 +74,20 @@ def test_cooldown_fold_matches_simulation(spark, senders, until):
 
 
 @SETTINGS
-@given(st.lists(_sender, min_size=1, max_size=20))
-def test_streamed_state_matches_batch(spark, senders):
-    """Folding messages in two time-ordered batches equals one batch fold."""
+@given(st.lists(_sender, min_size=1, max_size=20), st.integers(0, 2 ** 31))
+def test_buckets_in_any_arrival_order_match_batch(spark, senders, seed):
+    """Buckets built from shuffled pieces, late records included, fold to the batch result."""
     rows = [(i, BASE + dt.timedelta(hours=h)) for i, hours in enumerate(senders) for h in hours]
-    cut = ts(2024, 3, 10)
-    empty = spark.createDataFrame([], strikes.COOLDOWN_STATE_SCHEMA)
-    first = strikes.advance_cooldown(empty, flagged(spark, [r for r in rows if r[1] < cut]))
-    first = spark.createDataFrame(first.collect(), strikes.COOLDOWN_STATE_SCHEMA)
-    state = strikes.advance_cooldown(first, flagged(spark, [r for r in rows if r[1] >= cut]))
+    random.Random(seed).shuffle(rows)
+    pieces = [rows[k::3] for k in range(3)]
+    state = spark.createDataFrame([], strikes.BUCKET_SCHEMA)
+    for piece in pieces:
+        if piece:
+            state = strikes.merge_buckets(state, strikes.month_buckets(flagged(spark, piece)))
+            state = spark.createDataFrame(state.collect(), strikes.BUCKET_SCHEMA)
     until = ts(2024, 7, 1, 7)
     got = {r.sender: (r.strike_count, r.terminated_at)
-           for r in strikes.cooldown_at(state, until).collect()}
+           for r in strikes.cooldown_from_buckets(state, until).collect()}
     want = {r.sender: (r.strike_count, r.terminated_at)
             for r in strikes.monthly_cooldown(flagged(spark, rows), until).collect()}
     assert got == want

@@ -70,12 +70,14 @@ def test_counts_stream_matches_batch_counts(spark):
     assert spark_rows(streams.read_counts(spark, table)) == spark_rows(want)
 
 
-def test_strike_stream_in_time_order_matches_batch(spark):
+def test_strike_stream_matches_batch_whatever_the_arrival_order(spark):
     root, work, landing, schema, data = _setup(spark)
     table, ckpt = os.path.join(work, "state"), os.path.join(work, "ckpt")
-    cuts = [None, dt.datetime(2024, 2, 10, tzinfo=UTC), dt.datetime(2024, 4, 20, tzinfo=UTC), None]
-    for after, before in zip(cuts, cuts[1:]):
-        _land(spark, root, landing, before=before, after=after)
+    # Later messages land first: every wave but the first is late.
+    cuts = [dt.datetime(2024, 4, 20, tzinfo=UTC), dt.datetime(2024, 2, 10, tzinfo=UTC)]
+    waves = [{"after": cuts[0]}, {"after": cuts[1], "before": cuts[0]}, {"before": cuts[1]}]
+    for wave in waves:
+        _land(spark, root, landing, **wave)
         records = streams.record_stream(spark, landing, schema=schema)
         strike_streams.start_strike_stream(
             streams.flagged_stream(records, data.lexicon_words), data.active, table, ckpt
@@ -84,6 +86,4 @@ def test_strike_stream_in_time_order_matches_batch(spark):
     got = strike_streams.strike_table_at(spark, table, data.history, instant)
     flagged = strikes.flagged_by_active(data.messages, data.active)
     want = strikes.strike_table(data.history, strikes.monthly_cooldown(flagged, instant))
-    # Waves split on the record time, so each sender's messages arrive in order
-    # and the streamed fold must equal the batch fold exactly.
     assert spark_rows(got) == spark_rows(want)
