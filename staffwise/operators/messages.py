@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staffwise.functions.text import contains_any_pattern
 
 # The lexicon is pulled into the query as one regex literal.  It is a fixed
-# reference list (hundreds of words), and this bound is checked before it is
+# word list (hundreds of words), and this bound is checked before it is
 # collected; a larger list is refused rather than shipped to every task.
 MAX_LEXICON_WORDS = 50_000
 

@@ -1,4 +1,7 @@
-"""Builders of small feed tables for hand-worked cases."""
+"""Builders of small feed tables for hand-worked cases.
+
+Every name, id and date built here is made up for the tests.
+"""
 
 from __future__ import annotations
 
