@@ -51,8 +51,12 @@ def stream_strikes(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) ->
     """Stream cooldown-policy strikes and price the strike table at 07:00 UTC of ``day``."""
     data = HrData(spark, root)
     folder = run_dir(spark, "strike-stream")
+    # The active employees are written once; every micro-batch joins the stored
+    # table instead of rebuilding the job history.
+    data.active.write.parquet(f"{folder}/active")
+    active = spark.read.parquet(f"{folder}/active")
     query = strike_streams.start_strike_stream(
-        _flagged_stream(data), data.active, f"{folder}/state", f"{folder}/checkpoint")
+        _flagged_stream(data), active, f"{folder}/state", f"{folder}/checkpoint")
     query.awaitTermination()
     return strike_streams.strike_table_at(spark, f"{folder}/state", data.history,
                                           report_instant(day))

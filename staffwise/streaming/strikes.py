@@ -31,7 +31,9 @@ def start_strike_stream(flagged: DataFrame, active: DataFrame, state_table: str,
     """Keep the cooldown buckets of active senders current as messages arrive.
 
     ``flagged`` is a stream of flagged messages (``sender``, ``timestamp``,
-    ``flag``); ``active`` the static set of active employees.
+    ``flag``); ``active`` the static set of active employees, read from a
+    stored table (such as the published job history) so that a micro-batch
+    does not recompute it.
     """
     spark = flagged.sparkSession
 
