@@ -72,11 +72,15 @@ class HrData:
         return quotas.merge_quotas(None, self.feed("quota_feed"), self.active)
 
     @cached_property
-    def lexicon_words(self) -> list[str]:
+    def lexicon_words(self) -> list[str] | None:
+        """The lexicon as a list, or None when it is too large for a pattern."""
         return messages.lexicon_words(self.table("reserved_words"))
 
     @cached_property
     def messages(self) -> DataFrame:
         """Every valid topic record once, flagged against the lexicon."""
         records = parse_records(distinct_records(self.table("message_feed")))
+        if self.lexicon_words is None:
+            return messages.flag_by_join(records, self.table("reserved_words"),
+                                         ["topic", "partition", "offset"])
         return messages.flag_messages(records, self.lexicon_words)

@@ -24,6 +24,8 @@ RECORDS = "message_feed.parquet"
 
 def _flagged_stream(data: HrData) -> DataFrame:
     records = message_streams.record_stream(data.spark, data.root, RECORDS)
+    if data.lexicon_words is None:
+        raise ValueError("the streaming jobs need a lexicon within the pattern size bound")
     return message_streams.flagged_stream(records, data.lexicon_words)
 
 

@@ -106,6 +106,18 @@ def test_flag_matches_plain_substring_search(spark, words, texts):
         assert got[i] == any(w.lower() in t.lower() for w in words)
 
 
+@SETTINGS
+@given(st.lists(st.text(alphabet="aB.+|*()-", min_size=1, max_size=3), max_size=6),
+       st.lists(_text, min_size=1, max_size=40))
+def test_join_flagging_matches_pattern_flagging(spark, words, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, message string")
+    lex = spark.createDataFrame([(w,) for w in words], "word string")
+    by_join = {r.i: r.flag for r in messages.flag_by_join(df, lex, ["i"]).collect()}
+    by_pattern = {r.i: r.flag for r in
+                  messages.flag_messages(df, messages.lexicon_words(lex)).collect()}
+    assert by_join == by_pattern
+
+
 def test_trie_pattern_matches_plain_search():
     from staffwise.functions.text import contains_any_pattern
     words = ["abc", "ab", "a.c", "x|y", "b(c)", "zz*"]
