@@ -32,7 +32,7 @@ records AS (
   FROM message_feed WHERE value IS NOT NULL
 ),
 fields AS (
-  SELECT topic, partition, "offset", kafka_ts AS timestamp,
+  SELECT topic, partition, "offset", kafka_ts AT TIME ZONE 'UTC' AS timestamp,
          trim(CASE WHEN v IS NOT NULL THEN json_extract_string(v, '$.sender') END) AS s,
          trim(CASE WHEN v IS NOT NULL THEN json_extract_string(v, '$.receiver') END) AS r,
          CASE WHEN v IS NOT NULL THEN json_extract_string(v, '$.message') END AS message
@@ -72,8 +72,8 @@ windowed AS (
   SELECT sender, timestamp,
          row_number() OVER (PARTITION BY sender ORDER BY timestamp) AS rn
   FROM flagged
-  WHERE timestamp >= TIMESTAMPTZ '2024-05-31 00:00:00+00'
-    AND timestamp <= TIMESTAMPTZ '2024-07-01 07:00:00+00'
+  WHERE timestamp >= TIMESTAMP '2024-05-31 00:00:00'
+    AND timestamp <= TIMESTAMP '2024-07-01 07:00:00'
 ),
 rolling AS (
   SELECT sender, count(*) AS strike_count,
@@ -90,14 +90,14 @@ def _walk_cte(until: str) -> str:
     the first event reaching ten terminates.
     """
     return f"""
-fl AS (SELECT * FROM flagged WHERE timestamp <= TIMESTAMPTZ '{until}'),
+fl AS (SELECT * FROM flagged WHERE timestamp <= TIMESTAMP '{until}'),
 firsts AS (SELECT sender, min(timestamp) AS first_ts FROM fl GROUP BY sender),
 month_starts AS (
-  SELECT m AT TIME ZONE 'UTC' AS ts
+  SELECT m AS ts
   FROM range(TIMESTAMP '2000-01-01', TIMESTAMP '2030-01-01', INTERVAL 1 MONTH) AS t(m)),
 events AS (
   SELECT f.sender, m.ts, 0 AS kind, -1 AS delta FROM firsts f JOIN month_starts m
-    ON m.ts > f.first_ts AND m.ts <= TIMESTAMPTZ '{until}'
+    ON m.ts > f.first_ts AND m.ts <= TIMESTAMP '{until}'
   UNION ALL SELECT sender, timestamp, 1, 1 FROM fl
 ),
 running AS (
@@ -114,7 +114,7 @@ terms AS (SELECT sender, min(ts) FILTER (WHERE live >= 10) AS terminated_at
           FROM walk GROUP BY sender)"""
 
 
-COOLDOWN_CTE_SQL = _walk_cte("2024-07-01 07:00:00+00") + """,
+COOLDOWN_CTE_SQL = _walk_cte("2024-07-01 07:00:00") + """,
 cooldown AS (
   SELECT w.sender,
          CAST(CASE WHEN t.terminated_at IS NOT NULL THEN 10 ELSE w.live END AS INTEGER)
@@ -127,9 +127,9 @@ cooldown AS (
 )"""
 MONTHLY_COOLDOWN_SQL = f"{_BASE}, {COOLDOWN_CTE_SQL} SELECT * FROM cooldown"
 
-MONTHLY_STRIKE_SNAPSHOTS_SQL = f"""{_BASE}, {_walk_cte("2024-07-01 00:00:00+00")},
+MONTHLY_STRIKE_SNAPSHOTS_SQL = f"""{_BASE}, {_walk_cte("2024-07-01 00:00:00")},
 snapshots AS (
-  SELECT m AT TIME ZONE 'UTC' AS snapshot
+  SELECT m AS snapshot
   FROM range(TIMESTAMP '2024-02-01', TIMESTAMP '2024-07-02', INTERVAL 1 MONTH) AS t(m)),
 last_event AS (
   SELECT s.snapshot, w.sender, w.live,
@@ -148,7 +148,7 @@ WHERE e.rn = 1"""
 # Rolling-policy strikes at each month start, window [S - 31 days, S].
 ROLLING_STRIKE_SNAPSHOTS_SQL = f"""{_BASE},
 snapshots AS (
-  SELECT m AT TIME ZONE 'UTC' AS snapshot, (m - INTERVAL 31 DAY) AT TIME ZONE 'UTC' AS since
+  SELECT m AS snapshot, m - INTERVAL 31 DAY AS since
   FROM range(TIMESTAMP '2024-02-01', TIMESTAMP '2024-07-02', INTERVAL 1 MONTH) AS t(m)),
 windowed AS (
   SELECT s.snapshot, f.sender, f.timestamp,
@@ -185,7 +185,7 @@ def _deactivation_sql(terms: str) -> str:
     return f"""
 SELECT h.emp_id, h.designation, h.start_date,
        CASE WHEN h.status = 'ACTIVE' AND t.terminated_at IS NOT NULL
-            THEN greatest(CAST(t.terminated_at AT TIME ZONE 'UTC' AS DATE), h.start_date)
+            THEN greatest(CAST(t.terminated_at AS DATE), h.start_date)
             ELSE h.end_date END AS end_date,
        h.salary,
        CASE WHEN h.status = 'ACTIVE' AND t.terminated_at IS NOT NULL THEN 'INACTIVE'

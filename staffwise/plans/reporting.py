@@ -32,7 +32,7 @@ leave_log AS (
          CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
               THEN TRY_CAST(date AS DATE) END AS date,
          status, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date,
-         landed_at AS ingest_timestamp, source_file
+         landed_at AT TIME ZONE 'UTC' AS ingest_timestamp, source_file
   FROM leave_feed WHERE emp_id IN (SELECT emp_id FROM active_ids)
 ),
 leave_votes AS (
