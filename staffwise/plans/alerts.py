@@ -39,10 +39,19 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return spark.read.parquet(ledger)
 
 
-def alert_candidates(spark: SparkSession, root: str, day: dt.date, pct: int = 80) -> DataFrame:
-    """Employees at or above ``pct`` % of quota, as a run at 07:00 UTC of ``day`` sees them."""
+def alert_candidates(spark: SparkSession, root: str, day: dt.date, pct: int = 80,
+                     usage_table: str | None = None) -> DataFrame:
+    """Employees at or above ``pct`` % of quota, as a run at 07:00 UTC of ``day`` sees them.
+
+    With ``usage_table`` the run's full usage report is published there first
+    (a new version; an empty report keeps the previous one) and the candidates
+    are read from it.
+    """
     data = HrData(spark, root, cutoff=report_instant(day))
-    return reports.high_usage(usage_as_of(data, day), pct)
+    usage = usage_as_of(data, day)
+    if usage_table is not None and store.publish(spark, usage, usage_table) is not None:
+        usage = store.read_version(spark, usage_table)
+    return reports.high_usage(usage, pct)
 
 
 def commit_alerts(spark: SparkSession, high: DataFrame, day: dt.date, ledger: str,
@@ -66,9 +75,13 @@ def commit_alerts(spark: SparkSession, high: DataFrame, day: dt.date, ledger: st
 
 
 def run_quota_alerts(spark: SparkSession, root: str, day: dt.date, ledger: str,
-                     text_root: str, pct: int = 80) -> DataFrame:
-    """One monthly run at 07:00 UTC of ``day``; returns the run's alerts."""
-    return commit_alerts(spark, alert_candidates(spark, root, day, pct), day, ledger, text_root)
+                     text_root: str, pct: int = 80, usage_table: str | None = None) -> DataFrame:
+    """One monthly run at 07:00 UTC of ``day``; returns the run's alerts.
+
+    ``usage_table``, when given, receives the run's quota usage report.
+    """
+    high = alert_candidates(spark, root, day, pct, usage_table)
+    return commit_alerts(spark, high, day, ledger, text_root)
 
 
 def quota_alert_run(spark: SparkSession, root: str,
@@ -84,7 +97,8 @@ def quota_alert_run(spark: SparkSession, root: str,
     ordered = sorted(days)
 
     def stage(day: dt.date) -> None:
-        alert_candidates(spark, root, day).write.parquet(f"{folder}/candidates/{day.isoformat()}")
+        high = alert_candidates(spark, root, day, usage_table=f"{folder}/usage/{day.isoformat()}")
+        high.write.parquet(f"{folder}/candidates/{day.isoformat()}")
 
     with ThreadPoolExecutor(max(1, min(len(ordered), 6))) as pool:
         list(pool.map(stage, ordered))

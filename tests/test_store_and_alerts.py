@@ -72,9 +72,13 @@ def test_missing_ledger_is_empty_but_unreadable_ledger_fails(spark):
         alerts.read_ledger(spark, broken).count()
 
 
-def test_alert_runs_only_see_earlier_drops(spark):
+def test_alert_runs_only_see_earlier_drops_and_publish_usage(spark):
     root = data_root("sf0.01")
     work = tempfile.mkdtemp(prefix="alerts-")
+    usage = os.path.join(work, "usage")
     first = alerts.run_quota_alerts(spark, root, dt.date(2024, 2, 1), os.path.join(work, "l"),
-                                    os.path.join(work, "t"))
+                                    os.path.join(work, "t"), usage_table=usage)
     assert first.filter("run_date <> DATE'2024-02-01'").count() == 0
+    report = store.read_version(spark, usage)
+    assert report.columns == ["emp_id", "leave_count", "leave_quota", "used_percent"]
+    assert report.count() >= first.count()
