@@ -34,3 +34,23 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_first_ten_messages_are_limited_before_the_shuffle(spark):
     plan = _plan(conduct.rolling_strikes(spark, data_root("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+PARTITION_JOBS = [people.load_job_history, reporting.load_leave, reporting.quota_usage_report,
+                  conduct.monthly_cooldown, conduct.strike_refresh, conduct.message_counts]
+
+
+@pytest.mark.parametrize("job", PARTITION_JOBS, ids=[j.__name__ for j in PARTITION_JOBS])
+def test_results_do_not_depend_on_partitioning(spark, job):
+    from tests.helpers import spark_rows
+    root = data_root("sf0.001")
+    results = []
+    for partitions in ("1", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            results.append(spark_rows(job(spark, root)))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert results[0] == results[1]
