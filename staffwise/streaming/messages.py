@@ -34,6 +34,23 @@ def record_stream(spark: SparkSession, folder: str, pattern: str | None = None,
     return reader.parquet(folder)
 
 
+def kafka_record_stream(spark: SparkSession, servers: str, topic: str,
+                        options: dict[str, str] | None = None) -> DataFrame:
+    """Topic records read live from Kafka, with the columns the jobs expect.
+
+    Needs the Spark Kafka connector on the classpath.  Starts from the latest
+    offsets unless ``options`` say otherwise; the query checkpoint then keeps
+    the position across restarts.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+              .option("startingOffsets", "latest"))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load().select("topic", "partition", "offset",
+                                F.col("timestamp").alias("kafka_ts"), "key", "value")
+
+
 def flagged_stream(records: DataFrame, words: list[str],
                    dedup_watermark: str | None = None) -> DataFrame:
     """Each record once, parsed and flagged.
