@@ -137,8 +137,11 @@ def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
     published = {}
 
     def publish(name: str, df: DataFrame) -> DataFrame:
+        # An empty result keeps the previous version; before any version exists
+        # the (empty) result itself is what later steps read.
         published[name] = store.publish(spark, df, wh.path(name))
-        return wh.latest(name)
+        latest = wh.latest(name)
+        return df if latest is None else latest
 
     old_holidays = wh.latest("holidays")
     hol_lines = drops["holiday_feed"].select("reason", "date")

@@ -115,3 +115,11 @@ def test_terminations_survive_later_history_loads(spark):
     assert closed and not closed & open_rows()
     loaders.refresh(spark, root, folder, second)
     assert not closed & open_rows()
+
+
+def test_a_run_before_any_drop_publishes_nothing(spark):
+    folder = tempfile.mkdtemp(prefix="warehouse-")
+    published = loaders.refresh(spark, data_root("sf0.001"), folder,
+                                dt.datetime(2022, 1, 1, 7, tzinfo=UTC))
+    assert all(version is None for version in published.values())
+    assert loaders.Warehouse(spark, folder).latest("history") is None
