@@ -61,7 +61,8 @@ def test_history_survives_restart_without_loss_or_duplicates(spark):
 def test_counts_stream_matches_batch_counts(spark):
     root, work, landing, schema, data = _setup(spark)
     table, ckpt = os.path.join(work, "counts"), os.path.join(work, "ckpt")
-    for wave in ({"before": CUT}, {"after": CUT}):
+    # The last wave lands the first one again: copies must not count twice.
+    for wave in ({"before": CUT}, {"after": CUT}, {"before": CUT}):
         _land(spark, root, landing, **wave)
         records = streams.record_stream(spark, landing, schema=schema)
         streams.start_message_counts(streams.flagged_stream(records, data.lexicon_words),
