@@ -6,7 +6,9 @@ one at each month start (never below zero) and makes ten strikes permanent.
 
 Both are computed from per-(sender, month) or per-sender partial aggregates
 plus the ten earliest message times of a group, so a sender who writes a third
-of all messages never sends all of them through one task.
+of all messages never sends all of them through one task.  The cooldown policy
+keeps per-(sender, month) buckets that merge in any order and folds them month
+by month when read.
 """
 
 from __future__ import annotations
@@ -112,6 +114,7 @@ def rolling_snapshots(flagged: DataFrame, first: dt.date, last: dt.date,
 # pieces (micro-batches, late records) and folded when read.
 BUCKET_SCHEMA = ("sender bigint, month date, n bigint, n_at_start bigint, "
                  "first_ts array<timestamp>")
+BUCKET_NAMES = ["sender", "month", "n", "n_at_start", "first_ts"]
 
 
 def month_buckets(flagged: DataFrame) -> DataFrame:
@@ -143,10 +146,7 @@ def merge_buckets(stored: DataFrame, new: DataFrame) -> DataFrame:
         .alias("first_ts")).select(BUCKET_NAMES)
 
 
-BUCKET_NAMES = ["sender", "month", "n", "n_at_start", "first_ts"]
-
-
-def _month_buckets(buckets: DataFrame) -> DataFrame:
+def _per_sender(buckets: DataFrame) -> DataFrame:
     """Per sender: first message time and month, and a month -> bucket map.
 
     The number of buckets per sender is bounded by the months spanned, not
@@ -163,17 +163,16 @@ def _with_month(flagged: DataFrame) -> DataFrame:
     return flagged.withColumn("month", F.trunc(utc_date("timestamp"), "month"))
 
 
-# Month-by-month fold of the cooldown policy, from the state ``s0``/``term0``
-# at ``start_month`` to ``end_month``.  At each month start after ``anchor``
-# (the last event already counted, or the first message) one strike is
-# removed, never below zero; then the month's messages add theirs.  Reaching
-# ten freezes the count and records the time of the message that reached it.
-# ``snaps`` records the state at each month start, including messages at
-# exactly 00:00 of the 1st.
+# Month-by-month fold of the cooldown policy from a sender's first month to
+# ``end_month``.  At each month start after the sender's first message one
+# strike is removed, never below zero; then the month's messages add theirs.
+# Reaching ten freezes the count and records the time of the message that
+# reached it.  ``snaps`` records the state at each month start, including
+# messages at exactly 00:00 of the 1st.
 _COOLDOWN_FOLD = """
 aggregate(
-  sequence(start_month, end_month, INTERVAL 1 MONTH),
-  named_struct('s', s0, 'term', term0,
+  sequence(first_month, end_month, INTERVAL 1 MONTH),
+  named_struct('s', 0, 'term', CAST(NULL AS TIMESTAMP),
                'snaps', CAST(array() AS ARRAY<STRUCT<month: DATE, s: INT, term: TIMESTAMP>>)),
   (acc, m) -> named_struct(
     's', CASE
@@ -199,7 +198,7 @@ aggregate(
         END)))))
 """
 # Strikes after the decrement at month start m.
-_AFTER_MONTH_START = ("CASE WHEN timestamp_micros(unix_date(m) * 86400000000L) > anchor "
+_AFTER_MONTH_START = ("CASE WHEN timestamp_micros(unix_date(m) * 86400000000L) > first_ts "
                       "THEN greatest(acc.s - 1, 0) ELSE acc.s END")
 _FOLD_SQL = _COOLDOWN_FOLD.format(s1=_AFTER_MONTH_START, terminal=TERMINAL)
 
@@ -224,21 +223,16 @@ def cooldown_from_buckets(buckets: DataFrame, instant: dt.datetime) -> DataFrame
     """
     instant = as_utc(instant)
     month = instant.date().replace(day=1)
-    per_sender = _month_buckets(buckets.filter(F.col("month") <= F.lit(month)))
-    state = _fold_from(per_sender, F.lit(0), F.lit(None).cast("timestamp"),
-                       F.col("first_ts"), F.col("first_month"), F.lit(month))
+    state = _fold(_per_sender(buckets.filter(F.col("month") <= F.lit(month))), month)
     return (state.filter(F.col("first_ts") <= F.lit(instant))
             .select("sender", F.col("st.s").alias("strike_count"),
                     F.col("st.term").alias("terminated_at")))
 
 
-def _fold_from(buckets: DataFrame, s0: F.Column, term0: F.Column, anchor: F.Column,
-               start_month: F.Column, end_month: F.Column) -> DataFrame:
-    """Run the fold with its inputs bound as columns of ``buckets``."""
-    bound = buckets.withColumns({
-        "s0": s0.cast("int"), "term0": term0, "anchor": anchor,
-        "start_month": start_month, "end_month": end_month})
-    return bound.withColumn("st", F.expr(_FOLD_SQL))
+def _fold(per_sender: DataFrame, end_month: dt.date) -> DataFrame:
+    """Add the folded state ``st`` (strikes, termination, month snapshots)."""
+    return (per_sender.withColumn("end_month", F.lit(end_month))
+            .withColumn("st", F.expr(_FOLD_SQL)))
 
 
 def cooldown_snapshots(flagged: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -249,8 +243,7 @@ def cooldown_snapshots(flagged: DataFrame, first: dt.date, last: dt.date) -> Dat
     """
     first, last = first.replace(day=1), last.replace(day=1)
     buckets = month_buckets(flagged.filter(F.col("timestamp") <= F.lit(as_utc(last))))
-    state = _fold_from(_month_buckets(buckets), F.lit(0), F.lit(None).cast("timestamp"),
-                       F.col("first_ts"), F.col("first_month"), F.lit(last))
+    state = _fold(_per_sender(buckets), last)
     snaps = state.select("sender", "first_ts", F.explode("st.snaps").alias("x"))
     snapshot = day_start_ts(F.col("x.month"))
     return (snaps.filter((F.col("x.month") >= F.lit(first)) & (F.col("first_ts") <= snapshot))
