@@ -1,5 +1,7 @@
 """Shape of the physical plans: no Python in batch jobs, pushdown, bounded top-k."""
 
+import re
+
 import pytest
 
 from staffwise.plans import conduct, people, reporting
@@ -21,6 +23,8 @@ def test_batch_jobs_run_no_python(spark, job):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                  "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+    # A window without a partition list would gather every row in one task.
+    assert not re.search(r"Window \[.*\], \[\], \[", plan)
 
 
 def test_filters_and_columns_reach_the_scan(spark):
