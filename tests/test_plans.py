@@ -23,8 +23,11 @@ def test_batch_jobs_run_no_python(spark, job):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                  "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
-    # A window without a partition list would gather every row in one task.
-    assert not re.search(r"Window \[.*\], \[\], \[", plan)
+    # A window prints [functions], [partition keys], [order]; one without a
+    # partition list (two lists) would gather every row in one task.
+    for line in plan.splitlines():
+        if "Window [" in line:
+            assert re.search(r"Window \[.*\], \[.+\], \[.*\]", line), line
 
 
 def test_filters_and_columns_reach_the_scan(spark):
