@@ -58,3 +58,14 @@ def landed_before(feed: DataFrame, instant: dt.datetime | None) -> DataFrame:
 def landed_from(feed: DataFrame, instant: dt.datetime) -> DataFrame:
     """Lines of drops that landed at or after ``instant``."""
     return feed.filter(F.col("landed_at") >= F.lit(as_utc(instant)))
+
+
+def read_word_list(spark: SparkSession, path: str) -> DataFrame:
+    """A reserved-word lexicon stored as JSON arrays of strings, one ``word`` per row.
+
+    Each file is read whole (a JSON array may span lines) and exploded, so the
+    result has the same shape as the ``reserved_words`` table.
+    """
+    files = spark.read.text(path, wholetext=True)
+    words = F.from_json(F.col("value"), "array<string>")
+    return files.select(F.explode(words).alias("word")).filter(F.col("word").isNotNull())

@@ -294,6 +294,15 @@ def test_lexicon_lowercases_and_dedupes(spark):
     assert sorted(r.word for r in messages.lexicon(words).collect()) == [" q", "a.c", "abc"]
 
 
+def test_word_list_file_feeds_the_lexicon(spark, tmp_path):
+    from staffwise.sources.feeds import read_word_list
+    # A made-up word list in the JSON array format, spread over lines.
+    path = tmp_path / "words.json"
+    path.write_text('["ABC1234567",\n "A.B+C|D*EF", "abc1234567", null]')
+    words = read_word_list(spark, str(path))
+    assert sorted(r.word for r in messages.lexicon(words).collect()) == ["a.b+c|d*ef", "abc1234567"]
+
+
 def test_counts_sent_and_received(spark):
     df = spark.createDataFrame([(1, 2, True), (1, 2, True), (2, 1, False), (5, 5, True)],
                                "sender bigint, receiver bigint, flag boolean")
