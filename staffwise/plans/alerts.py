@@ -40,14 +40,16 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 
 
 def alert_candidates(spark: SparkSession, root: str, day: dt.date, pct: int = 80,
-                     usage_table: str | None = None) -> DataFrame:
+                     usage_table: str | None = None, data: HrData | None = None) -> DataFrame:
     """Employees at or above ``pct`` % of quota, as a run at 07:00 UTC of ``day`` sees them.
 
-    With ``usage_table`` the run's full usage report is published there first
-    (a new version; an empty report keeps the previous one) and the candidates
-    are read from it.
+    The model is built from the drops landed before the run, or taken from
+    ``data`` (such as the published warehouse tables).  With ``usage_table``
+    the run's full usage report is published there first (a new version; an
+    empty report keeps the previous one) and the candidates are read from it.
     """
-    data = HrData(spark, root, cutoff=report_instant(day))
+    if data is None:
+        data = HrData(spark, root, cutoff=report_instant(day))
     usage = usage_as_of(data, day)
     if usage_table is not None and store.publish(spark, usage, usage_table) is not None:
         usage = store.read_version(spark, usage_table)
@@ -75,12 +77,14 @@ def commit_alerts(spark: SparkSession, high: DataFrame, day: dt.date, ledger: st
 
 
 def run_quota_alerts(spark: SparkSession, root: str, day: dt.date, ledger: str,
-                     text_root: str, pct: int = 80, usage_table: str | None = None) -> DataFrame:
+                     text_root: str, pct: int = 80, usage_table: str | None = None,
+                     data: HrData | None = None) -> DataFrame:
     """One monthly run at 07:00 UTC of ``day``; returns the run's alerts.
 
-    ``usage_table``, when given, receives the run's quota usage report.
+    ``usage_table``, when given, receives the run's quota usage report;
+    ``data`` supplies the model (by default it is built from the drops).
     """
-    high = alert_candidates(spark, root, day, pct, usage_table)
+    high = alert_candidates(spark, root, day, pct, usage_table, data)
     return commit_alerts(spark, high, day, ledger, text_root)
 
 

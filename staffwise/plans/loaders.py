@@ -26,6 +26,7 @@ from staffwise.functions.dates import as_utc
 from staffwise.operators import (
     calendar, employees, history, holidays, leave, quotas, reports, strikes)
 from staffwise.operators.reports import report_instant
+from staffwise.plans.context import HrData
 from staffwise.plans.people import JOB_HISTORY_CTES_SQL, REPORT_DAY, feeds_landed_before
 from staffwise.session import run_dir
 from staffwise.sources import store
@@ -110,6 +111,54 @@ def _leave_state(wh: Warehouse, run: str, leave_drops: DataFrame) -> DataFrame:
             .unionByName(recomputed.select(stored.columns)))
 
 
+class WarehouseData(HrData):
+    """The model as the daily loads published it in a warehouse folder.
+
+    Offers the same tables as ``HrData`` (history, active employees, leave
+    state, holidays, quotas, employees), read from their latest versions, so
+    reports and the monthly alert job read the published tables instead of
+    rebuilding them from every drop.  Message tables still come from ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, root: str | None = None):
+        super().__init__(spark, root or folder)
+        self.warehouse = Warehouse(spark, folder)
+
+    def _published(self, name: str) -> DataFrame:
+        table = self.warehouse.latest(name)
+        if table is None:
+            raise ValueError(f"{name} has not been published in {self.warehouse.folder}")
+        return table
+
+    @property
+    def periods(self) -> DataFrame:
+        return self._published("periods")
+
+    @property
+    def history(self) -> DataFrame:
+        return self._published("history")
+
+    @property
+    def active(self) -> DataFrame:
+        return history.active_ids(self.history)
+
+    @property
+    def employees(self) -> DataFrame:
+        return self._published("employees")
+
+    @property
+    def leave_state(self) -> DataFrame:
+        return self._published("leave_state")
+
+    @property
+    def holidays(self) -> DataFrame:
+        return self._published("holidays")
+
+    @property
+    def quotas(self) -> DataFrame:
+        return self._published("quotas")
+
+
 def new_drops(feed: DataFrame, name: str, loaded: DataFrame, run_at: dt.datetime,
               replay: tuple[str, ...] = ()) -> DataFrame:
     """Lines of drops landed before ``run_at`` not loaded yet, plus replayed drops.

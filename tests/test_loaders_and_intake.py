@@ -123,3 +123,22 @@ def test_a_run_before_any_drop_publishes_nothing(spark):
                                 dt.datetime(2022, 1, 1, 7, tzinfo=UTC))
     assert all(version is None for version in published.values())
     assert loaders.Warehouse(spark, folder).latest("history") is None
+
+
+def test_monthly_alerts_can_read_the_warehouse(spark):
+    from staffwise.plans import alerts
+    from staffwise.plans.reporting import usage_as_of
+    root = data_root("sf0.01")
+    folder = tempfile.mkdtemp(prefix="warehouse-")
+    run_at = dt.datetime(2024, 7, 1, 7, tzinfo=UTC)
+    loaders.refresh(spark, root, folder, run_at)
+    data = loaders.WarehouseData(spark, folder, root)
+    work = tempfile.mkdtemp(prefix="alerts-")
+    sent = alerts.run_quota_alerts(spark, root, run_at.date(), os.path.join(work, "l"),
+                                   os.path.join(work, "t"), data=data)
+    want = reports.high_usage(usage_as_of(data, run_at.date()))
+    assert sorted(r.emp_id for r in sent.collect()) == sorted(r.emp_id for r in want.collect())
+    # One bulk load gates every line with the same active set as a full build.
+    full = HrData(spark, root, cutoff=run_at)
+    assert spark_rows(usage_as_of(data, run_at.date())) == spark_rows(
+        usage_as_of(full, run_at.date()))
