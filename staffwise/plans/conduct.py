@@ -27,8 +27,8 @@ MESSAGE_CTES_SQL = """
 lexicon AS (SELECT DISTINCT lower(word) AS word FROM reserved_words WHERE length(word) > 0),
 records AS (
   SELECT topic, partition, "offset", kafka_ts,
-         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
-              THEN decode(value) END AS v
+         CASE WHEN json_valid(try(decode(value))) AND json_type(try(decode(value))) = 'OBJECT'
+              THEN try(decode(value)) END AS v
   FROM message_feed WHERE value IS NOT NULL
 ),
 fields AS (

@@ -26,7 +26,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     message time is the broker's record time; payload time and flag fields
     are ignored.  Duplicates are not removed here (see ``distinct_records``).
     """
-    text = F.col("value").cast("string")
+    # Values that are not valid UTF-8 text cannot hold a JSON object.
+    text = F.try_validate_utf8(F.col("value").cast("string"))
     # The JSON reader stops after the first object; a whole object must also
     # end the text, so trailing content after it rejects the record.
     payload = F.when(F.rtrim(text).endswith("}"), F.from_json(text, PAYLOAD_SCHEMA))

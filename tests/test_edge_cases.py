@@ -253,7 +253,8 @@ def test_alert_message_and_ledger_years(spark):
 # -- messages ---------------------------------------------------------------------------
 
 def _records(spark, values):
-    rows = [("t", 0, i, ts(2024, 1, 1), None, v.encode() if v is not None else None)
+    rows = [("t", 0, i, ts(2024, 1, 1), None,
+             v if isinstance(v, bytes) or v is None else v.encode())
             for i, v in enumerate(values)]
     return spark.createDataFrame(
         rows, "topic string, partition int, offset bigint, kafka_ts timestamp, key binary, "
@@ -272,6 +273,7 @@ def test_parse_keeps_only_complete_messages(spark):
               '{"sender": "1", "receiver": "2", "message": null}',
               '{"sender": "1", "receiver": "2", "message": "tail"} trailing',
               '[{"sender": "1", "receiver": "2", "message": "array"}]',
+              b'{"sender": "1", "receiver": "2", "message": "bad \xff bytes"}',
               None, "not json"]
     got = _rows(parse_records(_records(spark, values)), "offset", "sender", "receiver", "message")
     assert got == [(0, 1, 2, "hi"), (1, 3, 4, "x")]
