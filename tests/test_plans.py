@@ -61,3 +61,13 @@ def test_results_do_not_depend_on_partitioning(spark, job):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
             spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert results[0] == results[1]
+
+
+def test_feed_cutoffs_are_pushed_to_the_scan(spark):
+    import datetime as dt
+
+    from staffwise.plans.context import HrData
+    cutoff = dt.datetime(2024, 3, 1, 7, tzinfo=dt.timezone.utc)
+    plan = _plan(HrData(spark, data_root("sf0.001"), cutoff=cutoff).history)
+    scans = [line for line in plan.splitlines() if "timeframe_feed" in line]
+    assert scans and all("LessThan(landed_at" in line for line in scans)
