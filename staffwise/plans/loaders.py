@@ -160,28 +160,50 @@ class WarehouseData(HrData):
 
 
 def new_drops(feed: DataFrame, name: str, loaded: DataFrame, run_at: dt.datetime,
-              replay: tuple[str, ...] = ()) -> DataFrame:
+              replay: tuple[str, ...] = (), since: dt.datetime | None = None) -> DataFrame:
     """Lines of drops landed before ``run_at`` not loaded yet, plus replayed drops.
 
-    The list of loaded drops grows by one row per drop, so it is broadcast.
+    ``since`` bounds the scan from below (a filter pushed to the Parquet scan,
+    so files of old drops are skipped by their statistics); replayed drops are
+    read whatever their age.  The list of loaded drops grows by one row per
+    drop, so it is broadcast.
     """
     done = (loaded.filter((F.col("feed") == name) & ~F.col("source_file").isin(*replay))
             .select("source_file").distinct())
-    return landed_before(feed, run_at).join(F.broadcast(done), "source_file", "left_anti")
+    lines = landed_before(feed, run_at)
+    if since is not None:
+        recent = F.col("landed_at") >= F.lit(as_utc(since))
+        lines = lines.filter(recent | F.col("source_file").isin(*replay) if replay else recent)
+    return lines.join(F.broadcast(done), "source_file", "left_anti")
+
+
+def _scan_from(loaded: DataFrame, lookback: dt.timedelta | None) -> dt.datetime | None:
+    """Earliest arrival a run must read: the last committed run minus ``lookback``."""
+    if lookback is None:
+        return None
+    last = loaded.agg(F.max("run")).first()[0]
+    if last is None:
+        return None
+    return dt.datetime.strptime(last, "%Y%m%dT%H%M%S").replace(tzinfo=dt.timezone.utc) - lookback
 
 
 def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
-            replay: tuple[str, ...] = ()) -> dict:
+            replay: tuple[str, ...] = (),
+            lookback: dt.timedelta | None = dt.timedelta(days=7)) -> dict:
     """One daily run at ``run_at``; returns the versions it published.
 
-    ``replay`` names drops (``source_file``) to load again.
+    ``replay`` names drops (``source_file``) to load again.  Only lines that
+    arrived from ``lookback`` before the last committed run onwards are
+    scanned for new drops; None scans every line (for drops that may arrive
+    with an older arrival time).
     """
     run_at = as_utc(run_at)
     run = run_at.strftime("%Y%m%dT%H%M%S")
     wh = Warehouse(spark, folder)
     # Drops committed by other runs are loaded; rerunning this run id redoes its own.
     loaded = wh.manifest().filter(F.col("run") != run)
-    drops = {name: new_drops(read_table(spark, root, name), name, loaded, run_at, replay)
+    since = _scan_from(loaded, lookback)
+    drops = {name: new_drops(read_table(spark, root, name), name, loaded, run_at, replay, since)
              for name in FEEDS}
     published = {}
 
