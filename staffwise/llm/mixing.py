@@ -62,7 +62,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     are a source of their own, the last in order.  Repeated rows count one by one.
     Columns of these four names are replaced; all others are kept.
     """
-    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken")]
+    own = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "taken")]
     key = F.xxhash64("doc_id", F.lit(seed))
     sized = docs.select(
         *own, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),

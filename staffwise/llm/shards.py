@@ -96,7 +96,7 @@ def shard(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -
     Input columns of these three names are replaced; all others are kept.  An empty
     table gives an empty result.
     """
-    own = [c for c in docs.columns if c not in ("size", "shard", "slot")]
+    own = [c for c in docs.columns if c.lower() not in ("size", "shard", "slot")]
     keyed = docs.select(*own, (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)
                         .cast("long").alias("size"), _sort_key().alias("_key"))
     sizes = staged(keyed.select(F.col("_key").alias("key"), "size"), "shard-keys")

@@ -83,7 +83,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_folder: str) -> Dat
         for texts in batches:
             yield pd.Series(_lengths(definition, list(texts)), dtype="int64")
 
-    own = [c for c in docs.columns if c != "n_tokens"]
+    own = [c for c in docs.columns if c.lower() != "n_tokens"]
     text = F.coalesce("text", F.lit(""))
     content = F.unhex(F.sha2(text, 256)).alias("content")
     misses = (docs.select(text.alias("text"), content)
