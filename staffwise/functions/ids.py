@@ -16,11 +16,11 @@ MESSAGE_ID_PADDING = " "
 
 
 def parse_id(text: Column | str, padding: str = FEED_ID_PADDING) -> Column:
-    """Base-10 digits (leading zeros allowed) fitting a signed 64-bit long.
+    """A base-10 integer (leading zeros allowed) fitting a signed 64-bit long.
 
-    Anything else (signs, junk, empty text, overflow) becomes NULL, so bad ids
+    Anything else (a plus sign, junk, line breaks, empty text, overflow) becomes NULL, so bad ids
     drop out of joins and filters instead of failing the job.
     """
     col = F.col(text) if isinstance(text, str) else text
     trimmed = F.btrim(col.cast("string"), F.lit(padding))
-    return F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^-?[0-9]+\z"), trimmed.try_cast("bigint"))

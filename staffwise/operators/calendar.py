@@ -9,15 +9,6 @@ from pyspark.sql import functions as F
 
 from staffwise.functions.dates import weekday
 
-# A working calendar is one row per day of its range, so its size is bounded
-# by the range length.  Ranges up to this many days are broadcast; a longer
-# range falls back to a shuffled join.
-BROADCAST_MAX_DAYS = 100_000
-
-
-def _bounded(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    return F.broadcast(df) if (end - start).days + 1 <= BROADCAST_MAX_DAYS else df
-
 
 def working_days(spark: SparkSession, holidays: DataFrame,
                  start: dt.date, end: dt.date) -> DataFrame:
@@ -31,7 +22,7 @@ def working_days(spark: SparkSession, holidays: DataFrame,
             .select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
             .filter(weekday("date")))
     in_range = holidays.filter(F.col("date").between(F.lit(start), F.lit(end))).select("date")
-    return days.join(_bounded(in_range, start, end), "date", "left_anti")
+    return days.join(in_range, "date", "left_anti")
 
 
 def chargeable_leave(spark: SparkSession, state: DataFrame, holidays: DataFrame,
@@ -39,11 +30,11 @@ def chargeable_leave(spark: SparkSession, state: DataFrame, holidays: DataFrame,
     """(emp_id, date) of ACTIVE leave on working days in ``[start, end]``.
 
     The leave state has one row per employee-day, so each day appears once.
-    The working calendar is broadcast (its size is bounded by the range), so
-    the leave side is never shuffled for this step.
+    The working calendar has a row per day of the range, so Spark broadcasts it by its
+    size and the leave side is not shuffled for this step.
     """
     calendar = working_days(spark, holidays, start, end)
     return (state.filter((F.col("status") == "ACTIVE")
                          & F.col("date").between(F.lit(start), F.lit(end)))
-            .join(_bounded(calendar, start, end), "date", "left_semi")
+            .join(calendar, "date", "left_semi")
             .select("emp_id", "date"))

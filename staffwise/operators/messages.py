@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from staffwise.functions.text import contains_any_pattern
 
-# A lexicon up to this many words is pulled into the query as one regex
-# literal (it is a fixed list of hundreds of words); the bound is checked
-# before collecting, and a larger lexicon takes the exact join path instead.
-MAX_LEXICON_WORDS = 50_000
-
 
 def lexicon(words: DataFrame) -> DataFrame:
     """Distinct reserved words after lower-casing letters; empty words drop out.
@@ -22,39 +17,13 @@ def lexicon(words: DataFrame) -> DataFrame:
             .filter(F.length("word") > 0).distinct())
 
 
-def lexicon_words(words: DataFrame) -> list[str] | None:
-    """The lexicon as a Python list, or None when it exceeds its size bound."""
-    rows = lexicon(words).limit(MAX_LEXICON_WORDS + 1).collect()
-    if len(rows) > MAX_LEXICON_WORDS:
-        return None
-    return [r.word for r in rows]
-
-
-def flag_by_join(messages: DataFrame, words: DataFrame, key: list[str]) -> DataFrame:
-    """Add ``flag`` by joining message substrings with the lexicon.
+def lexicon_words(words: DataFrame) -> list[str]:
+    """The lexicon as a Python list.
 
-    The exact path for a lexicon too large to ship as a pattern: for each
-    distinct word length, every substring of that length of the lower-cased
-    message is an equi-join key against the words (shuffled, not broadcast).
-    Work is linear in text length times the number of distinct word lengths.
-    ``key`` must identify a message.
+    Reserved words are a maintained list that doesn't grow with the data; the whole
+    list becomes one pattern, whatever its length.
     """
-    lex = lexicon(words)
-    lengths = sorted(r[0] for r in lex.select(F.length("word")).distinct().collect())
-    text = F.lower(F.col("message"))
-    hits = None
-    for size in lengths:
-        starts = F.when(F.length(text) >= size,
-                        F.sequence(F.lit(1), F.length(text) - F.lit(size - 1)))
-        pieces = messages.select(*key, F.explode(starts).alias("_at"), text.alias("_t")) \
-            .select(*key, F.substring("_t", F.col("_at"), F.lit(size)).alias("word"))
-        hit = pieces.join(lex.filter(F.length("word") == size), "word", "left_semi").select(*key)
-        hits = hit if hits is None else hits.unionByName(hit)
-    if hits is None:
-        return messages.withColumn("flag", F.lit(False))
-    found = hits.distinct().withColumn("_hit", F.lit(True))
-    return (messages.join(found, key, "left")
-            .withColumn("flag", F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit"))
+    return [row.word for row in lexicon(words).collect()]
 
 
 def flag_expr(message: F.Column, words: list[str]) -> F.Column:

@@ -7,8 +7,7 @@ one at each month start (never below zero) and makes ten strikes permanent.
 Both are computed from per-(sender, month) or per-sender partial aggregates
 plus the ten earliest message times of a group, so a sender who writes a third
 of all messages never sends all of them through one task.  The cooldown policy
-keeps per-(sender, month) buckets that merge in any order and folds them month
-by month when read.
+is folded month by month over per-(sender, month) counts.
 """
 
 from __future__ import annotations
@@ -41,15 +40,6 @@ def active_senders(per_sender: DataFrame, active: DataFrame) -> DataFrame:
                            "left_semi")
 
 
-def flagged_by_active(messages: DataFrame, active: DataFrame) -> DataFrame:
-    """Flagged messages whose sender is an active employee: (sender, timestamp).
-
-    For small inputs such as one micro-batch; batch jobs aggregate first and
-    apply ``active_senders`` to the result.
-    """
-    return active_senders(flagged_events(messages), active)
-
-
 def _earliest(events: DataFrame, keys: list[str], k: int) -> DataFrame:
     """The ``k`` earliest timestamps per key, as a sorted array.
 
@@ -109,14 +99,6 @@ def rolling_snapshots(flagged: DataFrame, first: dt.date, last: dt.date,
                     .alias("terminated_at")))
 
 
-# Per-(sender, month) buckets of flagged messages: the state of the cooldown
-# policy.  Buckets of one sender merge in any order, so they can be built in
-# pieces (micro-batches, late records) and folded when read.
-BUCKET_SCHEMA = ("sender bigint, month date, n bigint, n_at_start bigint, "
-                 "first_ts array<timestamp>")
-BUCKET_NAMES = ["sender", "month", "n", "n_at_start", "first_ts"]
-
-
 def month_buckets(flagged: DataFrame) -> DataFrame:
     """One row per (sender, month): message count, count at exactly 00:00 of
     the 1st, and the ten earliest times.
@@ -134,18 +116,6 @@ def month_buckets(flagged: DataFrame) -> DataFrame:
         "sender", "month", "n", "n_at_start", "first_ts")
 
 
-def merge_buckets(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Add new buckets to stored ones: counts add up, earliest times merge.
-
-    Each group holds at most two rows of at most ten times each.
-    """
-    both = stored.select(BUCKET_NAMES).unionByName(new.select(BUCKET_NAMES))
-    return both.groupBy("sender", "month").agg(
-        F.sum("n").cast("long").alias("n"), F.sum("n_at_start").cast("long").alias("n_at_start"),
-        F.slice(F.array_sort(F.flatten(F.collect_list("first_ts"))), 1, TERMINAL)
-        .alias("first_ts")).select(BUCKET_NAMES)
-
-
 def _per_sender(buckets: DataFrame) -> DataFrame:
     """Per sender: first message time and month, and a month -> bucket map.
 

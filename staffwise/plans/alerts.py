@@ -33,10 +33,8 @@ RUN_DAYS = tuple(dt.date(2024, m, 1) for m in range(2, 8))
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """The alerts sent so far.  Only a missing ledger counts as empty."""
-    if not store.exists(spark, ledger):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.parquet(ledger)
+    """The alerts of every run that committed; a failed run's leftovers don't count."""
+    return store.read_once(spark, ledger, LEDGER_SCHEMA, "run_date")
 
 
 def alert_candidates(spark: SparkSession, root: str, day: dt.date, pct: int = 80,
@@ -69,11 +67,11 @@ def commit_alerts(spark: SparkSession, high: DataFrame, day: dt.date, ledger: st
     alerts = reports.new_alerts(high, sent, day.year)
     run_part = f"{ledger.rstrip('/')}/run_date={day.isoformat()}"
     store.write_once(alerts, run_part)
-    committed = spark.read.parquet(run_part)
+    committed = read_ledger(spark, ledger).filter(F.col("run_date") == F.lit(day))
     store.write_once(committed.select("message"),
                      f"{text_root.rstrip('/')}/year={day.year}/run_date={day.isoformat()}",
                      fmt="text")
-    return committed.withColumn("run_date", F.lit(day))
+    return committed
 
 
 def run_quota_alerts(spark: SparkSession, root: str, day: dt.date, ledger: str,

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffwise.functions.dates import as_utc
 from staffwise.operators import history, messages, strikes
 from staffwise.operators.reports import report_instant
 from staffwise.plans.context import HrData
@@ -211,37 +212,38 @@ def flagged_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def message_counts(spark: SparkSession, root: str) -> DataFrame:
     """Flagged messages each id has sent and received."""
-    return messages.message_counts(HrData(spark, root).messages)
+    return messages.message_counts(HrData(spark, root).flagged())
 
 
 def _rolling(data: HrData, day: dt.date, days: int) -> DataFrame:
-    counts = strikes.rolling_strikes(strikes.flagged_events(data.messages),
-                                     report_instant(day), days)
-    return strikes.active_senders(counts, data.active)
+    """Strikes of every sender; only the messages of the look-back are scanned."""
+    start = as_utc(day - dt.timedelta(days=days))
+    return strikes.rolling_strikes(data.flagged(start, report_instant(day)),
+                                   report_instant(day), days)
 
 
 def _cooldown(data: HrData, day: dt.date) -> DataFrame:
-    counts = strikes.monthly_cooldown(strikes.flagged_events(data.messages),
-                                      report_instant(day))
-    return strikes.active_senders(counts, data.active)
+    return strikes.monthly_cooldown(data.flagged(until=report_instant(day)), report_instant(day))
 
 
 def rolling_strikes(spark: SparkSession, root: str, day: dt.date = REPORT_DAY,
                     days: int = ROLLING_DAYS) -> DataFrame:
     """Live strikes of active employees under the rolling policy at 07:00 UTC of ``day``."""
-    return _rolling(HrData(spark, root), day, days)
+    data = HrData(spark, root)
+    return strikes.active_senders(_rolling(data, day, days), data.active)
 
 
 def monthly_cooldown(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """Live strikes of active employees under the cooldown policy at 07:00 UTC of ``day``."""
-    return _cooldown(HrData(spark, root), day)
+    data = HrData(spark, root)
+    return strikes.active_senders(_cooldown(data, day), data.active)
 
 
 def monthly_strike_snapshots(spark: SparkSession, root: str, first: dt.date = SNAPSHOT_FIRST,
                              last: dt.date = SNAPSHOT_LAST) -> DataFrame:
     """Cooldown-policy strikes of active employees at each month start in the range."""
     data = HrData(spark, root)
-    snaps = strikes.cooldown_snapshots(strikes.flagged_events(data.messages), first, last)
+    snaps = strikes.cooldown_snapshots(data.flagged(until=as_utc(last)), first, last)
     return strikes.active_senders(snaps, data.active)
 
 
@@ -250,7 +252,8 @@ def rolling_strike_snapshots(spark: SparkSession, root: str, first: dt.date = SN
                              days: int = ROLLING_DAYS) -> DataFrame:
     """Rolling-policy strikes of active employees at each month start in the range."""
     data = HrData(spark, root)
-    snaps = strikes.rolling_snapshots(strikes.flagged_events(data.messages), first, last, days)
+    start = as_utc(first.replace(day=1) - dt.timedelta(days=days))
+    snaps = strikes.rolling_snapshots(data.flagged(start, as_utc(last)), first, last, days)
     return strikes.active_senders(snaps, data.active)
 
 

@@ -6,7 +6,9 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staffwise.functions.dates import as_utc
 from staffwise.operators import (
     employees, history, holidays, leave, messages, quotas)
 from staffwise.sources.feeds import landed_before, read_table
@@ -72,15 +74,26 @@ class HrData:
         return quotas.merge_quotas(None, self.feed("quota_feed"), self.active)
 
     @cached_property
-    def lexicon_words(self) -> list[str] | None:
-        """The lexicon as a list, or None when it is too large for a pattern."""
+    def lexicon_words(self) -> list[str]:
         return messages.lexicon_words(self.table("reserved_words"))
 
     @cached_property
     def messages(self) -> DataFrame:
         """Every valid topic record once, flagged against the lexicon."""
         records = parse_records(distinct_records(self.table("message_feed")))
-        if self.lexicon_words is None:
-            return messages.flag_by_join(records, self.table("reserved_words"),
-                                         ["topic", "partition", "offset"])
         return messages.flag_messages(records, self.lexicon_words)
+
+    def flagged(self, since: dt.datetime | None = None,
+                until: dt.datetime | None = None) -> DataFrame:
+        """Flagged messages in ``[since, until]``, each record once, without their text.
+
+        The time range reaches the scan, and copies of a record are removed after
+        flagging: they are identical, and only the few flagged rows are shuffled.
+        """
+        records = self.table("message_feed")
+        if since is not None:
+            records = records.filter(F.col("kafka_ts") >= F.lit(as_utc(since)))
+        if until is not None:
+            records = records.filter(F.col("kafka_ts") <= F.lit(as_utc(until)))
+        flagged = messages.flag_messages(parse_records(records), self.lexicon_words)
+        return distinct_records(flagged.filter("flag").drop("message"))

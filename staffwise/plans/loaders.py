@@ -10,9 +10,13 @@ atomically.  The raw leave log is append-only, one folder per run.  The
 manifest of loaded drops, one folder per run, is written last and is the
 commit record: log rows count only for runs the manifest lists, and a drop
 loaded again (a replay) counts only from its latest run, so replaying a drop
-replaces its rows.  A run that fails part-way is rerun under the same run id:
-folders it already committed are kept, the rest are written, and every table
-merge is idempotent.
+replaces its rows.  A run that fails part-way has no manifest; the next run
+loads its drops again, and every table merge is idempotent.
+
+Quotas and leave lines are stored for every employee and restricted to active
+ones when they are read, because job periods often arrive months late.
+Terminations are kept in a table of their own and applied whenever the job
+history is read, so neither a later load nor a later strike run undoes them.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from staffwise.functions.dates import as_utc
 from staffwise.operators import (
@@ -30,9 +35,13 @@ from staffwise.plans.context import HrData
 from staffwise.plans.people import JOB_HISTORY_CTES_SQL, REPORT_DAY, feeds_landed_before
 from staffwise.session import run_dir
 from staffwise.sources import store
-from staffwise.sources.feeds import FEEDS, landed_before, read_table
+from staffwise.sources.feeds import FEED_CSV_SCHEMAS, FEEDS, landed_before
 
-MANIFEST_SCHEMA = "feed string, source_file string, landed_at timestamp, lines bigint"
+MANIFEST_SCHEMA = ("feed string, source_file string, landed_at timestamp, lines bigint, "
+                   "run string")
+LEAVE_LOG_SCHEMA = ("emp_id bigint, date_text string, date date, status string, ingest_date date, "
+                    "ingest_timestamp timestamp, source_file string, run string")
+TERMINATION_SCHEMA = "emp_id bigint, terminated_at timestamp"
 
 # Headcount published by the 2024-07-01 07:00 UTC run: every drop landed before it.
 DAILY_REFRESH_SQL = feeds_landed_before(
@@ -60,27 +69,32 @@ class Warehouse:
 
     def manifest(self) -> DataFrame:
         """Committed drops: feed, source_file, landed_at, lines and run."""
-        if not store.exists(self.spark, self.path("manifest")):
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA + ", run string")
-        return self.spark.read.parquet(self.path("manifest")).select(
-            "feed", "source_file", "landed_at", "lines", F.col("run").cast("string"))
+        return store.read_once(self.spark, self.path("manifest"), MANIFEST_SCHEMA, "run")
+
+    def every_leave_line(self) -> DataFrame:
+        """Leave lines of all runs, also of runs that failed later on."""
+        return store.read_once(self.spark, self.path("leave_log"), LEAVE_LOG_SCHEMA, "run")
 
-    def leave_log(self, run: str, current: DataFrame) -> DataFrame:
+    def leave_log(self, run: str | None = None, current: DataFrame | None = None) -> DataFrame:
         """The raw leave log: each drop's rows from its latest committed run.
 
-        ``current`` lists the drops (``source_file``) the running run loads;
-        they count from this run.  The drop list grows by one row per drop,
-        not with the data, so it is broadcast.
+        ``current`` lists the drops (``source_file``) that the running run ``run``
+        loads; they count from this run.
         """
-        committed = (self.manifest().filter(F.col("feed") == "leave_feed")
-                     .select("source_file", "run"))
-        runs = (committed.unionByName(current.select("source_file", F.lit(run).alias("run")))
-                .groupBy("source_file").agg(F.max("run").alias("run")))
-        log = self.spark.read.parquet(self.path("leave_log"))
-        return (log.withColumn("run", F.col("run").cast("string"))
-                .join(F.broadcast(runs), ["source_file", "run"], "left_semi")
+        runs = self.manifest().filter(F.col("feed") == "leave_feed").select("source_file", "run")
+        if current is not None:
+            runs = runs.unionByName(current.select("source_file", F.lit(run).alias("run")))
+        runs = runs.groupBy("source_file").agg(F.max("run").alias("run"))
+        return (self.every_leave_line().join(runs, ["source_file", "run"], "left_semi")
                 .drop("run"))
 
+    def history(self) -> DataFrame | None:
+        """The job history with every termination so far applied to it."""
+        loaded = self.latest("history")
+        if loaded is None:
+            return None
+        return history.apply_terminations(loaded, self.latest("terminations", TERMINATION_SCHEMA))
+
 
 def _leave_state(wh: Warehouse, run: str, leave_drops: DataFrame) -> DataFrame:
     """The leave state after this run, recomputed only where the log changed.
@@ -91,15 +105,13 @@ def _leave_state(wh: Warehouse, run: str, leave_drops: DataFrame) -> DataFrame:
     their date range, so Parquet statistics skip unrelated files); every
     other day keeps its stored state.  The first run derives everything.
     """
-    spark = wh.spark
     log = wh.leave_log(run, leave_drops)
     stored = wh.latest("leave_state")
     if stored is None:
         return leave.leave_state(log)
-    every_run = spark.read.parquet(wh.path("leave_log"))
-    replaced = (every_run.filter(F.col("run").cast("string") != run)
-                .join(F.broadcast(leave_drops), "source_file", "left_semi"))
-    fresh = spark.read.parquet(wh.path(f"leave_log/run={run}"))
+    lines = wh.every_leave_line()
+    replaced = lines.filter(F.col("run") != run).join(leave_drops, "source_file", "left_semi")
+    fresh = lines.filter(F.col("run") == run)
     touched = (fresh.select("emp_id", "date").unionByName(replaced.select("emp_id", "date"))
                .filter(F.col("date").isNotNull()).distinct())
     bounds = touched.agg(F.min("date"), F.max("date")).first()
@@ -136,7 +148,8 @@ class WarehouseData(HrData):
 
     @property
     def history(self) -> DataFrame:
-        return self._published("history")
+        self._published("history")
+        return self.warehouse.history()
 
     @property
     def active(self) -> DataFrame:
@@ -148,7 +161,7 @@ class WarehouseData(HrData):
 
     @property
     def leave_state(self) -> DataFrame:
-        return self._published("leave_state")
+        return self._published("leave_state").join(self.active, "emp_id", "left_semi")
 
     @property
     def holidays(self) -> DataFrame:
@@ -156,54 +169,43 @@ class WarehouseData(HrData):
 
     @property
     def quotas(self) -> DataFrame:
-        return self._published("quotas")
+        return self._published("quotas").join(self.active, "emp_id", "left_semi")
+
+
+def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The landed lines of a feed; empty if none of its drops has arrived yet."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    schema = StructType([*FEED_CSV_SCHEMAS[name].fields, StructField("source_file", StringType()),
+                         StructField("landed_at", TimestampType())])
+    if not store.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def new_drops(feed: DataFrame, name: str, loaded: DataFrame, run_at: dt.datetime,
-              replay: tuple[str, ...] = (), since: dt.datetime | None = None) -> DataFrame:
+              replay: tuple[str, ...] = ()) -> DataFrame:
     """Lines of drops landed before ``run_at`` not loaded yet, plus replayed drops.
 
-    ``since`` bounds the scan from below (a filter pushed to the Parquet scan,
-    so files of old drops are skipped by their statistics); replayed drops are
-    read whatever their age.  The list of loaded drops grows by one row per
-    drop, so it is broadcast.
+    A drop is new if the manifest doesn't name it, however old it is.
     """
     done = (loaded.filter((F.col("feed") == name) & ~F.col("source_file").isin(*replay))
             .select("source_file").distinct())
-    lines = landed_before(feed, run_at)
-    if since is not None:
-        recent = F.col("landed_at") >= F.lit(as_utc(since))
-        lines = lines.filter(recent | F.col("source_file").isin(*replay) if replay else recent)
-    return lines.join(F.broadcast(done), "source_file", "left_anti")
-
-
-def _scan_from(loaded: DataFrame, lookback: dt.timedelta | None) -> dt.datetime | None:
-    """Earliest arrival a run must read: the last committed run minus ``lookback``."""
-    if lookback is None:
-        return None
-    last = loaded.agg(F.max("run")).first()[0]
-    if last is None:
-        return None
-    return dt.datetime.strptime(last, "%Y%m%dT%H%M%S").replace(tzinfo=dt.timezone.utc) - lookback
+    return landed_before(feed, run_at).join(done, "source_file", "left_anti")
 
 
 def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
-            replay: tuple[str, ...] = (),
-            lookback: dt.timedelta | None = dt.timedelta(days=7)) -> dict:
+            replay: tuple[str, ...] = ()) -> dict:
     """One daily run at ``run_at``; returns the versions it published.
 
-    ``replay`` names drops (``source_file``) to load again.  Only lines that
-    arrived from ``lookback`` before the last committed run onwards are
-    scanned for new drops; None scans every line (for drops that may arrive
-    with an older arrival time).
+    ``root`` holds the feeds, such as the folder that ``sources.drops.ingest`` fills.
+    ``replay`` names drops (``source_file``) to load again.
     """
     run_at = as_utc(run_at)
-    run = run_at.strftime("%Y%m%dT%H%M%S")
+    # Runs are told apart by when they started, so a repeated run never meets old files.
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     wh = Warehouse(spark, folder)
-    # Drops committed by other runs are loaded; rerunning this run id redoes its own.
-    loaded = wh.manifest().filter(F.col("run") != run)
-    since = _scan_from(loaded, lookback)
-    drops = {name: new_drops(read_table(spark, root, name), name, loaded, run_at, replay, since)
+    loaded = wh.manifest()
+    drops = {name: new_drops(read_feed(spark, root, name), name, loaded, run_at, replay)
              for name in FEEDS}
     published = {}
 
@@ -233,21 +235,17 @@ def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
         hist, periods = history.merge_history(wh.latest("history"), old_periods,
                                               drops["timeframe_feed"])
     publish("periods", periods)
-    # Strike terminations are a second writer of the history: a merge rebuilds
-    # touched employees from their periods, so terminations are applied again.
-    struck = wh.latest("strikes")
-    if struck is not None:
-        hist = history.apply_terminations(
-            hist, struck.select(F.col("sender").alias("emp_id"), "terminated_at"))
-    hist = publish("history", hist)
+    publish("history", hist)
+    # Before any version exists the (empty) result is what the reports read.
+    hist = hist if wh.latest("history") is None else wh.history()
     active = history.active_ids(hist)
 
-    publish("quotas", quotas.merge_quotas(wh.latest("quotas"), drops["quota_feed"], active))
+    publish("quotas", quotas.merge_quotas(wh.latest("quotas"), drops["quota_feed"]))
 
     leave_drops = drops["leave_feed"].select("source_file").distinct()
-    store.write_once(leave.leave_log(drops["leave_feed"], active),
-                     wh.path(f"leave_log/run={run}"))
+    store.write_once(leave.leave_lines(drops["leave_feed"]), wh.path(f"leave_log/run={run}"))
     state = publish("leave_state", _leave_state(wh, run, leave_drops))
+    state = state.join(active, "emp_id", "left_semi")
 
     day = run_at.date()
     publish("reports/headcount", reports.headcount(hist, run_at))
@@ -273,16 +271,19 @@ def refresh_strikes(spark: SparkSession, folder: str, messages: DataFrame,
 
     Enrols every active employee (with no strikes when none are live), prices
     the salary ladder from the chosen policy (``rolling`` or ``cooldown``),
-    replaces the strike table, then closes the open period of ten-strikers in
-    the job history.  An empty strike table keeps the previous tables.
+    replaces the strike table and adds new ten-strikers to the lasting table of
+    terminations.  An empty strike table keeps the previous tables.
     ``messages`` are flagged topic messages (``sender``, ``timestamp``,
     ``flag``), e.g. the streamed message history.
     """
     run_at = as_utc(run_at)
     wh = Warehouse(spark, folder)
-    hist = wh.latest("history")
+    hist = wh.history()
     if hist is None:
         raise ValueError(f"no job history in {folder}")
+    if policy == "rolling":
+        start = as_utc(run_at.date() - dt.timedelta(days=days))
+        messages = messages.filter(F.col("timestamp") >= F.lit(start))
     flagged = strikes.flagged_events(messages.filter(F.col("timestamp") <= F.lit(run_at)))
     if policy == "rolling":
         counts = strikes.rolling_strikes(flagged, run_at, days)
@@ -290,14 +291,15 @@ def refresh_strikes(spark: SparkSession, folder: str, messages: DataFrame,
         counts = strikes.monthly_cooldown(flagged, run_at)
     else:
         raise ValueError(f"unknown policy {policy!r}")
-    counts = strikes.active_senders(counts, history.active_ids(hist))
     published = {"strikes": store.publish(spark, strikes.strike_table(hist, counts),
                                           wh.path("strikes"))}
     if published["strikes"] is None:
         return published
-    struck = wh.latest("strikes").select(F.col("sender").alias("emp_id"), "terminated_at")
-    published["history"] = store.publish(spark, history.apply_terminations(hist, struck),
-                                         wh.path("history"))
+    struck = (wh.latest("strikes").filter("terminated_at IS NOT NULL")
+              .select(F.col("sender").alias("emp_id"), "terminated_at"))
+    lasting = (wh.latest("terminations", TERMINATION_SCHEMA).unionByName(struck)
+               .groupBy("emp_id").agg(F.min("terminated_at").alias("terminated_at")))
+    published["terminations"] = store.publish(spark, lasting, wh.path("terminations"))
     return published
 
 

@@ -16,16 +16,14 @@ from staffwise.operators.reports import report_instant
 from staffwise.plans.context import HrData
 from staffwise.plans.people import REPORT_DAY
 from staffwise.session import run_dir
+from staffwise.sources.feeds import MESSAGES
 from staffwise.streaming import messages as message_streams
 from staffwise.streaming import strikes as strike_streams
 
-RECORDS = "message_feed.parquet"
-
 
 def _flagged_stream(data: HrData) -> DataFrame:
-    records = message_streams.record_stream(data.spark, data.root, RECORDS)
-    if data.lexicon_words is None:
-        raise ValueError("the streaming jobs need a lexicon within the pattern size bound")
+    records = message_streams.record_stream(
+        data.spark, f"{data.root.rstrip('/')}/{MESSAGES}.parquet")
     return message_streams.flagged_stream(records, data.lexicon_words)
 
 
@@ -53,12 +51,8 @@ def stream_strikes(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) ->
     """Stream cooldown-policy strikes and price the strike table at 07:00 UTC of ``day``."""
     data = HrData(spark, root)
     folder = run_dir(spark, "strike-stream")
-    # The active employees are written once; every micro-batch joins the stored
-    # table instead of rebuilding the job history.
-    data.active.write.parquet(f"{folder}/active")
-    active = spark.read.parquet(f"{folder}/active")
     query = strike_streams.start_strike_stream(
-        _flagged_stream(data), active, f"{folder}/state", f"{folder}/checkpoint")
+        _flagged_stream(data), f"{folder}/events", f"{folder}/checkpoint")
     query.awaitTermination()
-    return strike_streams.strike_table_at(spark, f"{folder}/state", data.history,
+    return strike_streams.strike_table_at(spark, f"{folder}/events", data.history,
                                           report_instant(day))

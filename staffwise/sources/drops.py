@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from staffwise.sources.feeds import FEED_CSV_SCHEMAS
+from staffwise.sources.feeds import ANY_AGE, FEED_CSV_SCHEMAS
 
 MANIFEST_COLUMNS = ["feed", "source_file", "landed_at", "lines"]
 
@@ -31,7 +31,8 @@ def drop_stream(spark: SparkSession, landing: str, feed: str, fmt: str = "csv",
     """New drop files of one feed as a stream of lines."""
     landing = landing.rstrip("/")
     schema = FEED_CSV_SCHEMAS[feed]
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = (spark.readStream.option("recursiveFileLookup", "true")
+              .option("maxFileAge", ANY_AGE))
     if archive is not None:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     if fmt == "csv":
@@ -61,14 +62,14 @@ def ingest(spark: SparkSession, landing: str, folder: str, feeds: tuple[str, ...
            fmt: str = "csv") -> None:
     """One intake run: consume every new drop of each feed, then stop.
 
-    ``folder`` holds the raw stores, checkpoints and archive; reusing it in
-    later runs is what makes each drop count once across runs and restarts.
+    ``folder`` holds the raw stores (``<feed>.parquet``, which the daily load reads),
+    checkpoints and archive; reusing it in later runs is what makes each drop count once across runs and restarts.
     """
     folder = folder.rstrip("/")
     # The feeds are independent: their streams run side by side.
     running = [start_intake(drop_stream(spark, landing, feed, fmt,
                                         archive=f"{folder}/archive/{feed}"),
-                            f"{folder}/raw/{feed}", f"{folder}/checkpoints/{feed}")
+                            f"{folder}/{feed}.parquet", f"{folder}/checkpoints/{feed}")
                for feed in feeds]
     for query in running:
         query.awaitTermination()
@@ -78,7 +79,7 @@ def manifest(spark: SparkSession, folder: str, feeds: tuple[str, ...]) -> DataFr
     """Drops consumed so far: feed, source_file, landed_at and line count."""
     parts = []
     for feed in feeds:
-        raw = spark.read.parquet(f"{folder.rstrip('/')}/raw/{feed}")
+        raw = spark.read.parquet(f"{folder.rstrip('/')}/{feed}.parquet")
         parts.append(raw.groupBy("source_file")
                      .agg(F.min("landed_at").alias("landed_at"),
                           F.count(F.lit(1)).alias("lines"))

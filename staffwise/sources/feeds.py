@@ -21,6 +21,9 @@ from staffwise.functions.dates import as_utc
 FEEDS = ("employee_feed", "timeframe_feed", "leave_feed", "quota_feed",
          "holiday_feed")
 MESSAGES = "message_feed"
+# A file stream skips files much older than the newest one unless told otherwise; a late
+# file must never be skipped, so streams take files of up to a thousand years.
+ANY_AGE = "365000d"
 LEXICON = "reserved_words"
 
 

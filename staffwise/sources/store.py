@@ -34,18 +34,43 @@ def committed(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def _tries(spark: SparkSession, folder: str) -> list[str]:
+    """Committed attempts at one write-once folder, at most one unless two writers raced."""
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    paths = sorted(s.getPath().toString() for s in fs.listStatus(jpath)
+                   if s.getPath().getName().startswith("try="))
+    return [path for path in paths if committed(spark, path)][:1]
+
+
 def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
-    """Write ``df`` to ``path`` unless an earlier attempt already committed there.
+    """Write ``df`` under ``path`` unless an earlier attempt already committed there.
 
-    Returns whether it wrote.  Files of an attempt that failed before its
-    commit stay in Spark's temporary folder and are never read.
+    Returns whether it wrote.  Every attempt has a folder of its own, so whatever a
+    failed one left behind is never read.
     """
-    if committed(df.sparkSession, path):
+    if _tries(df.sparkSession, path):
         return False
-    df.write.mode("append").format(fmt).save(path)
+    df.write.format(fmt).save(f"{path.rstrip('/')}/try={uuid.uuid4().hex[:12]}")
     return True
 
 
+def read_once(spark: SparkSession, table: str, schema: str, partition: str) -> DataFrame:
+    """All committed write-once folders ``<table>/<partition>=...``; empty if there are none.
+
+    ``schema`` includes the partition column.
+    """
+    fs, jpath = _fs(spark, table)
+    parts = fs.listStatus(jpath) if fs.exists(jpath) else []
+    paths = [path for part in parts if part.getPath().getName().startswith(f"{partition}=")
+             for path in _tries(spark, part.getPath().toString())]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    read = spark.read.schema(schema).option("basePath", table).parquet(*paths)
+    return read.select(spark.createDataFrame([], schema).columns)
+
+
 def _attempts(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
     fs, jpath = _fs(spark, table)
     if not fs.exists(jpath):
@@ -104,15 +129,19 @@ def write_version(df: DataFrame, table: str, version: int) -> str:
 def publish(spark: SparkSession, df: DataFrame, table: str) -> int | None:
     """Replace a table's contents with ``df`` as its next version.
 
-    An empty result keeps the previous version: the folder this call just
-    wrote is removed again and None is returned.
+    The rows are written beside the versions and become one by a rename, so no reader
+    sees an unfinished or empty table.  An empty result keeps the previous version: the
+    folder this call just wrote is removed again and None is returned.
     """
     numbers = [number for number, _, _ in _attempts(spark, table)]
     version = (max(numbers) + 1) if numbers else 1
-    path = f"{table.rstrip('/')}/{_PREFIX}{version:012d}-{uuid.uuid4().hex[:8]}"
+    name = uuid.uuid4().hex[:8]
+    path = f"{table.rstrip('/')}/new-{name}"
     df.write.parquet(path)
-    if spark.read.parquet(path).isEmpty():
-        fs, jpath = _fs(spark, path)
+    fs, jpath = _fs(spark, path)
+    if spark.read.schema(df.schema).parquet(path).isEmpty():
         fs.delete(jpath, True)
         return None
+    if not fs.rename(jpath, _fs(spark, f"{table.rstrip('/')}/{_PREFIX}{version:012d}-{name}")[1]):
+        raise OSError(f"could not publish {path}")
     return version

@@ -14,7 +14,8 @@ from staffwise.functions.ids import MESSAGE_ID_PADDING, parse_id
 
 # Fields read from the JSON payload.  Ids may be JSON strings or numbers; a
 # string field keeps a number's text, so both parse the same way.
-PAYLOAD_SCHEMA = "sender STRING, receiver STRING, message STRING"
+PAYLOAD_SCHEMA = "array<struct<sender: STRING, receiver: STRING, message: STRING, closed: STRING>>"
+CLOSING = ',{"closed":"yes"}]'
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
@@ -28,14 +29,17 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     # Values that are not valid UTF-8 text cannot hold a JSON object.
     text = F.try_validate_utf8(F.col("value").cast("string"))
-    # The JSON reader stops after the first object; a whole object must also
-    # end the text, so trailing content after it rejects the record.
-    payload = F.when(F.rtrim(text).endswith("}"), F.from_json(text, PAYLOAD_SCHEMA))
+    # The JSON reader stops after the first value.  Read as the first of exactly two
+    # array elements, a value with anything but white space around it is rejected.
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(CLOSING)), PAYLOAD_SCHEMA,
+                        {"allowSingleQuotes": "false"})
     parsed = records.select(
         "topic", "partition", "offset",
         F.col("kafka_ts").alias("timestamp"),
-        payload.alias("p"))
+        parts.alias("parts"))
     return (parsed
+            .filter((F.size("parts") == 2) & (F.element_at("parts", -1)["closed"] == "yes"))
+            .withColumn("p", F.col("parts")[0])
             .select("topic", "partition", "offset",
                     parse_id(F.col("p.sender"), MESSAGE_ID_PADDING).alias("sender"),
                     parse_id(F.col("p.receiver"), MESSAGE_ID_PADDING).alias("receiver"),

@@ -14,24 +14,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staffwise.operators.messages import flag_messages, message_counts
 from staffwise.sources import store
+from staffwise.sources.feeds import ANY_AGE
 from staffwise.sources.topic import RECORD_KEY, parse_records
 
 HISTORY_COLUMNS = ["topic", "partition", "offset", "sender", "receiver", "message",
                    "timestamp", "flag"]
 
 
-def record_stream(spark: SparkSession, folder: str, pattern: str | None = None,
-                  schema=None, max_files: int | None = None) -> DataFrame:
-    """Topic records landed as Parquet files under ``folder``, read as a stream."""
-    reader = spark.readStream
+def record_stream(spark: SparkSession, table: str, schema=None,
+                  max_files: int | None = None) -> DataFrame:
+    """Topic records landed as Parquet, one file or a folder of files, read as a stream.
+
+    Files count whatever their age.
+    """
     if schema is None:
-        schema = spark.read.parquet(folder if pattern is None else f"{folder}/{pattern}").schema
-    reader = reader.schema(schema)
-    if pattern is not None:
-        reader = reader.option("pathGlobFilter", pattern)
+        schema = spark.read.parquet(table).schema
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A file stream takes a folder or a pattern; this pattern matches the path itself,
+    # so a table stored as a single file works too.
+    return reader.parquet(f"{table[:-1]}[{table[-1]}]")
 
 
 def kafka_record_stream(spark: SparkSession, servers: str, topic: str,

@@ -1,10 +1,10 @@
 """Streaming strike table under the monthly cooldown policy.
 
-Flagged messages arrive as a stream; each micro-batch adds its messages to the
-stored per-(sender, month) buckets and writes the next bucket version under
-its batch id, so a replayed batch finds its version committed.  Buckets merge
-in any order, so late records count exactly as if they had come in time.  The
-strike table is folded from the latest buckets and priced at read time.
+The stream appends the sender and time of every flagged message to a table of its own,
+which holds the few flagged messages only; nothing stored is written again.  Strikes are
+computed from that table when they are read, by the same code as in the batch job, so
+they are right at any instant, whatever order the messages came in and whoever was
+employed when they did.
 """
 
 from __future__ import annotations
@@ -16,42 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staffwise.operators import strikes
-from staffwise.sources import store
 
+EVENT_SCHEMA = "sender bigint, timestamp timestamp"
 
-def read_state(spark: SparkSession, table: str, below: int | None = None) -> DataFrame:
-    state = store.read_version(spark, table, below=below)
-    if state is None:
-        return spark.createDataFrame([], strikes.BUCKET_SCHEMA)
-    return state
 
+def start_strike_stream(flagged: DataFrame, events: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Append flagged messages of the stream ``flagged`` to the table ``events``."""
+    writer = (flagged.filter(F.col("flag")).select("sender", "timestamp")
+              .writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return writer.trigger(**(trigger or {"availableNow": True})).start(events)
 
-def start_strike_stream(flagged: DataFrame, active: DataFrame, state_table: str,
-                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the cooldown buckets of active senders current as messages arrive.
 
-    ``flagged`` is a stream of flagged messages (``sender``, ``timestamp``,
-    ``flag``); ``active`` the static set of active employees, read from a
-    stored table (such as the published job history) so that a micro-batch
-    does not recompute it.
-    """
-    spark = flagged.sparkSession
-
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        batch = strikes.flagged_by_active(batch, active)
-        if batch.isEmpty():
-            return
-        previous = read_state(spark, state_table, below=batch_id)
-        merged = strikes.merge_buckets(previous, strikes.month_buckets(batch))
-        store.write_version(merged, state_table, batch_id)
-
-    writer = (flagged.filter(F.col("flag")).select("sender", "timestamp", "flag")
-              .writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def strike_table_at(spark: SparkSession, state_table: str, history: DataFrame,
+def strike_table_at(spark: SparkSession, events: str, history: DataFrame,
                     instant: dt.datetime) -> DataFrame:
-    """The strike table priced from the latest streamed buckets at ``instant``."""
-    live = strikes.cooldown_from_buckets(read_state(spark, state_table), instant)
-    return strikes.strike_table(history, live)
+    """The strike table priced from the streamed messages up to ``instant``."""
+    flagged = spark.read.schema(EVENT_SCHEMA).parquet(events)
+    return strikes.strike_table(history, strikes.monthly_cooldown(flagged, instant))

@@ -22,15 +22,26 @@ def _rows(df, *cols):
 
 # -- employees ---------------------------------------------------------------------
 
-def test_ids_parse_only_plain_64_bit_digits(spark):
-    texts = [" 12 ", "12\t", "007", "TBD", "", "emp_1", "N/A", "-5", "+5",
+def test_ids_parse_only_64_bit_integers(spark):
+    texts = [" 12 ", "12\t", "007", "TBD", "", "emp_1", "N/A", "-5", "+5", "123\n",
              "99999999999999999999", "9223372036854775807", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_id("t")).collect()]
-    assert got == [12, 12, 7, None, None, None, None, None, None, None,
+    assert got == [12, 12, 7, None, None, None, None, -5, None, None, None,
                    9223372036854775807, None]
 
 
+def test_only_whole_json_objects_are_messages(spark):
+    good = '{"sender":"1","receiver":2,"message":"hi } ] é"}'
+    # Invented records: around a valid payload, and broken in one way each.
+    values = [good, f" \t{good}\r\n", good + " junk}", good + good, f"{good},{good}", good + "]",
+              good + ",", f"[{good}]", good.replace('"', "'"), "", "null", good[:-1]]
+    feed = spark.createDataFrame(
+        [("t", 0, i, dt.datetime(2024, 1, 1), bytearray(v.encode())) for i, v in enumerate(values)],
+        "topic string, partition int, offset bigint, kafka_ts timestamp, value binary")
+    assert _rows(parse_records(feed), "offset", "message") == [(0, "hi } ] é"), (1, "hi } ] é")]
+
+
 def test_age_bounds_are_exclusive(spark):
     raw = employee_feed(spark, [("A", 0, "1"), ("B", 1, "2"), ("C", 99, "3"),
                                 ("D", 100, "4"), ("E", None, "5")])

@@ -7,9 +7,10 @@ import time
 
 from pyspark.sql import functions as F
 
-from staffwise.operators import history, leave, reports
+from staffwise.operators import employees, reports
 from staffwise.plans import loaders
 from staffwise.plans.context import HrData
+from staffwise.plans.reporting import usage_as_of
 from staffwise.sources import drops, store
 from tests.helpers import data_root, spark_rows
 
@@ -25,33 +26,46 @@ def test_daily_runs_equal_a_full_load_at_the_last_run(spark):
         loaders.refresh(spark, root, folder, run_at)
     wh = loaders.Warehouse(spark, folder)
     full = HrData(spark, root, cutoff=runs[-1])
-    # Tables that do not depend on who was active when a drop loaded equal a
-    # single load of the same drops.  Quota and leave lines are gated by the
-    # active employees at load time, so they are checked for idempotence.
     assert spark_rows(wh.latest("history")) == spark_rows(full.history)
     assert spark_rows(wh.latest("employees")) == spark_rows(full.employees)
     assert spark_rows(wh.latest("holidays")) == spark_rows(full.holidays)
     assert spark_rows(wh.latest("reports/headcount")) == spark_rows(
         reports.headcount(full.history, runs[-1]))
-    # The incrementally maintained state equals a derivation from the whole log.
-    nothing = spark.createDataFrame([], "source_file string")
-    assert spark_rows(wh.latest("leave_state")) == spark_rows(
-        leave.leave_state(wh.leave_log("none", nothing)))
-    state, quotas = spark_rows(wh.latest("leave_state")), spark_rows(wh.latest("quotas"))
-    # A rerun with nothing new changes nothing.
+    data = loaders.WarehouseData(spark, folder, root)
+
+    def same_as_full_build():
+        assert spark_rows(data.leave_state) == spark_rows(full.leave_state)
+        assert spark_rows(data.quotas) == spark_rows(full.quotas)
+        assert spark_rows(usage_as_of(data, runs[-1].date())) == spark_rows(
+            usage_as_of(full, runs[-1].date()))
+
+    same_as_full_build()
+    lines = wh.leave_log().count()
+    # A rerun with nothing new and replays under a new or an old run time change nothing.
     loaders.refresh(spark, root, folder, runs[-1])
-    assert spark_rows(wh.latest("leave_state")) == state
-    assert spark_rows(wh.latest("quotas")) == quotas
-    assert spark_rows(wh.latest("history")) == spark_rows(full.history)
-    # A replayed drop's rows are replaced, not added: the log holds them once.
-    drop = wh.manifest().filter("feed = 'leave_feed'").first().source_file
-    loaders.refresh(spark, root, folder, runs[-1], replay=(drop,))
-    feed = full.feed("leave_feed").filter(F.col("source_file") == drop)
-    want = leave.leave_log(feed, history.active_ids(wh.latest("history")))
-    got = wh.leave_log("none", nothing).filter(F.col("source_file") == drop)
-    assert spark_rows(got.select(want.columns)) == spark_rows(want)
-    assert spark_rows(wh.latest("leave_state")) == spark_rows(
-        leave.leave_state(wh.leave_log("none", nothing)))
+    drop = wh.manifest().filter("feed = 'leave_feed'").orderBy("landed_at").first().source_file
+    for run_at in (runs[-1], runs[0]):
+        loaders.refresh(spark, root, folder, run_at, replay=(drop,))
+        same_as_full_build()
+        assert wh.leave_log().count() == lines
+
+
+def test_a_drop_that_arrives_with_an_old_date_is_loaded(spark):
+    root, late = data_root("sf0.001"), tempfile.mkdtemp(prefix="feeds-")
+    run_at = dt.datetime(2024, 7, 1, 7, tzinfo=UTC)
+    folder = tempfile.mkdtemp(prefix="warehouse-")
+    feed = spark.read.parquet(f"{root}/employee_feed.parquet").filter(F.col("landed_at") < F.lit(run_at))
+    held = feed.groupBy("source_file").agg(F.max("landed_at").alias("at")).filter(
+        F.col("at") < F.lit(run_at - dt.timedelta(days=60))).orderBy(F.desc("at")).first().source_file
+    table = f"{late}/employee_feed.parquet"
+    feed.filter(F.col("source_file") != held).write.parquet(table)
+    loaders.refresh(spark, late, folder, run_at)
+    feed.filter(F.col("source_file") == held).write.mode("append").parquet(table)
+    loaders.refresh(spark, late, folder, run_at)
+    wh = loaders.Warehouse(spark, folder)
+    assert wh.manifest().filter(F.col("source_file") == held).count() == 1
+    assert {r.emp_id for r in wh.latest("employees").collect()} == {
+        r.emp_id for r in employees.latest_drop_employees(feed).collect()}
 
 
 def _write_drop(folder, name, lines, mtime):
@@ -73,11 +87,11 @@ def test_csv_drops_are_consumed_once_and_archived(spark):
                         ["full_name,years,id", "Ann,30,1", "Bob,abc,2", "Ann,30,1"],
                         time.time() - 7200)
     drops.ingest(spark, landing, store_dir, ("employee_feed",))
-    _write_drop(people, "people_2.csv", ["name,age,emp_id", "Cy,41,3"], time.time() - 3600)
+    _write_drop(people, "people_2.csv", ["name,age,emp_id", "Cy,41,3"], time.time() - 60 * 86400)
     _write_drop(people, "people_3.csv", ["name,age,emp_id"], time.time() - 1800)
     drops.ingest(spark, landing, store_dir, ("employee_feed",))
     drops.ingest(spark, landing, store_dir, ("employee_feed",))
-    raw = spark.read.parquet(os.path.join(store_dir, "raw", "employee_feed"))
+    raw = spark.read.parquet(os.path.join(store_dir, "employee_feed.parquet"))
     assert sorted((r.name, r.age, r.emp_id) for r in raw.collect()) == [
         ("Ann", 30, "1"), ("Ann", 30, "1"), ("Bob", None, "2"), ("Cy", 41, "3")]
     manifest = {r.source_file: r.lines for r in
@@ -103,7 +117,7 @@ def test_terminations_survive_later_history_loads(spark):
     wh = loaders.Warehouse(spark, folder)
 
     def open_rows():
-        hist = wh.latest("history")
+        hist = wh.history()
         return {r.emp_id for r in hist.filter("status = 'ACTIVE'").collect()}
 
     before = open_rows()
@@ -113,7 +127,12 @@ def test_terminations_survive_later_history_loads(spark):
     struck = wh.latest("strikes").filter("terminated_at IS NOT NULL").select("sender")
     closed = {r.sender for r in struck.collect()}
     assert closed and not closed & open_rows()
-    loaders.refresh(spark, root, folder, second)
+    # Later strike runs under either policy and a replay of everyone's periods keep them.
+    messages = HrData(spark, root).messages
+    loaders.refresh_strikes(spark, folder, messages, second + dt.timedelta(days=40))
+    loaders.refresh_strikes(spark, folder, messages, second, policy="cooldown")
+    replay = tuple(r.source_file for r in wh.manifest().filter("feed = 'timeframe_feed'").collect())
+    loaders.refresh(spark, root, folder, second, replay=replay)
     assert not closed & open_rows()
 
 
@@ -127,7 +146,6 @@ def test_a_run_before_any_drop_publishes_nothing(spark):
 
 def test_monthly_alerts_can_read_the_warehouse(spark):
     from staffwise.plans import alerts
-    from staffwise.plans.reporting import usage_as_of
     root = data_root("sf0.01")
     folder = tempfile.mkdtemp(prefix="warehouse-")
     run_at = dt.datetime(2024, 7, 1, 7, tzinfo=UTC)

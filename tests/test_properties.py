@@ -73,26 +73,6 @@ def test_cooldown_fold_matches_simulation(spark, senders, until):
             assert got[i] == (want[0], want[1] and want[1].replace(tzinfo=None))
 
 
-@SETTINGS
-@given(st.lists(_sender, min_size=1, max_size=20), st.integers(0, 2 ** 31))
-def test_buckets_in_any_arrival_order_match_batch(spark, senders, seed):
-    """Buckets built from shuffled pieces, late records included, fold to the batch result."""
-    rows = [(i, BASE + dt.timedelta(hours=h)) for i, hours in enumerate(senders) for h in hours]
-    random.Random(seed).shuffle(rows)
-    pieces = [rows[k::3] for k in range(3)]
-    state = spark.createDataFrame([], strikes.BUCKET_SCHEMA)
-    for piece in pieces:
-        if piece:
-            state = strikes.merge_buckets(state, strikes.month_buckets(flagged(spark, piece)))
-            state = spark.createDataFrame(state.collect(), strikes.BUCKET_SCHEMA)
-    until = ts(2024, 7, 1, 7)
-    got = {r.sender: (r.strike_count, r.terminated_at)
-           for r in strikes.cooldown_from_buckets(state, until).collect()}
-    want = {r.sender: (r.strike_count, r.terminated_at)
-            for r in strikes.monthly_cooldown(flagged(spark, rows), until).collect()}
-    assert got == want
-
-
 _text = st.text(alphabet="abAB.+|*()-x ", max_size=12)
 
 
@@ -106,18 +86,6 @@ def test_flag_matches_plain_substring_search(spark, words, texts):
         assert got[i] == any(w.lower() in t.lower() for w in words)
 
 
-@SETTINGS
-@given(st.lists(st.text(alphabet="aB.+|*()-", min_size=1, max_size=3), max_size=6),
-       st.lists(_text, min_size=1, max_size=40))
-def test_join_flagging_matches_pattern_flagging(spark, words, texts):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, message string")
-    lex = spark.createDataFrame([(w,) for w in words], "word string")
-    by_join = {r.i: r.flag for r in messages.flag_by_join(df, lex, ["i"]).collect()}
-    by_pattern = {r.i: r.flag for r in
-                  messages.flag_messages(df, messages.lexicon_words(lex)).collect()}
-    assert by_join == by_pattern
-
-
 def test_trie_pattern_matches_plain_search():
     from staffwise.functions.text import contains_any_pattern
     words = ["abc", "ab", "a.c", "x|y", "b(c)", "zz*"]

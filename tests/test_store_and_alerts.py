@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -39,6 +40,19 @@ def test_write_once_keeps_a_committed_folder(spark):
     assert spark.read.parquet(path).count() == 2
 
 
+def test_leftovers_of_a_stopped_write_do_not_count(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="once-"), "t")
+    assert store.read_once(spark, table, "id bigint, day string", "day").count() == 0
+    # A write that stopped halfway: files moved into place, but no commit marker.
+    store.write_once(spark.range(3), f"{table}/day=a")
+    (attempt,) = os.listdir(f"{table}/day=a")
+    os.remove(f"{table}/day=a/{attempt}/_SUCCESS")
+    assert store.read_once(spark, table, "id bigint, day string", "day").count() == 0
+    assert store.write_once(spark.range(3), f"{table}/day=a")
+    rows = store.read_once(spark, table, "id bigint, day string", "day").collect()
+    assert sorted(map(tuple, rows)) == [(0, "a"), (1, "a"), (2, "a")]
+
+
 def test_rerun_after_failure_sends_no_alert_twice(spark):
     root = data_root("sf0.01")
     work = tempfile.mkdtemp(prefix="alerts-")
@@ -50,8 +64,7 @@ def test_rerun_after_failure_sends_no_alert_twice(spark):
     alerts.run_quota_alerts(spark, root, days[3], ledger, text)
     failed_text = os.path.join(text, "year=2024", f"run_date={days[3].isoformat()}")
     for name in os.listdir(failed_text):
-        os.remove(os.path.join(failed_text, name))
-    os.rmdir(failed_text)
+        shutil.rmtree(os.path.join(failed_text, name))
     for day in days[3:]:
         alerts.run_quota_alerts(spark, root, day, ledger, text)
     sent = alerts.read_ledger(spark, ledger)
@@ -64,12 +77,14 @@ def test_rerun_after_failure_sends_no_alert_twice(spark):
 def test_missing_ledger_is_empty_but_unreadable_ledger_fails(spark):
     work = tempfile.mkdtemp(prefix="ledger-")
     assert alerts.read_ledger(spark, os.path.join(work, "none")).count() == 0
-    broken = os.path.join(work, "broken")
+    broken = os.path.join(work, "broken", "run_date=2024-02-01", "try=1")
     os.makedirs(broken)
-    with open(os.path.join(broken, "part-0.parquet"), "w") as handle:
-        handle.write("not parquet")
+    # Made for the test: a committed attempt whose only file is damaged.
+    for name, text in (("part-0.parquet", "not parquet"), ("_SUCCESS", "")):
+        with open(os.path.join(broken, name), "w") as handle:
+            handle.write(text)
     with pytest.raises(Exception):
-        alerts.read_ledger(spark, broken).count()
+        alerts.read_ledger(spark, os.path.join(work, "broken")).collect()
 
 
 def test_alert_runs_only_see_earlier_drops_and_publish_usage(spark):

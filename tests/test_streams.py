@@ -7,8 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from staffwise.operators import messages as message_ops
-from staffwise.operators import strikes
+from staffwise.operators.reports import report_instant
 from staffwise.plans import conduct
+from staffwise.plans import streams as plans
 from staffwise.plans.context import HrData
 from staffwise.streaming import messages as streams
 from staffwise.streaming import strikes as strike_streams
@@ -81,10 +82,16 @@ def test_strike_stream_matches_batch_whatever_the_arrival_order(spark):
         _land(spark, root, landing, **wave)
         records = streams.record_stream(spark, landing, schema=schema)
         strike_streams.start_strike_stream(
-            streams.flagged_stream(records, data.lexicon_words), data.active, table, ckpt
-        ).awaitTermination()
-    instant = dt.datetime(2024, 7, 1, 7, tzinfo=UTC)
-    got = strike_streams.strike_table_at(spark, table, data.history, instant)
-    flagged = strikes.flagged_by_active(data.messages, data.active)
-    want = strikes.strike_table(data.history, strikes.monthly_cooldown(flagged, instant))
-    assert spark_rows(got) == spark_rows(want)
+            streams.flagged_stream(records, data.lexicon_words), table, ckpt).awaitTermination()
+    # Priced in the middle of a month as well, from the same streamed messages.
+    for day in (dt.date(2024, 7, 1), dt.date(2024, 4, 15), dt.date(2024, 5, 31)):
+        got = strike_streams.strike_table_at(spark, table, data.history, report_instant(day))
+        assert spark_rows(got) == spark_rows(conduct.cooldown_strike_table(spark, root, day))
+
+
+def test_streams_read_a_table_of_many_files(spark):
+    root, folder = data_root("sf0.001"), tempfile.mkdtemp(prefix="tables-")
+    for name in ("message_feed", "reserved_words", "timeframe_feed"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for stream in (plans.message_flag_stream, plans.message_counts_stream, plans.stream_strikes):
+        assert spark_rows(stream(spark, folder)) == spark_rows(stream(spark, root))
