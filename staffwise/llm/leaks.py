@@ -86,25 +86,35 @@ class Benchmark:
         self.ids = [item for item, _ in known]
         self.counts = [Counter(hashes.tolist()) for _, hashes in known]
         self.index = HammingIndex([simhash(hashes) for _, hashes in known], MAX_BITS)
-        self.places = defaultdict(set)
+        self.sizes = defaultdict(set)
         for _, hashes in known:
-            for at, value in enumerate(hashes.tolist()):
-                self.places[value].add((at, len(hashes)))
+            for value in hashes.tolist():
+                self.sizes[value].add(len(hashes))
         self.sieve = np.zeros(1 << SIEVE_BITS, bool)
-        self.sieve[np.fromiter(self.places, np.uint64, len(self.places))
+        self.sieve[np.fromiter(self.sizes, np.uint64, len(self.sizes))
                    >> np.uint64(64 - SIEVE_BITS)] = True
 
-    def windows(self, hashes: np.ndarray) -> set[tuple[int, int]]:
-        """(start, shingles) of the item-sized windows that share a shingle with an item of
-        their size at the same place; no other window can reach a similarity above 0."""
-        hits = np.flatnonzero(self.sieve[hashes >> np.uint64(64 - SIEVE_BITS)])
-        return {(max(0, min(hit - at, len(hashes) - size)), min(size, len(hashes)))
-                for hit in hits.tolist() for at, size in self.places.get(int(hashes[hit]), ())}
+    def windows(self, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(start, shingles) of the item-sized windows made up of items' shingles to at
+        least the least similarity; no other window can reach it."""
+        hits = defaultdict(list)
+        for at in np.flatnonzero(self.sieve[hashes >> np.uint64(64 - SIEVE_BITS)]).tolist():
+            for size in self.sizes.get(int(hashes[at]), ()):
+                hits[size].append(at)
+        for size, places in hits.items():
+            if len(places) >= MIN_SIMILARITY * size:
+                width = min(size, len(hashes))
+                before = np.zeros(len(hashes) + 1, np.int64)
+                before[np.array(places) + 1] = 1
+                before = before.cumsum()
+                known = before[width:] - before[:-width]
+                for start in np.flatnonzero(known >= MIN_SIMILARITY * size).tolist():
+                    yield start, width
 
     def leaks(self, text: str | None) -> dict[int, tuple[float, int]]:
         """Item -> (similarity, first word) of its best window in the text."""
         hashes, best = shingles(text), {}
-        for start, size in sorted(self.windows(hashes)):
+        for start, size in sorted(set(self.windows(hashes))):
             window = hashes[start:start + size]
             for place in self.index.near(simhash(window)):
                 alike = similarity(Counter(window.tolist()), self.counts[place])

@@ -229,12 +229,13 @@ def test_leaks_are_found_in_spite_of_small_changes(spark, docs):
     changed = item.upper().replace(" ", ", ", 20)
     texts = [(1, words(21, 300) + " " + item + " " + words(22, 50)), (2, "x " + changed), (3, item),
              (4, " ".join(item.split()[:25])), (5, None), (6, ""), (7, words(23, 500)),
-             (8, " ".join(["zz", *item.split()[1:]]))]
+             (8, " ".join(["zz", *item.split()[1:]])),
+             (10, " ".join([words(25, 80), *item.split()[30:], *item.split()[:30]]))]
     bench = spark.createDataFrame([(9, item), (10, None), (11, "too short"), (12, words(24, 30))],
                                   "item_id bigint, text string")
     table = spark.createDataFrame(texts, "doc_id bigint, text string")
     found = {(r.doc_id, r.item_id): r.first_word for r in leaks.find_leaks(table, bench).collect()}
-    assert found == {(1, 9): 300, (2, 9): 1, (3, 9): 0, (8, 9): 0}
+    assert found == {(1, 9): 300, (2, 9): 1, (3, 9): 0, (8, 9): 0, (10, 9): 80}
     assert {r.doc_id for r in leaks.without_leaks(table, bench).collect()} == {4, 5, 6, 7}
     assert leaks.find_leaks(docs, bench.limit(0)).count() == 0
 
