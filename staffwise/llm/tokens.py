@@ -8,7 +8,9 @@ many documents hold it, and their counts are appended for the next run.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,7 +25,8 @@ from staffwise.sources.feeds import read_table
 VOCABULARY = "byte_bpe_50k.json"
 MAX_TOKENS = 512
 # Characters that are encoded at once; a longer text is encoded alone.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 22
+WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 CACHE_SCHEMA = "tokenizer string, content binary, n_tokens bigint"
 
@@ -39,6 +42,29 @@ def _tokenizer(definition: str):
     return made
 
 
+@cache
+def _splits_words(definition: str) -> bool:
+    """Whether the tokenizer never joins a word to what stands before its single space.
+
+    Byte-level tokenizers with their usual pattern do so; their words can be counted alone.
+    """
+    made = json.loads(definition)
+    pattern = made.get("pre_tokenizer") or {}
+    return (pattern.get("type") == "ByteLevel" and pattern.get("use_regex", True)
+            and not pattern.get("add_prefix_space", True) and not made.get("normalizer")
+            and not any(" " in token["content"] or token["lstrip"] or token["rstrip"]
+                        or token["single_word"] for token in made.get("added_tokens") or []))
+
+
+def _group_lengths(definition: str, texts: list[str]) -> list[int]:
+    """Tokens of each text; a word that occurs many times is encoded once."""
+    cut = [WORD_START.split(text) if _splits_words(definition) else [text] for text in texts]
+    pieces = list({piece for text in cut for piece in text})
+    encoded = _tokenizer(definition).encode_batch_fast(pieces, add_special_tokens=False)
+    known = dict(zip(pieces, map(len, encoded)))
+    return [sum(map(known.__getitem__, text)) for text in cut]
+
+
 def _lengths(definition: str, texts: list[str]) -> list[int]:
     """Tokens of each text, encoded in groups of bounded size."""
     counts: list[int] = []
@@ -46,8 +72,7 @@ def _lengths(definition: str, texts: list[str]) -> list[int]:
     chars = 0
     for text in [*texts, None]:
         if group and (text is None or chars + len(text) > BATCH_CHARS):
-            encoded = _tokenizer(definition).encode_batch_fast(group, add_special_tokens=False)
-            counts += map(len, encoded)
+            counts += _group_lengths(definition, group)
             group, chars = [], 0
         if text is not None:
             group.append(text)

@@ -224,6 +224,21 @@ def test_token_counts_come_from_the_cache(docs, rows, tmp_path):
     assert stored.count() == len({hashlib.sha256((r[1] or "").encode()).digest() for r in rows})
 
 
+def test_words_counted_alone_give_the_tokens_of_the_whole_text():
+    """Random texts, made up for the test, of letters, signs, special strings and odd spaces."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY)
+    with open(path, encoding="utf-8") as file:
+        definition = file.read()
+    assert tokens._splits_words(definition)
+    made = random.Random(8)
+    parts = [" ", " ", " ", "  ", "\n", "\t", "\r", "\0", "\x1c", "\x85", "\xa0", "\u180e", "\u2003",
+             "\u200b", "\u3000", "\ufeff", "a", "The", "word", "12", "7", "'s", "'", ".", "--", "é",
+             "e\u0301", "中文", "😀", "<|endoftext|>", "<|endof"]
+    texts = ["", *("".join(made.choices(parts, k=made.randrange(1, 40))) for _ in range(20_000))]
+    whole = tokens._tokenizer(definition).encode_batch(texts, add_special_tokens=False)
+    assert tokens._lengths(definition, texts) == [len(e) for e in whole]
+
+
 def test_leaks_are_found_in_spite_of_small_changes(spark, docs):
     item = words(20, 60)
     changed = item.upper().replace(" ", ", ", 20)
