@@ -47,6 +47,16 @@ def _trie_pattern(node: dict) -> str:
     return branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
 
 
+def one_edit_pattern(word: str) -> str:
+    """A regex for a piece that one replaced, inserted or removed character turns into ``word``.
+
+    It matches the word itself too.
+    """
+    pieces = [f"{_escape(word[:i])}.?{_escape(word[i + 1:])}" for i in range(len(word))]
+    pieces += [f"{_escape(word[:i])}.{_escape(word[i:])}" for i in range(1, len(word))]
+    return f"(?s){'|'.join(pieces)}"
+
+
 def alert_message(emp_id: Column, used_percent: Column, year: Column) -> Column:
     """The manager alert line for an employee's quota use.
 

@@ -24,12 +24,13 @@ ACTIVE, INACTIVE = "ACTIVE", "INACTIVE"
 def period_lines(raw: DataFrame) -> DataFrame:
     """Timeframe lines as dated periods; bad ids and missing starts drop out.
 
-    Epoch seconds become UTC dates by truncation.
+    Epoch seconds become UTC dates by truncation.  ``landed_at`` stays if it is there.
     """
+    extra = [c for c in ("landed_at",) if c in raw.columns]
     return (raw.select(parse_id("emp_id").alias("emp_id"), "designation",
                        epoch_seconds_to_date("start_date").alias("start_date"),
                        epoch_seconds_to_date("end_date").alias("end_date"),
-                       "salary")
+                       "salary", *extra)
             .filter(F.col("emp_id").isNotNull() & F.col("start_date").isNotNull()))
 
 
@@ -39,6 +40,11 @@ def _best_salary_then_title() -> list[F.Column]:
             F.col("designation").isNull(), F.col("designation")]
 
 
+def _best_of_one_start() -> list[F.Column]:
+    # An open end first, then the latest end, then by salary and title.
+    return [F.col("end_date").isNotNull(), -F.unix_date("end_date"), *_best_salary_then_title()]
+
+
 def _pick(keys: list[str], order: list[F.Column], frame: DataFrame) -> DataFrame:
     """Per key, the row that sorts first by ``order``, as one grouped ``min``."""
     rank = F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order)],
@@ -72,9 +78,7 @@ def chain_history(periods: DataFrame) -> DataFrame:
     date, which bounds the ``lead`` window's group by the dates spanned, not
     by the number of lines.
     """
-    by_start = ([F.col("end_date").isNotNull(), -F.unix_date("end_date")]
-                + _best_salary_then_title())
-    one_per_start = _pick(["emp_id", "start_date"], by_start, periods.select(PERIOD_COLUMNS))
+    one_per_start = _pick(["emp_id", "start_date"], _best_of_one_start(), periods.select(PERIOD_COLUMNS))
     following = Window.partitionBy("emp_id").orderBy("start_date")
     chained = one_per_start.withColumn(
         "end_date", F.coalesce(F.lead("start_date").over(following), F.col("end_date")))
@@ -120,6 +124,30 @@ def positions_at(history: DataFrame, instant: dt.datetime) -> DataFrame:
     return history.filter(covers_instant("start_date", "end_date", instant))
 
 
+def positions_as_known(lines: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """(month, emp_id, designation) at 07:00 UTC of each month start, by what was known then.
+
+    ``lines`` are period lines with ``landed_at``; each counts from the first month start
+    after it landed.  A chained period lasts until the next start, so the position at a
+    month start is the latest period begun by then, if a later one is known or its own
+    end lies ahead.  That takes one aggregate, not one history per month.
+    """
+    landed = utc_date(F.col("landed_at") - F.expr("INTERVAL 7 HOURS"))
+    known = F.greatest(F.add_months(F.trunc(landed, "month"), 1), F.lit(first))
+    months = F.when(known <= F.lit(last),
+                    F.sequence(known, F.lit(last), F.expr("INTERVAL 1 MONTH")))
+    rank = F.struct(-F.unix_date("start_date"), *_best_of_one_start(),
+                    F.col("end_date").alias("end"), F.col("designation").alias("title"))
+    month = F.col("month")
+    return (lines.filter("landed_at IS NOT NULL").withColumn("month", F.explode(months))
+            .groupBy("emp_id", "month")
+            .agg(F.min(F.when(F.col("start_date") <= month, rank)).alias("p"),
+                 F.max("start_date").alias("newest"))
+            .filter(F.col("p").isNotNull() & ((F.col("newest") > month)
+                    | F.col("p.end").isNull() | (F.col("p.end") > month)))
+            .select("month", "emp_id", F.col("p.title").alias("designation")))
+
+
 def apply_terminations(history: DataFrame, terminations: DataFrame) -> DataFrame:
     """Close the open period of employees with a termination time.
 

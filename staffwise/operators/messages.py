@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffwise.functions.text import contains_any_pattern
+from staffwise.functions.text import contains_any_pattern, one_edit_pattern
 
 
 def lexicon(words: DataFrame) -> DataFrame:
@@ -39,6 +39,31 @@ def flag_messages(messages: DataFrame, words: list[str]) -> DataFrame:
     return messages.withColumn("flag", flag_expr(F.col("message"), words))
 
 
+def near_misses(unflagged: DataFrame, words: list[str]) -> DataFrame:
+    """The messages with each ``word`` that a piece of their text is one edit away from.
+
+    One edit leaves the first or the second half of a word whole, so only messages that
+    hold such a half are compared with its words.  ``unflagged`` must hold no word itself.
+    The column ``message`` is left out; equal rows are returned once.
+    """
+    halves = {(half, word) for word in words
+              for half in (word[:len(word) // 2], word[len(word) // 2:])}
+    table = unflagged.sparkSession.createDataFrame(
+        [(half, word, one_edit_pattern(word)) for half, word in sorted(halves)],
+        "half string, word string, pattern string")
+    text = F.lower("message")
+    # Halves of one length exclude each other at a place, so a look-ahead finds them all.
+    # The empty half, which every text holds, belongs to words of one character.
+    held = [F.regexp_extract_all(text, F.lit(f"(?=({contains_any_pattern(same)}))"), F.lit(1))
+            for size in sorted({len(half) for half, _ in halves} - {0})
+            if (same := {half for half, _ in halves if len(half) == size})]
+    found = F.array_distinct(F.concat(F.array(F.lit("")), *held))
+    kept = [c for c in unflagged.columns if c != "message"]
+    return (unflagged.select(*kept, text.alias("_text"), F.explode(found).alias("half"))
+            .join(table, "half").filter(F.regexp_like("_text", F.col("pattern")))
+            .select(*kept, "word").distinct())
+
+
 def message_counts(flagged: DataFrame) -> DataFrame:
     """Flagged messages sent and received per id.
 

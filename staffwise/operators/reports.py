@@ -29,9 +29,9 @@ def headcount(history: DataFrame, instant: dt.datetime,
             .agg(F.count_distinct("emp_id").alias("no_of_active_emp")))
 
 
-def headcount_by_month(history: DataFrame, first_month: dt.date, last_month: dt.date,
+def positions_by_month(history: DataFrame, first_month: dt.date, last_month: dt.date,
                        time_of_day: dt.time = dt.time(7)) -> DataFrame:
-    """Headcount per designation at each month start in a range.
+    """(emp_id, designation, month) for each month start in a range.
 
     Each history row emits the month starts it covers (at ``time_of_day``
     UTC) inside the range, so the plan needs no join against the month list:
@@ -48,11 +48,65 @@ def headcount_by_month(history: DataFrame, first_month: dt.date, last_month: dt.
                else F.date_add("end_date", -1))
     hi = F.least(F.coalesce(F.trunc(end_day, "month"), last), last)
     months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
-    return (history.select("emp_id", "designation", F.explode(months).alias("month"))
+    return history.select("emp_id", "designation", F.explode(months).alias("month"))
+
+
+def headcount_by_month(history: DataFrame, first_month: dt.date, last_month: dt.date,
+                       time_of_day: dt.time = dt.time(7)) -> DataFrame:
+    """Headcount per designation at each month start in a range."""
+    return (positions_by_month(history, first_month, last_month, time_of_day)
             .groupBy("month", "designation")
             .agg(F.count_distinct("emp_id").alias("no_of_active_emp")))
 
 
+def restatement(known: DataFrame, restated: DataFrame) -> DataFrame:
+    """Headcount per month and designation as reported then and as known now.
+
+    Both inputs hold one row (month, emp_id, designation) per employee and month.
+    """
+    both = (known.select("month", "designation", F.lit(1).alias("then"), F.lit(0).alias("now"))
+            .unionByName(restated.select("month", "designation", F.lit(0).alias("then"),
+                                         F.lit(1).alias("now"))))
+    return (both.groupBy("month", "designation")
+            .agg(F.sum("then").alias("reported"), F.sum("now").alias("restated"))
+            .withColumn("change", F.col("restated") - F.col("reported")))
+
+
+def turnover(history: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Joiners, leavers and moves per designation from each month start to the next.
+
+    Positions are compared at 07:00 UTC.  An employee's position opens one month and
+    closes the one before; both meet in one aggregate on the history's own partitioning.
+    """
+    after = (last.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    held = positions_by_month(history, first, after)
+    title = F.struct("designation")
+    sides = F.explode(F.array(
+        F.struct(F.col("month"), title.alias("opened"), F.lit(None).alias("closed")),
+        F.struct(F.add_months("month", -1).alias("month"), F.lit(None).alias("opened"),
+                 title.alias("closed"))))
+    changes = (held.select("emp_id", sides.alias("s")).select("emp_id", "s.*")
+               .filter(F.col("month").between(F.lit(first), F.lit(last)))
+               .groupBy("emp_id", "month")
+               .agg(F.max("opened").alias("opened"), F.max("closed").alias("closed")))
+    opened, closed = F.col("opened").isNotNull(), F.col("closed").isNotNull()
+    moved = opened & closed & ~F.col("opened.designation").eqNullSafe(F.col("closed.designation"))
+
+    def side(held_then: F.Column, column: str, **counts: F.Column) -> F.Column:
+        names = ("opening", "joiners", "leavers", "moved_in", "moved_out", "closing")
+        return F.when(held_then, F.struct(
+            F.col(f"{column}.designation").alias("designation"),
+            *[counts.get(n, F.lit(False)).cast("int").alias(n) for n in names]))
+
+    rows = F.explode(F.array_compact(F.array(
+        side(opened, "opened", opening=F.lit(True), leavers=~closed, moved_out=moved),
+        side(closed, "closed", closing=F.lit(True), joiners=~opened, moved_in=moved))))
+    return (changes.select("month", rows.alias("r")).select("month", "r.*")
+            .groupBy("month", "designation")
+            .agg(*[F.sum(n).alias(n) for n in ("opening", "joiners", "leavers", "moved_in",
+                                               "moved_out", "closing")]))
+
+
 def heavy_leave(chargeable: DataFrame, calendar: DataFrame, pct: int = 8) -> DataFrame:
     """Employees whose chargeable days exceed ``pct`` % of the working days.
 

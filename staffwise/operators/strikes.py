@@ -71,6 +71,47 @@ def rolling_strikes(flagged: DataFrame, instant: dt.datetime, days: int = 31) ->
                     .alias("terminated_at")))
 
 
+def first_terminations(flagged: DataFrame, days: int = 31) -> DataFrame:
+    """(sender, terminated_at): when a sender first had ten live strikes, if ever.
+
+    A message's live strikes are those from 00:00 UTC ``days`` days before its date up to
+    it.  No day before a termination holds ten, so the ten earliest messages of each day
+    decide, and a busy sender brings at most ten rows a day to the window.
+    """
+    day = utc_date("timestamp")
+    daily = Window.partitionBy("sender", "day").orderBy("timestamp")
+    along = Window.partitionBy("sender").orderBy("timestamp")
+    return (flagged.select("sender", "timestamp", day.alias("day"))
+            .withColumn("_rn", F.row_number().over(daily)).filter(F.col("_rn") <= TERMINAL)
+            .withColumn("_tenth", F.lag("timestamp", TERMINAL - 1).over(along))
+            .filter(F.col("_tenth") >= day_start_ts(F.date_add("day", -days)))
+            .groupBy("sender").agg(F.min("timestamp").alias("terminated_at")))
+
+
+def termination_ledger(history: DataFrame, terminations: DataFrame) -> DataFrame:
+    """The open position that each termination (sender, terminated_at) closes, and its end."""
+    return (history.filter(F.col("status") == "ACTIVE")
+            .join(terminations, F.col("emp_id") == F.col("sender"))
+            .select("emp_id", "terminated_at", "designation", "salary", "start_date",
+                    F.greatest(utc_date("terminated_at"), "start_date").alias("end_date")))
+
+
+def payroll_impact(history: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Employees with strikes and their yearly pay cut, per month start and designation.
+
+    ``snapshots`` has snapshot, sender and strike_count.  Without a salary nothing is cut.
+    """
+    pay = F.col("salary").cast("long")
+    struck = (history.filter(F.col("status") == "ACTIVE")
+              .join(snapshots.filter(F.col("strike_count") > 0), F.col("emp_id") == F.col("sender"))
+              .select(utc_date("snapshot").alias("month"), "designation", pay.alias("salary"),
+                      *salary_ladder(pay, F.col("strike_count"))))
+    return (struck.groupBy("month", "designation")
+            .agg(F.count(F.lit(1)).alias("employees_cut"),
+                 F.coalesce(F.sum(F.col("salary") - F.col("current_salary")), F.lit(0.0))
+                 .alias("pay_cut")))
+
+
 def rolling_snapshots(flagged: DataFrame, first: dt.date, last: dt.date,
                       days: int = 31) -> DataFrame:
     """Rolling-policy strikes at 00:00 UTC of each month start in ``[first, last]``.

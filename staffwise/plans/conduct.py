@@ -17,6 +17,7 @@ from staffwise.operators import history, messages, strikes
 from staffwise.operators.reports import report_instant
 from staffwise.plans.context import HrData
 from staffwise.plans.people import JOB_HISTORY_CTES_SQL, REPORT_DAY
+from staffwise.sources.topic import parse_records
 
 # Month-start snapshots of the cooldown policy.
 SNAPSHOT_FIRST, SNAPSHOT_LAST = dt.date(2024, 2, 1), dt.date(2024, 7, 1)
@@ -197,6 +198,34 @@ FROM job_history h LEFT JOIN {terms} t ON t.sender = h.emp_id"""
 DEACTIVATE_STRIKERS_SQL = f"{_BASE}, {ROLLING_CTE_SQL} {_deactivation_sql('rolling')}"
 DEACTIVATE_STRIKERS_COOLDOWN_SQL = f"{_BASE}, {COOLDOWN_CTE_SQL} {_deactivation_sql('cooldown')}"
 
+STRIKE_PAYROLL_IMPACT_SQL = f"""
+SELECT CAST(snapshot AS DATE) AS month, designation, count(*) AS employees_cut,
+       coalesce(sum(salary - salary * CAST(0.9 AS DOUBLE) ** strike_count), 0) AS pay_cut
+FROM ({MONTHLY_STRIKE_SNAPSHOTS_SQL}) s
+JOIN (WITH {JOB_HISTORY_CTES_SQL} SELECT * FROM job_history WHERE status = 'ACTIVE') h
+  ON h.emp_id = s.sender
+WHERE strike_count > 0 GROUP BY ALL"""
+
+TERMINATION_LEDGER_SQL = f"""{_BASE},
+live AS (
+  SELECT a.sender, a.timestamp
+  FROM (SELECT DISTINCT sender, timestamp FROM flagged) a JOIN flagged b
+    ON b.sender = a.sender AND b.timestamp <= a.timestamp
+   AND b.timestamp >= date_trunc('day', a.timestamp) - INTERVAL 31 DAY
+  GROUP BY ALL HAVING count(*) >= 10
+),
+firsts AS (SELECT sender, min(timestamp) AS terminated_at FROM live GROUP BY sender)
+SELECT h.emp_id, f.terminated_at, h.designation, h.salary, h.start_date,
+       greatest(CAST(f.terminated_at AS DATE), h.start_date) AS end_date
+FROM firsts f JOIN job_history h ON h.emp_id = f.sender AND h.status = 'ACTIVE'"""
+
+MESSAGE_HISTORY_BY_DAY_SQL = f"""{_BASE}
+SELECT CAST(timestamp AS DATE) AS date, count(*) AS messages,
+       count(*) FILTER (WHERE flag) AS flagged, count(DISTINCT sender) AS senders,
+       count(DISTINCT sender) FILTER (WHERE flag) AS flagged_senders,
+       min(timestamp) AS first_at, max(timestamp) AS last_at
+FROM msgs GROUP BY 1"""
+
 # -- jobs ----------------------------------------------------------------------
 
 
@@ -257,6 +286,29 @@ def rolling_strike_snapshots(spark: SparkSession, root: str, first: dt.date = SN
     return strikes.active_senders(snaps, data.active)
 
 
+def strike_payroll_impact(spark: SparkSession, root: str, first: dt.date = SNAPSHOT_FIRST,
+                          last: dt.date = SNAPSHOT_LAST) -> DataFrame:
+    """How much cooldown-policy strikes cut yearly pay, per month start and designation."""
+    data = HrData(spark, root)
+    return strikes.payroll_impact(data.history, strikes.cooldown_snapshots(
+        data.flagged(until=as_utc(last)), first, last))
+
+
+def termination_ledger(spark: SparkSession, root: str, days: int = ROLLING_DAYS) -> DataFrame:
+    """Every active employee who ever had ten live strikes, with the position that this ends."""
+    data = HrData(spark, root)
+    return strikes.termination_ledger(data.history,
+                                      strikes.first_terminations(data.flagged(), days))
+
+
+def near_miss_review(spark: SparkSession, root: str) -> DataFrame:
+    """Unflagged messages that hold a reserved word with one character altered."""
+    data = HrData(spark, root)
+    flagged = messages.flag_messages(parse_records(data.table("message_feed")), data.lexicon_words)
+    return messages.near_misses(flagged.filter("NOT flag"), data.lexicon_words).select(
+        "topic", "partition", "offset", "word", "sender", "receiver", "timestamp")
+
+
 def strike_refresh(spark: SparkSession, root: str, day: dt.date = REPORT_DAY,
                    days: int = ROLLING_DAYS) -> DataFrame:
     """The strike table priced from rolling-policy strikes at 07:00 UTC of ``day``."""

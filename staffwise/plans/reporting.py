@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.operators import calendar, reports
+from staffwise.operators import calendar, history, reports
 from staffwise.operators.reports import report_instant
 from staffwise.plans.context import HrData
-from staffwise.plans.people import JOB_HISTORY_CTES_SQL, REPORT_DAY
+from staffwise.plans.people import JOB_HISTORY_CTES_SQL, REPORT_DAY, feeds_landed_before
 
 YEAR = 2024
 YEAR_START, YEAR_END = dt.date(2024, 1, 1), dt.date(2024, 12, 31)
@@ -163,6 +163,52 @@ MONTHLY_HEADCOUNT_TREND_SQL = (
     "AND (h.end_date IS NULL OR CAST(h.end_date AS TIMESTAMP) >= month + INTERVAL 7 HOUR) "
     "GROUP BY month, designation")
 
+
+
+def _reported_sql(month: dt.date) -> str:
+    """The headcount at 07:00 UTC of a month start, from the drops landed before it."""
+    at = f"TIMESTAMP '{month} 07:00:00'"
+    return feeds_landed_before(
+        f"SELECT DATE '{month}' AS month, designation, no_of_active_emp FROM (WITH "
+        f"{JOB_HISTORY_CTES_SQL} SELECT designation, count(DISTINCT emp_id) AS no_of_active_emp "
+        f"FROM job_history WHERE CAST(start_date AS TIMESTAMP) <= {at} "
+        f"AND (end_date IS NULL OR CAST(end_date AS TIMESTAMP) >= {at}) GROUP BY designation)",
+        f"{month} 07:00:00+00")
+
+
+_REPORTED_SQL = " UNION ALL ".join(
+    _reported_sql(dt.date(year, month, 1)) for year in (2023, 2024) for month in range(1, 13))
+HEADCOUNT_RESTATEMENT_SQL = f"""
+SELECT month, designation, CAST(sum(reported) AS BIGINT) AS reported,
+       CAST(sum(restated) AS BIGINT) AS restated, CAST(sum(restated - reported) AS BIGINT) AS change
+FROM (SELECT month, designation, no_of_active_emp AS reported, 0 AS restated FROM ({_REPORTED_SQL})
+      UNION ALL
+      SELECT month, designation, 0, no_of_active_emp FROM ({MONTHLY_HEADCOUNT_TREND_SQL}))
+GROUP BY month, designation"""
+WORKFORCE_TURNOVER_SQL = f"""{_BASE},
+held AS (
+  SELECT CAST(m AS DATE) AS month, emp_id, designation
+  FROM range(DATE '2023-01-01', DATE '2025-01-02', INTERVAL 1 MONTH) AS t(m) JOIN job_history
+    ON CAST(start_date AS TIMESTAMP) <= m + INTERVAL 7 HOUR
+   AND (end_date IS NULL OR CAST(end_date AS TIMESTAMP) >= m + INTERVAL 7 HOUR)
+),
+changes AS (
+  SELECT coalesce(o.month, CAST(c.month - INTERVAL 1 MONTH AS DATE)) AS month,
+         o.emp_id IS NOT NULL AS opened, c.emp_id IS NOT NULL AS closed,
+         o.designation AS old, c.designation AS new
+  FROM held o FULL JOIN held c ON c.emp_id = o.emp_id AND c.month = o.month + INTERVAL 1 MONTH
+)
+SELECT month, designation, count(*) FILTER (WHERE side = 'o') AS opening,
+       count(*) FILTER (WHERE side = 'c' AND NOT opened) AS joiners,
+       count(*) FILTER (WHERE side = 'o' AND NOT closed) AS leavers,
+       count(*) FILTER (WHERE side = 'c' AND opened AND old IS DISTINCT FROM new) AS moved_in,
+       count(*) FILTER (WHERE side = 'o' AND closed AND old IS DISTINCT FROM new) AS moved_out,
+       count(*) FILTER (WHERE side = 'c') AS closing
+FROM (SELECT 'o' AS side, old AS designation, * FROM changes WHERE opened
+      UNION ALL SELECT 'c', new, * FROM changes WHERE closed)
+WHERE month BETWEEN DATE '2023-01-01' AND DATE '2024-12-01'
+GROUP BY month, designation"""
+
 # -- jobs ----------------------------------------------------------------------
 
 
@@ -288,6 +334,21 @@ def monthly_headcount_trend(spark: SparkSession, root: str, first: dt.date = TRE
     return trend.select("month", "designation", "no_of_active_emp")
 
 
+def headcount_restatement(spark: SparkSession, root: str, first: dt.date = TREND_FIRST,
+                          last: dt.date = TREND_LAST) -> DataFrame:
+    """Each month's headcount as reported then and as known now; periods often arrive late."""
+    data = HrData(spark, root)
+    lines = history.period_lines(data.feed("timeframe_feed"))
+    return reports.restatement(history.positions_as_known(lines, first, last),
+                               reports.positions_by_month(data.history, first, last))
+
+
+def workforce_turnover(spark: SparkSession, root: str, first: dt.date = TREND_FIRST,
+                       last: dt.date = TREND_LAST) -> DataFrame:
+    """Monthly joiners, leavers and moves, which explain each designation's headcount."""
+    return reports.turnover(HrData(spark, root).history, first, last)
+
+
 def leave_balance(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """Quota, leave taken from 1 January to ``day`` and days remaining per employee."""
     data = HrData(spark, root)

@@ -34,6 +34,10 @@ JOBS = [
     (reporting.headcount_excluding_leave, reporting.HEADCOUNT_EXCLUDING_LEAVE_SQL),
     (reporting.monthly_headcount_trend, reporting.MONTHLY_HEADCOUNT_TREND_SQL),
     (reporting.leave_balance, reporting.LEAVE_BALANCE_SQL),
+    (reporting.headcount_restatement, reporting.HEADCOUNT_RESTATEMENT_SQL),
+    (reporting.workforce_turnover, reporting.WORKFORCE_TURNOVER_SQL),
+    (conduct.strike_payroll_impact, conduct.STRIKE_PAYROLL_IMPACT_SQL),
+    (conduct.termination_ledger, conduct.TERMINATION_LEDGER_SQL),
     (alerts.quota_alert_run, alerts.QUOTA_ALERT_RUN_SQL),
     (conduct.load_reserved_words, conduct.LOAD_RESERVED_WORDS_SQL),
     (conduct.flagged_messages, conduct.MESSAGE_FLAG_STREAM_SQL),
