@@ -24,9 +24,9 @@ ACTIVE, INACTIVE = "ACTIVE", "INACTIVE"
 def period_lines(raw: DataFrame) -> DataFrame:
     """Timeframe lines as dated periods; bad ids and missing starts drop out.
 
-    Epoch seconds become UTC dates by truncation.  ``landed_at`` stays if it is there.
+    Epoch seconds become UTC dates by truncation.  The drop's own columns stay if they are there.
     """
-    extra = [c for c in ("landed_at",) if c in raw.columns]
+    extra = [c for c in ("source_file", "landed_at") if c in raw.columns]
     return (raw.select(parse_id("emp_id").alias("emp_id"), "designation",
                        epoch_seconds_to_date("start_date").alias("start_date"),
                        epoch_seconds_to_date("end_date").alias("end_date"),

@@ -64,6 +64,20 @@ def near_misses(unflagged: DataFrame, words: list[str]) -> DataFrame:
             .select(*kept, "word").distinct())
 
 
+def daily_summary(history: DataFrame) -> DataFrame:
+    """Messages, flagged messages, their senders and the first and last time per ``date``.
+
+    Messages are counted per sender first, so distinct senders need no sorting of messages.
+    """
+    per_sender = history.groupBy("date", "sender").agg(
+        F.count("*").alias("n"), F.count_if("flag").alias("hits"),
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    return per_sender.groupBy("date").agg(
+        F.sum("n").alias("messages"), F.sum("hits").alias("flagged"),
+        F.count("*").alias("senders"), F.count_if(F.col("hits") > 0).alias("flagged_senders"),
+        F.min("first").alias("first_at"), F.max("last").alias("last_at"))
+
+
 def message_counts(flagged: DataFrame) -> DataFrame:
     """Flagged messages sent and received per id.
 

@@ -9,6 +9,11 @@ QUOTA_COLUMNS = ["emp_id", "year", "leave_quota"]
 FIRST_YEAR, LAST_YEAR = 2000, 2100
 
 
+def valid_lines(raw: DataFrame) -> DataFrame:
+    """Quota lines with a quota of at least 0 for a year in 2000..2100."""
+    return raw.filter((F.col("leave_quota") >= 0) & F.col("year").between(FIRST_YEAR, LAST_YEAR))
+
+
 def merge_quotas(stored: DataFrame | None, raw: DataFrame,
                  active: DataFrame | None = None) -> DataFrame:
     """Largest valid quota per (emp_id, year), stored rows included.
@@ -17,8 +22,7 @@ def merge_quotas(stored: DataFrame | None, raw: DataFrame,
     if ``active`` is given, the employee is in it.  Taking the maximum means a revision cannot lower a
     quota and reloading a drop changes nothing.
     """
-    incoming = (raw.filter(F.col("leave_quota").isNotNull() & (F.col("leave_quota") >= 0)
-                           & F.col("year").between(FIRST_YEAR, LAST_YEAR))
+    incoming = (valid_lines(raw)
                 .groupBy("emp_id", "year").agg(F.max("leave_quota").alias("leave_quota"))
                 .select(QUOTA_COLUMNS))
     if active is not None:

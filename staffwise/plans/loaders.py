@@ -272,7 +272,9 @@ def refresh_strikes(spark: SparkSession, folder: str, messages: DataFrame,
     Enrols every active employee (with no strikes when none are live), prices
     the salary ladder from the chosen policy (``rolling`` or ``cooldown``),
     replaces the strike table and adds new ten-strikers to the lasting table of
-    terminations.  An empty strike table keeps the previous tables.
+    terminations.  An empty strike table keeps the previous tables.  Under the rolling
+    policy whoever reached ten live strikes since the last run is terminated, even if some
+    have expired; runs may lie up to ``days`` days apart.
     ``messages`` are flagged topic messages (``sender``, ``timestamp``,
     ``flag``), e.g. the streamed message history.
     """
@@ -281,28 +283,63 @@ def refresh_strikes(spark: SparkSession, folder: str, messages: DataFrame,
     hist = wh.history()
     if hist is None:
         raise ValueError(f"no job history in {folder}")
-    if policy == "rolling":
-        start = as_utc(run_at.date() - dt.timedelta(days=days))
+    known = wh.latest("terminations")
+    if policy == "rolling" and known is not None:
+        # Terminations since a run up to ``days`` days ago, each with its own look-back.
+        start = as_utc(run_at.date() - dt.timedelta(days=2 * days))
         messages = messages.filter(F.col("timestamp") >= F.lit(start))
     flagged = strikes.flagged_events(messages.filter(F.col("timestamp") <= F.lit(run_at)))
     if policy == "rolling":
         counts = strikes.rolling_strikes(flagged, run_at, days)
+        struck = strikes.first_terminations(flagged, days)
     elif policy == "cooldown":
         counts = strikes.monthly_cooldown(flagged, run_at)
+        struck = counts.filter("terminated_at IS NOT NULL")
     else:
         raise ValueError(f"unknown policy {policy!r}")
     published = {"strikes": store.publish(spark, strikes.strike_table(hist, counts),
                                           wh.path("strikes"))}
     if published["strikes"] is None:
         return published
-    struck = (wh.latest("strikes").filter("terminated_at IS NOT NULL")
+    struck = (struck.join(wh.latest("strikes"), "sender", "left_semi")
               .select(F.col("sender").alias("emp_id"), "terminated_at"))
-    lasting = (wh.latest("terminations", TERMINATION_SCHEMA).unionByName(struck)
+    lasting = ((struck if known is None else known.unionByName(struck))
                .groupBy("emp_id").agg(F.min("terminated_at").alias("terminated_at")))
     published["terminations"] = store.publish(spark, lasting, wh.path("terminations"))
     return published
 
 
+def drop_accounts(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Per drop of the feeds in ``root``: its lines, and how many the warehouse accepts.
+
+    A line that loses to another of its key still counts as accepted.  Leave and quota
+    lines need an employee who is active in the warehouse ``folder``.
+    """
+    feeds = {name: read_feed(spark, root, name) for name in FEEDS}
+    active = history.active_ids(WarehouseData(spark, folder).history)
+    votes = leave.leave_lines(feeds["leave_feed"]).filter(
+        F.col("date").isNotNull() & F.col("status").isin(leave.ACTIVE, leave.CANCELLED))
+    valid = {"employee_feed": employees.valid_lines(feeds["employee_feed"]),
+             "timeframe_feed": history.period_lines(feeds["timeframe_feed"]),
+             "leave_feed": votes, "quota_feed": quotas.valid_lines(feeds["quota_feed"]),
+             "holiday_feed": feeds["holiday_feed"].dropna(subset=["reason", "date"])}
+    accounts = None
+    for name, feed in feeds.items():
+        good = valid[name]
+        if name in ("leave_feed", "quota_feed"):
+            # Counted per employee first, so a busy one brings a row per drop to the join.
+            good = (good.groupBy("source_file", "emp_id").agg(F.count("*").alias("accepted"))
+                    .join(active, "emp_id", "left_semi"))
+        else:
+            good = good.withColumn("accepted", F.lit(1).cast("long"))
+        part = (feed.select("source_file", F.lit(1).alias("lines"), F.lit(0).alias("accepted"))
+                .unionByName(good.select("source_file", F.lit(0).alias("lines"), "accepted"))
+                .groupBy(F.lit(name).alias("feed"), "source_file")
+                .agg(F.sum("lines").alias("lines"), F.sum("accepted").alias("accepted")))
+        accounts = part if accounts is None else accounts.unionByName(part)
+    return accounts.withColumn("rejected", F.col("lines") - F.col("accepted"))
+
+
 def daily_refresh(spark: SparkSession, root: str, day: dt.date = REPORT_DAY,
                   days_before: int = 1) -> DataFrame:
     """Run the daily refresh on the days up to ``day`` into a fresh warehouse.

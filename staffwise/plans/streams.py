@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffwise.operators.messages import daily_summary
 from staffwise.operators.reports import report_instant
 from staffwise.plans.context import HrData
 from staffwise.plans.people import REPORT_DAY
@@ -27,14 +28,24 @@ def _flagged_stream(data: HrData) -> DataFrame:
     return message_streams.flagged_stream(records, data.lexicon_words)
 
 
-def message_flag_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream every topic record once into the flagged message history."""
+def _message_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every topic record streamed once into a fresh history, flagged and by day."""
     data = HrData(spark, root)
     folder = run_dir(spark, "message-history")
     query = message_streams.start_message_history(
         _flagged_stream(data), f"{folder}/history", f"{folder}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/history")
+    return message_streams.read_history(spark, f"{folder}/history")
+
+
+def message_flag_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every topic record once into the flagged message history."""
+    return _message_history(spark, root).select(message_streams.HISTORY_COLUMNS)
+
+
+def message_history_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """What each day of the streamed message history holds."""
+    return daily_summary(_message_history(spark, root))
 
 
 def message_counts_stream(spark: SparkSession, root: str) -> DataFrame:

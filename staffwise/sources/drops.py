@@ -3,8 +3,8 @@
 Drops land as files under ``<landing>/<feed>/``.  A file-source stream with a
 checkpoint consumes each new file exactly once per run (``availableNow``),
 appends its rows to the feed's raw store through the exactly-once file sink,
-and, once the batch is committed, moves consumed files to the archive.  A run
-that finds no new file writes nothing.
+and, once all is committed, moves consumed files to the archive.  A run that
+finds no new file writes nothing.
 
 CSV drops bind columns by position (``FEED_CSV_SCHEMAS``); a malformed field
 becomes NULL.  Their ``source_file`` is the path under the landing folder and
@@ -26,15 +26,12 @@ from staffwise.sources.feeds import ANY_AGE, FEED_CSV_SCHEMAS
 MANIFEST_COLUMNS = ["feed", "source_file", "landed_at", "lines"]
 
 
-def drop_stream(spark: SparkSession, landing: str, feed: str, fmt: str = "csv",
-                archive: str | None = None) -> DataFrame:
+def drop_stream(spark: SparkSession, landing: str, feed: str, fmt: str = "csv") -> DataFrame:
     """New drop files of one feed as a stream of lines."""
     landing = landing.rstrip("/")
     schema = FEED_CSV_SCHEMAS[feed]
     reader = (spark.readStream.option("recursiveFileLookup", "true")
               .option("maxFileAge", ANY_AGE))
-    if archive is not None:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     if fmt == "csv":
         lines = (reader.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
                  .option("enforceSchema", "true").csv(f"{landing}/{feed}"))
@@ -58,21 +55,52 @@ def start_intake(lines: DataFrame, raw_store: str, checkpoint: str,
     return writer.trigger(**(trigger or {"availableNow": True})).start(raw_store)
 
 
+def _landed(spark: SparkSession, folder: str) -> list:
+    """The finished files under a landing folder, as Hadoop statuses' paths."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = [], fs.listFiles(path, True) if fs.exists(path) else None
+    while files is not None and files.hasNext():
+        file = files.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            found.append(file)
+    return found
+
+
+def _archive(spark: SparkSession, files: list, landing: str, archive: str) -> None:
+    """Move files from the landing folder to the same place under the archive.
+
+    A file whose name is in the archive already stays where it is.
+    """
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = make(landing)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = fs.makeQualified(root).toUri().getPath()
+    for file in files:
+        target = make(archive + file.toUri().getPath().removeprefix(prefix))
+        if not fs.exists(target):
+            fs.mkdirs(target.getParent())
+            fs.rename(file, target)
+
+
 def ingest(spark: SparkSession, landing: str, folder: str, feeds: tuple[str, ...],
            fmt: str = "csv") -> None:
     """One intake run: consume every new drop of each feed, then stop.
 
     ``folder`` holds the raw stores (``<feed>.parquet``, which the daily load reads),
-    checkpoints and archive; reusing it in later runs is what makes each drop count once across runs and restarts.
+    checkpoints and archive; reusing it in later runs is what makes each drop count once
+    across runs and restarts.  The files that lay in the landing folder when the run began
+    are archived after it; if it stops before that, the next run archives them.
     """
-    folder = folder.rstrip("/")
+    folder, landing = folder.rstrip("/"), landing.rstrip("/")
+    landed = {feed: _landed(spark, f"{landing}/{feed}") for feed in feeds}
     # The feeds are independent: their streams run side by side.
-    running = [start_intake(drop_stream(spark, landing, feed, fmt,
-                                        archive=f"{folder}/archive/{feed}"),
-                            f"{folder}/{feed}.parquet", f"{folder}/checkpoints/{feed}")
+    running = [start_intake(drop_stream(spark, landing, feed, fmt), f"{folder}/{feed}.parquet", f"{folder}/checkpoints/{feed}")
                for feed in feeds]
     for query in running:
         query.awaitTermination()
+    for feed, files in landed.items():
+        _archive(spark, files, f"{landing}/{feed}", f"{folder}/archive/{feed}")
 
 
 def manifest(spark: SparkSession, folder: str, feeds: tuple[str, ...]) -> DataFrame:

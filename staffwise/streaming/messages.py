@@ -8,10 +8,13 @@ functions, so streaming and batch results agree.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staffwise.functions.dates import utc_date
 from staffwise.operators.messages import flag_messages, message_counts
 from staffwise.sources import store
 from staffwise.sources.feeds import ANY_AGE
@@ -19,6 +22,8 @@ from staffwise.sources.topic import RECORD_KEY, parse_records
 
 HISTORY_COLUMNS = ["topic", "partition", "offset", "sender", "receiver", "message",
                    "timestamp", "flag"]
+HISTORY_SCHEMA = ("topic string, partition int, offset bigint, sender bigint, receiver bigint, "
+                  "message string, timestamp timestamp, flag boolean, date date")
 
 
 def record_stream(spark: SparkSession, table: str, schema=None,
@@ -73,18 +78,29 @@ def flagged_stream(records: DataFrame, words: list[str],
 
 
 def start_message_history(flagged: DataFrame, history_path: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Append every kept message, flagged or not, to the history table.
+                          trigger: dict | None = None, files_per_day: int = 4) -> StreamingQuery:
+    """Append every kept message, flagged or not, to the history under its UTC day.
+
+    A late message joins the day it was sent.  Each trigger writes up to ``files_per_day``
+    files for a day, by as many tasks; a larger topic needs more.
 
     The file sink commits each micro-batch with the checkpointed offsets, so
     a restart resumes with no loss and no duplicates, and a trigger without
     new records writes nothing.
     """
-    writer = (flagged.writeStream.format("parquet").outputMode("append")
+    by_day = (flagged.withColumn("date", utc_date("timestamp"))
+              .repartition("date", F.pmod("offset", F.lit(files_per_day))))
+    writer = (by_day.writeStream.format("parquet").outputMode("append").partitionBy("date")
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start(history_path)
 
 
+def read_history(spark: SparkSession, history_path: str, since: dt.date | None = None) -> DataFrame:
+    """The stored messages with their ``date``; days before ``since`` are not read."""
+    stored = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+    return stored if since is None else stored.filter(F.col("date") >= F.lit(since))
+
+
 def start_message_counts(flagged: DataFrame, table: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep per-id flagged sent/received counts current after every trigger.

@@ -51,6 +51,7 @@ JOBS = [
     (conduct.deactivate_strikers, conduct.DEACTIVATE_STRIKERS_SQL),
     (conduct.deactivate_strikers_cooldown, conduct.DEACTIVATE_STRIKERS_COOLDOWN_SQL),
     (streams.message_flag_stream, conduct.MESSAGE_FLAG_STREAM_SQL),
+    (streams.message_history_by_day, conduct.MESSAGE_HISTORY_BY_DAY_SQL),
     (streams.message_counts_stream, conduct.MESSAGE_COUNTS_SQL),
     (streams.stream_strikes, conduct.COOLDOWN_STRIKE_TABLE_SQL),
     (loaders.daily_refresh, loaders.DAILY_REFRESH_SQL),

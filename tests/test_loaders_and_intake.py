@@ -98,7 +98,7 @@ def test_csv_drops_are_consumed_once_and_archived(spark):
                 drops.manifest(spark, store_dir, ("employee_feed",)).collect()}
     assert manifest == {"employee_feed/people/people_1.csv": 3,
                         "employee_feed/people/people_2.csv": 1}
-    assert not os.path.exists(first)
+    assert not os.path.exists(first) and not os.listdir(people)
 
 
 def test_report_publish_keeps_old_report_when_empty(spark):

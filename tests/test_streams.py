@@ -1,6 +1,7 @@
 """Streams fed in waves, with stops and restarts, against the batch jobs."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -52,11 +53,17 @@ def test_history_survives_restart_without_loss_or_duplicates(spark):
     # Records landed twice: the first wave again, as new files.
     _land(spark, root, landing, before=CUT)
     run()
-    files = sorted(os.listdir(history))
+    files = sorted(glob.glob(f"{history}/**", recursive=True))
     run()  # nothing new: no new files
-    assert sorted(os.listdir(history)) == files
-    got = spark.read.parquet(history)
-    assert spark_rows(got) == spark_rows(conduct.flagged_messages(spark, root))
+    assert sorted(glob.glob(f"{history}/**", recursive=True)) == files
+    got = streams.read_history(spark, history)
+    assert spark_rows(got.drop("date")) == spark_rows(conduct.flagged_messages(spark, root))
+    # Each message lies under the day it was sent, and older days are not read.
+    assert got.filter("date != CAST(timestamp AS DATE)").isEmpty()
+    recent = streams.read_history(spark, history, since=dt.date(2024, 6, 1))
+    paths = {r[0] for r in recent.select(F.input_file_name()).distinct().collect()}
+    assert paths and all("date=2024-06" in path for path in paths)
+    assert "PartitionFilters: [isnotnull(date" in recent._jdf.queryExecution().toString()
 
 
 def test_counts_stream_matches_batch_counts(spark):
