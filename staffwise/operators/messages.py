@@ -59,7 +59,8 @@ def near_misses(unflagged: DataFrame, words: list[str]) -> DataFrame:
             if (same := {half for half, _ in halves if len(half) == size})]
     found = F.array_distinct(F.concat(F.array(F.lit("")), *held))
     kept = [c for c in unflagged.columns if c != "message"]
-    return (unflagged.select(*kept, text.alias("_text"), F.explode(found).alias("half"))
+    # A plain explode would search each text again to see whether its array is empty.
+    return (unflagged.select(*kept, text.alias("_text"), F.explode_outer(found).alias("half"))
             .join(table, "half").filter(F.regexp_like("_text", F.col("pattern")))
             .select(*kept, "word").distinct())
 
