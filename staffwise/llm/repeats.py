@@ -8,7 +8,9 @@ the strings that begin next to each other mostly share one.  Such a segment is c
 a whole first: all but its first occurrence are copies.  Only where the same anchor stands
 in different surroundings, at the edges of copied passages, do suffixes have to be sorted:
 the segments of an anchor come together in one task, which builds their suffix array and
-finds earlier matches among the previous and next smaller positions in suffix order.
+finds earlier matches among the previous and next smaller positions in suffix order.  An
+anchor with very many segments, such as that of a common phrase, is split further: each of
+its strings is compared on its own, wherever its hash sends it.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ MIN_BYTES = 100
 ANCHOR_BYTES = 32
 # Text bytes that are hashed, or whose suffixes are sorted, at once.
 BLOCK = 1 << 19
+# Segments of one anchor whose suffixes are sorted together; each covers at most 168 bytes.
+MOST_SEGMENTS = 1024
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,6 +82,20 @@ def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return start, length, pieces[anchor[start]], content
 
 
+def _later(keys: tuple[np.ndarray, ...], doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether something with the same keys stands earlier, by ``doc`` and ``start``."""
+    order = np.lexsort((start, doc, *keys))
+    new = np.concatenate(([True], np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)))
+    first = np.empty(len(order), np.int64)
+    first[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    return (doc != doc[first]) | (start != start[first])
+
+
+def _own_key(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A key that keeps what needs no comparison out of the task of its anchor."""
+    return _mix(_mix(doc.astype(np.uint64)) + start.astype(np.uint64))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, bytes]]]:
     """Texts in groups of bounded size, as (doc_id, offset, bytes); longer texts are cut
     into parts that overlap, so that each string of 100 bytes lies in one part."""
@@ -108,31 +126,77 @@ def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         text = np.searchsorted(ends, start, side="right")
         doc = np.array(docs, np.int64)[text]
         start = start - (ends - sizes)[text] + np.array(offsets)[text]
-        order = np.lexsort((start, doc, content, anchor))
-        doc, start, length, anchor, content = (
-            a[order] for a in (doc, start, length, anchor, content))
-        new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])))
-        first = np.flatnonzero(new)[np.cumsum(new) - 1]
-        copy = (doc != doc[first]) | (start != start[first])
-        # A copy needs no comparison; a key of its own keeps it out of the anchor's task.
-        anchor = np.where(copy, _mix(_mix(doc.astype(np.uint64)) + start.astype(np.uint64)), anchor)
+        copy = _later((content, anchor), doc, start)
+        anchor = np.where(copy, _own_key(doc, start), anchor)
         yield pa.RecordBatch.from_pydict({
             "doc_id": doc, "start": start.astype(np.int32), "length": length.astype(np.int32),
             "anchor": anchor.view(np.int64), "content": content.view(np.int64), "copy": copy})
 
 
-def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes that the strings of each listed segment cover."""
+def _strings(contexts: list[bytes], first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(context, place, start) of each 100-byte string of the contexts, which begin at
+    ``first`` in their texts; ``place`` is its place in the joined contexts."""
+    sizes = np.array([len(c) for c in contexts])
+    counts = sizes - MIN_BYTES + 1
+    row = np.repeat(np.arange(len(sizes)), counts)
+    inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return row, (np.cumsum(sizes) - sizes)[row] + inside, first[row] + inside
+
+
+def _runs(row: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of strings that begin next to each other start, and their lengths."""
+    new = np.flatnonzero(np.concatenate((
+        [True], (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)))[:len(row)])
+    return new, np.diff(np.concatenate((new, [len(row)]))).astype(np.int32)
+
+
+EDGE = pa.schema([("anchor", pa.int64()), ("string", pa.int64()), ("doc_id", pa.int64()),
+                  ("start", pa.int32()), ("copied", pa.int32()), ("context", pa.binary())])
+
+
+def _string_rows(anchor: list[int], doc: list[int], first: list[int],
+                 contexts: list[bytes]) -> pa.RecordBatch:
+    """The single strings of segments.  Only the first of equal ones has to be compared with
+    other blocks; the rest are copies, ``copied`` strings from ``start``."""
+    row, place, start = _strings(contexts, np.array(first, np.int64))
+    string = window_hashes(np.frombuffer(b"".join(contexts), np.uint8), MIN_BYTES)[place]
+    string, key, docs = string.view(np.int64), np.array(anchor)[row], np.array(doc)[row]
+    copy = _later((string, key), docs, start)
+    new, copied = _runs(row[copy], start[copy])
+    place = np.concatenate((np.flatnonzero(~copy), np.flatnonzero(copy)[new]))
+    copied = np.concatenate((np.zeros((~copy).sum(), np.int32), copied))
+    key, string, docs, start = (a[place] for a in (key, string, docs, start))
+    key = np.where(copied > 0, _own_key(docs, start).view(np.int64), key)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(a) for a in (key, string, docs, start.astype(np.int32), copied)]
+        + [pa.nulls(len(key), pa.binary())], schema=EDGE)
+
+
+def _edge_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes that the strings of each listed segment cover or, for ``crowded`` anchors,
+    the hashes of the strings."""
+    def whole(anchor, doc, first, contexts) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(anchor, pa.int64()), pa.nulls(len(anchor), pa.int64()), pa.array(doc, pa.int64()),
+             pa.array(first, pa.int32()), pa.array([0] * len(anchor), pa.int32()),
+             pa.array(contexts, pa.binary())], schema=EDGE)
+
+    held, sizes = {whole: [], _string_rows: []}, {whole: 0, _string_rows: 0}
     for batch in batches:
-        for doc, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
+        for doc, text, wanted in zip(batch["doc_id"].to_pylist(), batch["text"], batch["wanted"]):
             data, values = text.as_py().encode(), wanted.values
-            starts, lengths = (values.field(c).to_pylist() for c in ("start", "length"))
-            yield pa.RecordBatch.from_pydict({
-                "anchor": values.field("anchor"),
-                "doc_id": pa.array([doc.as_py()] * len(starts), pa.int64()),
-                "start": values.field("start"),
-                "context": pa.array([data[s:s + n + MIN_BYTES - 1]
-                                     for s, n in zip(starts, lengths)], pa.binary())})
+            for anchor, start, length, crowded in zip(*(
+                    values.field(c).to_pylist() for c in ("anchor", "start", "length", "crowded"))):
+                kind = _string_rows if crowded else whole
+                context = data[start:start + length + MIN_BYTES - 1]
+                held[kind].append((anchor, doc, start, context))
+                sizes[kind] += len(context)
+                if sizes[kind] >= BLOCK:
+                    yield kind(*map(list, zip(*held[kind])))
+                    held[kind], sizes[kind] = [], 0
+    for kind, rows in held.items():
+        if rows:
+            yield kind(*map(list, zip(*rows)))
 
 
 def _previous_smaller(order: np.ndarray) -> np.ndarray:
@@ -180,32 +244,44 @@ def earlier_matches(data: np.ndarray, starts: np.ndarray, order: np.ndarray,
 
 
 def _match_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Earlier matches among the contexts of each anchor; rows come sorted by anchor."""
+    """Earlier matches among the contexts of each anchor, and among equal single strings.
+    Rows come sorted by anchor, string, doc_id and start."""
     def found(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(held)
         doc, first = rows["doc_id"].to_numpy(), rows["start"].to_numpy().astype(np.int64)
         contexts = rows["context"].to_pylist()
-        sizes = np.array([len(c) for c in contexts])
-        counts = sizes - MIN_BYTES + 1
-        row = np.repeat(np.arange(len(rows)), counts)
-        inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        start = first[row] + inside
+        row, place, start = _strings(contexts, first)
         places = np.lexsort((start, doc[row]))
         a, b = places[1:], places[:-1]
         order = np.empty(len(row), np.int64)
         order[places] = np.concatenate(
             ([0], np.cumsum((doc[row][a] != doc[row][b]) | (start[a] != start[b]))))
-        match = earlier_matches(np.frombuffer(b"".join(contexts), np.uint8),
-                                (np.cumsum(sizes) - sizes)[row] + inside, order)
+        match = earlier_matches(np.frombuffer(b"".join(contexts), np.uint8), place, order)
         row, start = row[match], start[match]
-        new = np.flatnonzero(np.concatenate((
-            [True], (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)))[:len(row)])
+        new, length = _runs(row, start)
         return pa.RecordBatch.from_pydict({
-            "doc_id": doc[row[new]], "start": start[new].astype(np.int32),
-            "length": np.diff(np.concatenate((new, [len(row)]))).astype(np.int32)})
+            "doc_id": doc[row[new]], "start": start[new].astype(np.int32), "length": length})
+
+    def equal(rows: pa.RecordBatch, last: list[np.ndarray]) -> tuple[pa.RecordBatch, list[np.ndarray]]:
+        """Copies among single strings; ``last`` is the first of the string before them."""
+        columns = [np.concatenate((a, rows[c].to_numpy())) for a, c in zip(
+            last, ("anchor", "string", "doc_id", "start", "copied"))]
+        anchor, string, doc, start, copied = columns
+        copy = _later((string, anchor), doc, start) | (copied > 0)
+        copy[:len(last[0])] = False
+        first = np.flatnonzero((anchor == anchor[-1]) & (string == string[-1]))[:1]
+        return pa.RecordBatch.from_pydict({
+            "doc_id": doc[copy], "start": start[copy],
+            "length": np.maximum(copied[copy], 1)}), [c[first] for c in columns]
 
+    last = [np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.int32, np.int32)]
     held, size = [], 0
     for batch in batches:
+        single = pa.compute.is_null(batch["context"])
+        if single.true_count:
+            copies, last = equal(batch.filter(single), last)
+            yield copies
+            batch = batch.filter(pa.compute.invert(single))
         anchor = batch["anchor"].to_numpy()
         used = np.cumsum(pa.compute.binary_length(batch["context"]).to_numpy())
         if held and len(anchor) and size > BLOCK and held[-1]["anchor"][-1].as_py() != anchor[0]:
@@ -250,19 +326,9 @@ def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "kept": pa.array(kept, pa.binary())})
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) for each document.
-
-    ``kept`` holds the bytes that are left, joined; a cut can fall inside a character.
-    ``n_spans`` counts the removed runs.  Whether a string is a copy depends on the texts as
-    they came, not on what is left of them.
-
-    Null and empty texts have no bytes.  Rows without a doc_id have no place in the order:
-    they stay whole, and nothing is a copy of them.  Rows that share a doc_id are one
-    document and should have one text; they are no copies of each other.  Other columns are
-    ignored.  Segments are compared by two 64-bit hashes, strings at edges byte by byte.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+def marked_segments(texts: DataFrame) -> DataFrame:
+    """(doc_id, start, length, anchor, copy, crowded) of the segments that are copies or
+    whose anchor has others too; a ``crowded`` anchor has too many to compare in one task."""
     known = texts.filter("doc_id IS NOT NULL AND octet_length(text) >= " + str(MIN_BYTES))
     found = known.mapInArrow(_segment_rows, "doc_id bigint, start int, length int, "
                                             "anchor bigint, content bigint, copy boolean")
@@ -271,17 +337,41 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     before = F.lag(F.struct("content", "doc_id", "start")).over(sorted_)
     later = (before["content"] == F.col("content")) & (
         (before["doc_id"] != F.col("doc_id")) | (before["start"] != F.col("start")))
-    marked = staged(
+    return staged(
         found.withColumn("several", F.min("content").over(alike) != F.max("content").over(alike))
+        .withColumn("crowded", F.count("*").over(alike) > MOST_SEGMENTS)
         .withColumn("copy", F.col("copy") | F.coalesce(later, F.lit(False)))
         .filter("copy OR several").drop("content", "several"), "segments")
 
+
+def edge_strings(texts: DataFrame, marked: DataFrame) -> DataFrame:
+    """What has to be compared within each (anchor, string): the contexts of an anchor's
+    segments, without a string, or the equal strings of a crowded anchor."""
     edges = (marked.filter("NOT copy").groupBy(F.col("doc_id").alias("_doc"))
-             .agg(F.collect_list(F.struct("anchor", "start", "length")).alias("wanted")))
-    matches = (texts.join(edges, F.col("doc_id") == F.col("_doc"))
-               .select("doc_id", "text", "wanted")
-               .mapInArrow(_context_rows, "anchor bigint, doc_id bigint, start int, context binary")
-               .repartition("anchor").sortWithinPartitions("anchor")
+             .agg(F.collect_list(F.struct("anchor", "start", "length", "crowded")).alias("wanted")))
+    return (texts.join(edges, F.col("doc_id") == F.col("_doc"))
+            .select("doc_id", "text", "wanted")
+            .mapInArrow(_edge_rows, "anchor bigint, string bigint, doc_id bigint, start int, "
+                                    "copied int, context binary"))
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept) for each document.
+
+    ``kept`` holds the bytes that are left, joined; a cut can fall inside a character.
+    ``n_spans`` counts the removed runs.  Whether a string is a copy depends on the texts as
+    they came, not on what is left of them.
+
+    Null and empty texts have no bytes.  Rows without a doc_id have no place in the order:
+    they stay whole, and nothing is a copy of them.  Rows that share a doc_id are one
+    document and should have one text; they are no copies of each other.  Other columns are
+    ignored.  Segments are compared by two 64-bit hashes, and so are the strings of anchors
+    with more than 1,024 segments; other strings at edges are compared byte by byte.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    marked = marked_segments(texts)
+    matches = (edge_strings(texts, marked).repartition("anchor", "string")
+               .sortWithinPartitions("anchor", "string", "doc_id", "start")
                .mapInArrow(_match_rows, "doc_id bigint, start int, length int"))
     copies = (marked.filter("copy").select("doc_id", "start", "length").unionByName(matches)
               .groupBy(F.col("doc_id").alias("_doc"))

@@ -147,6 +147,27 @@ def test_repeated_passages_equal_plain_search(docs, rows, monkeypatch):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_common_phrases_are_compared_string_by_string(spark, docs, rows, monkeypatch):
+    """A phrase in other surroundings in each document never gathers them all in one task."""
+    monkeypatch.setattr(repeats, "MOST_SEGMENTS", 20)
+    phrase = words(9, 40)
+    texts = {i: words(1000 + i, 20) + phrase + words(2000 + i, 20) for i in range(300)}
+    texts |= {300: texts[7][30:], 301: phrase * 3}
+    made = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(5)
+    compared = repeats.edge_strings(made, repeats.marked_segments(made))
+    groups = compared.groupBy("anchor", "string").agg(
+        F.count("context").alias("contexts"), F.count("*").alias("rows")).toPandas()
+    assert groups["contexts"].max() <= 20 and groups["rows"].max() <= 20
+    want = plain_repeats(texts)
+    found = repeats.remove_repeats(made).collect()
+    assert {r[0]: (*r[1:4], bytes(r[4])) for r in found} == want
+    monkeypatch.setattr(repeats, "MOST_SEGMENTS", 0)
+    want = plain_repeats({r[0]: r[1] for r in rows})
+    found = repeats.remove_repeats(docs).collect()
+    assert sorted((r[0], *r[1:4], bytes(r[4])) for r in found) == sorted(
+        (r[0], *want[r[0]]) for r in rows)
+
+
 def test_earlier_matches_by_suffix_array():
     data = np.frombuffer(("abcde" * 60 + words(8, 60) + "abcde" * 30).encode(), np.uint8)
     starts = np.arange(len(data) - 99)
