@@ -79,20 +79,22 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
     Nothing is dropped for being wrong: ``problem`` says what is, and is null otherwise.
     Problems are arguments against the schema, calls without a result, calls that build on
     themselves, results without a call (in turn null), and calls or results without an
-    identifier.  Arguments that aren't JSON stay text.  Of repeated calls or results with one
-    identifier the smallest is taken; repeated messages stay.  Nulls are left out of the
-    lines.  Other columns are ignored.
+    identifier or with a repeated one.  Arguments that aren't JSON stay text.  Of different
+    calls or results with one identifier the smallest are linked to each other; each further
+    one has a row of its own, a call after the call it builds on and a result beside the
+    linked one.  Calls or results that are equal in every field are one; repeated messages
+    stay.  Nulls are left out of the lines.  Other columns are ignored.
     """
     key = ["conv_id", "call_id"]
     linked = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    fields = [*key, "turn", "name", "arguments", "after"]
     single = (calls.filter(linked).groupBy(key)
               .agg(F.min(F.struct("turn", "name", "arguments", "after")).alias("c"))
               .select(*key, "c.*"))
     order = call_order(single).withColumnRenamed("turn", "placed")
+    reply = results.filter(linked).groupBy(key).agg(F.min("content").alias("content"))
     answered = (single.drop("turn", "after").join(order, key).withColumn("called", F.lit(True))
-                .join(results.filter(linked).groupBy(key)
-                      .agg(F.min("content").alias("content"), F.lit(True).alias("answered")),
-                      key, "full")
+                .join(reply.withColumn("answered", F.lit(True)), key, "full")
                 .withColumnRenamed("placed", "turn"))
     parsed = F.try_parse_json("arguments")
     call = F.when(parsed.isNotNull(), F.to_json(F.struct(
@@ -109,9 +111,21 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
             (first + 1).alias("step"), F.lit("result").alias("kind"),
             F.when(F.col("called").isNull(), "no call").alias("problem"),
             result.alias("line")))))).alias("e"))
+    again = F.lit("repeated identifier").alias("problem")
+    base = order.select("conv_id", F.col("call_id").alias("after"), "placed", "depth")
+    more_calls = (calls.filter(linked).select(fields).subtract(single.select(fields))
+                  .join(base, ["conv_id", "after"], "left")
+                  .select(*key, F.greatest("turn", "placed").alias("turn"),
+                          F.coalesce(2 * F.col("depth") + 3, F.lit(1)).alias("step"),
+                          F.lit("call").alias("kind"), again, call.alias("line")))
+    more_results = (results.filter(linked).select(*key, "content").subtract(reply)
+                    .join(order, key, "left")
+                    .select(*key, F.col("placed").alias("turn"), (first + 1).alias("step"),
+                            F.lit("result").alias("kind"), again, result.alias("line")))
     columns = ["conv_id", "turn", "step", "kind", "call_id", "problem", "line"]
     no_id = F.lit("no identifier").alias("problem")
     return (events.select("conv_id", "turn", "e.step", "e.kind", "call_id", "e.problem", "e.line")
+            .unionByName(more_calls).unionByName(more_results)
             .unionByName(messages.select(
                 "conv_id", "turn", F.lit(0).cast("long").alias("step"), F.lit("message").alias("kind"),
                 F.lit(None).cast("string").alias("call_id"), F.lit(None).cast("string").alias("problem"),

@@ -88,3 +88,24 @@ def test_calls_are_ordered_checked_and_canonical(spark):
     assert sum(r.kind == "message" for r in found) == 3
     assert [r.problem for r in found if r.conv_id == 3] == ["no call"]
     assert chat.format_chats(messages.limit(0), calls.limit(0), results.limit(0), SCHEMAS).count() == 0
+
+
+def test_every_call_and_result_of_a_repeated_identifier_stays(spark):
+    """The calls and results are invented."""
+    calls = spark.createDataFrame(
+        [(1, 1, "a", "now", "{}", None), (1, 2, "b", "find", '{"q":"x"}', "a"),
+         (1, 3, "b", "find", '{"q":"y"}', "a"), (1, 3, "b", "find", '{"q":"y"}', "a")],
+        "conv_id bigint, turn bigint, call_id string, name string, arguments string, after string")
+    results = spark.createDataFrame(
+        [(1, "a", "part 1"), (1, "a", "part 2"), (1, "a", "part 2"), (1, "a", None), (1, "b", "x"),
+         (1, "z", "p"), (1, "z", "q")], "conv_id bigint, call_id string, content string")
+    messages = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
+    found = chat.format_chats(messages, calls, results, SCHEMAS).collect()
+    again = "repeated identifier"
+    assert sorted(((r.call_id, r.kind, r.turn, r.step, r.problem, json.loads(r.line).get("content"))
+                   for r in found), key=str) == sorted([
+        ("a", "call", 1, 1, None, None), ("a", "result", 1, 2, None, "part 1"),
+        ("a", "result", 1, 2, again, "part 2"), ("a", "result", 1, 2, again, None),
+        ("b", "call", 2, 3, None, None), ("b", "call", 3, 3, again, None),
+        ("b", "result", 2, 4, None, "x"), ("z", "result", None, 2, "no call", "p"),
+        ("z", "result", None, 2, again, "q")], key=str)
