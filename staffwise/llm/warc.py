@@ -32,6 +32,7 @@ SEPARATOR = "P*M\x18\0\0\0\0"  # a skippable Zstandard frame of no bytes
 
 ZSTD, GZIP, SKIP = b"\x28\xb5\x2f\xfd", b"\x1f\x8b\x08", re.compile(rb"[\x50-\x5f]\x2a\x4d\x18")
 START = re.compile(rb"\x28\xb5\x2f\xfd|\x1f\x8b\x08|WARC/1\.[0-9]\r\n|[\x50-\x5f]\x2a\x4d\x18")
+VERSION = re.compile(rb"WARC/1\.[0-9]\r\n")
 HEAD = re.compile(rb"WARC/1\.[0-9]\r\n(.*?)\r\n\r\n", re.S)
 FEED = 1 << 16
 BATCH_BYTES = 8 << 20
@@ -99,6 +100,12 @@ def _fields(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def _has_digest(headers: dict[str, str]) -> bool:
+    """Whether the payload can be checked against a digest."""
+    return (headers.get("warc-type") != "revisit"
+            and headers.get("warc-payload-digest", "").startswith("sha256:"))
+
+
 def parse_record(data: bytes, start: int = 0) -> tuple[Record, int]:
     """The record at ``start`` and where it ends; raises ValueError when a check fails."""
     head = HEAD.match(data, start)
@@ -115,58 +122,126 @@ def parse_record(data: bytes, start: int = 0) -> tuple[Record, int]:
     if headers.get("content-type", "").startswith("application/http"):
         top, _, payload = block.partition(b"\r\n\r\n")
         http = _fields(top)
-    digest = headers.get("warc-payload-digest", "")
-    if (headers.get("warc-type") != "revisit" and digest.startswith("sha256:")
-            and hashlib.sha256(payload).hexdigest() != digest[7:]):
+    if (_has_digest(headers)
+            and hashlib.sha256(payload).hexdigest() != headers["warc-payload-digest"][7:]):
         raise ValueError("wrong payload digest")
     return Record(headers, http, payload), end + 4
 
 
-def _inflate(data: bytes, start: int) -> tuple[bytes, int]:
-    """The content of the compressed member at ``start`` and where the member ends."""
+def _pieces(data: bytes, start: int, fine: int) -> Iterator[tuple[int, bytes]]:
+    """The content of the compressed member at ``start``, each piece with where it ends in
+    ``data``.  From ``fine`` on it is read byte by byte, so nothing before damage is lost."""
     member = (zstandard.ZstdDecompressor().decompressobj() if data.startswith(ZSTD, start)
               else zlib.decompressobj(31))
+    at = start
+    while not member.eof:
+        if at >= len(data):
+            raise ValueError("member cut short")
+        step = FEED if at < fine else 1
+        try:
+            piece = member.decompress(data[at:at + step])
+        except (zlib.error, zstandard.ZstdError) as broken:
+            raise ValueError("damaged member") from broken
+        at = min(at + step, len(data))
+        yield at - len(member.unused_data), piece
+
+
+def _inflate(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """The content of the compressed member at ``start``, where the member ends, and what is
+    wrong with it; of a damaged member, the content before the damage."""
     out, at = [], start
     try:
-        while not member.eof:
-            if at >= len(data):
-                raise ValueError("member cut short")
-            out.append(member.decompress(data[at:at + FEED]))
-            at = min(at + FEED, len(data))
-    except (zlib.error, zstandard.ZstdError) as broken:
-        raise ValueError("damaged member") from broken
-    return b"".join(out), at - len(member.unused_data)
-
-
-def _read_at(data: bytes, start: int) -> tuple[list[Record], int]:
-    """The records of the member or plain record at ``start`` and where it ends."""
+        for at, piece in _pieces(data, start, len(data)):
+            out.append(piece)
+        return b"".join(out), at, None
+    except ValueError as failed:
+        problem, out = str(failed), bytearray()
+    try:
+        for at, piece in _pieces(data, start, at):
+            out += piece
+    except ValueError:
+        pass
+    return bytes(out), at, problem
+
+
+def _reached(data: bytes, start: int, length: int) -> int:
+    """Where in ``data`` the damaged member at ``start`` has given ``length`` bytes."""
+    fine, size = start, 0
+    try:
+        for at, piece in _pieces(data, start, len(data)):
+            size += len(piece)
+            if size >= length:
+                break
+            fine = at
+    except ValueError:
+        pass
+    size = 0
+    for at, piece in _pieces(data, start, fine):
+        size += len(piece)
+        if size >= length:
+            return at
+    raise ValueError("member too short")
+
+
+def _inside(content: bytes) -> list[tuple[int, Record | None, str | None]]:
+    """(end, record, problem) of every record and every gap in a member's content."""
+    found, at, problem = [], 0, None
+    while at < len(content):
+        try:
+            record, end = parse_record(content, at)
+        except ValueError as failed:
+            problem = problem or str(failed)
+            following = VERSION.search(content, at + 1)
+            at = following.start() if following else len(content)
+            continue
+        if problem:
+            found.append((at, None, problem))
+            problem = None
+        found.append((end, record, None))
+        at = end
+    if problem:
+        found.append((len(content), None, problem))
+    return found
+
+
+def _read_at(data: bytes, start: int) -> tuple[list[tuple[Record | None, str | None]], int, str | None]:
+    """The records and gaps of the member or plain record at ``start``, where it ends, and
+    what is wrong with the rest of the member.  Raises ValueError when no record is good."""
     if SKIP.match(data, start):
         end = start + 8 + int.from_bytes(data[start + 4:start + 8], "little")
         if end > len(data):
             raise ValueError("member cut short")
-        return [], end
+        return [], end, None
     if not data.startswith((ZSTD, GZIP), start):
         record, end = parse_record(data, start)
-        return [record], end
-    content, end = _inflate(data, start)
-    found, at = [], 0
-    while at < len(content):
-        record, at = parse_record(content, at)
-        found.append(record)
-    return found, end
+        return [(record, None)], end, None
+    content, end, broken = _inflate(data, start)
+    found = _inside(content)
+    good = [place for place, (stop, record, _) in enumerate(found)
+            if record and (not broken or stop < len(content) or _has_digest(record.headers))]
+    if not good and (broken or found):
+        raise ValueError(broken or found[0][2])
+    if broken:
+        found = found[:good[-1] + 1]
+        end = _reached(data, start, found[-1][0])
+    return [(record, problem) for _, record, problem in found], end, broken
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, Record | None, str | None]]:
     """(start, end, record, problem) for every record and every unreadable gap of an archive.
 
     After a failed check the search goes on at the next byte where a member or a version
-    line begins and everything passes; the bytes up to there are one gap, reported with
-    the first problem.
+    line begins and a record passes; the bytes up to there are one gap, reported with the
+    first problem.  The same search goes on inside a compressed member with several records:
+    its records and gaps have the bytes of the member, or of its readable part when it is
+    damaged.  No checksum vouches for the records of a damaged member: those without a payload
+    digest are only checked for their headers and length, and one that ends right at the
+    damage counts as damaged.
     """
     at, gap, problem = 0, None, None
     while at < len(data):
         try:
-            found, end = _read_at(data, at)
+            found, end, broken = _read_at(data, at)
         except ValueError as failed:
             if gap is None:
                 gap, problem = at, str(failed)
@@ -176,9 +251,13 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, Record | None, str | None]]
         if gap is not None:
             yield gap, at, None, problem
             gap = None
-        for record in found:
-            yield at, end, record, None
+        for record, wrong in found:
+            yield at, end, record, wrong
         at = end
+        if broken:
+            gap, problem = end, broken
+            following = START.search(data, end)
+            at = following.start() if following else len(data)
     if gap is not None:
         yield gap, len(data), None, problem
 

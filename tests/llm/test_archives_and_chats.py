@@ -2,6 +2,10 @@
 
 import gzip
 import json
+import random
+
+import pytest
+import zstandard
 
 from staffwise.llm import chat, warc
 
@@ -55,6 +59,25 @@ def test_salvage_goes_on_after_damage():
     assert ids(b"") == []
 
 
+@pytest.mark.parametrize("compress", [gzip.compress, zstandard.ZstdCompressor().compress])
+def test_salvage_keeps_the_good_records_of_a_damaged_member(compress):
+    """The damage below is made for the test."""
+    noise = random.Random(1)
+    plain = [record(i, noise.randbytes(100_000).hex()) for i in range(1, 5)]
+    broken = plain[1].replace(b"Content-Length: 2", b"Content-Length: 1")
+    whole = compress(b"".join([plain[0], broken, *plain[2:]]))
+    size = len(whole)
+    assert ids(whole) == [(0, size, "<1>", None), (0, size, None, "wrong content length"),
+                          (0, size, "<3>", None), (0, size, "<4>", None)]
+    whole, last = compress(b"".join(plain)), compress(record(5, "after"))
+    cut = len(whole) * 7 // 8
+    for rest in (b"", last):
+        found = ids(whole[:cut] + rest)
+        assert [f[2] for f in found] == ["<1>", "<2>", "<3>", None] + ["<5>"] * bool(rest)
+        assert found[2][1] == found[3][0] and found[3][1] == cut
+        assert found[3][3] in ("member cut short", "damaged member")
+
+
 SCHEMAS = {"find": {"q": ("string", True), "n": ("integer", False)}, "now": {}}
 # Invented chat turns and tool calls.
 CALLS = [(1, 1, "c", "find", '{"q": "x", "n": 2}', "b"), (1, 1, "b", "find", '{"n":1,  "q":"y"}', "a"),
