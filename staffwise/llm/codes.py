@@ -26,19 +26,23 @@ SCALE = 1024
 # Components beyond this count as this, so that squared distances fit 64 bits.
 LARGEST = 1 << 27
 # Closest entries that a part keeps bounds for: at first, and at least.
-KEPT, LEAST_KEPT = 24, 4
+KEPT, LEAST_KEPT = 12, 4
 # Share of parts whose questions the kept entries should settle in the next round.
 SETTLED = 0.9
 ROWS = 2048
 
 STATE = ("vec_id bigint, label {label}, whole array<int>, code array<smallint>, "
-         "near array<smallint>, low array<float>, rest array<float>, asked array<smallint>, "
+         "near array<smallint>, low array<int>, rest array<int>, asked array<smallint>, "
          "error bigint")
 
 
+# Stands for no further entries, and for bounds that don't fit 32 bits.
+FAR = np.iinfo(np.int32).max
+
+
 def _lower(distance: np.ndarray) -> np.ndarray:
-    """A bound in single precision that is never above the distance."""
-    return (distance * (1 - 1e-6)).astype(np.float32)
+    """A whole number that is never above the distance; such bounds take little room."""
+    return np.clip(np.floor(distance * (1 - 1e-9)), 0, FAR).astype(np.int32)
 
 
 def _exact(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
@@ -66,7 +70,7 @@ def compare_all(points: np.ndarray, book: np.ndarray, kept: int) -> tuple[np.nda
     others = np.argsort(order == code[:, None], axis=1, kind="stable")
     order, found = (np.take_along_axis(x, others, axis=1)[:, :-1] for x in (order, found))
     bounds = _lower(np.sqrt(np.maximum(found - slack[:, None], 0)))
-    rest = bounds[:, kept] if take - 1 > kept else np.full(len(points), np.inf, np.float32)
+    rest = bounds[:, kept] if take - 1 > kept else np.full(len(points), FAR, np.int32)
     return code, order[:, :kept], bounds[:, :kept], rest
 
 
@@ -79,11 +83,11 @@ def compare_some(points: np.ndarray, book: np.ndarray, moved: np.ndarray, kept:
     than there are means that the rest came into question too.
     """
     own = np.sqrt(_exact(points, book[code])) * (1 + 1e-9)
-    low = low - moved[near] * (1 + 1e-6)
-    rest = rest - moved.max() * (1 + 1e-6)
+    low = low - moved[near] * (1 + 1e-9)
+    rest = rest - moved.max() * (1 + 1e-9)
     # Each bound also holds for all entries after it; those no longer kept join the rest.
     ordered = np.minimum.accumulate(np.column_stack((low, rest))[:, ::-1], axis=1)[:, ::-1]
-    ordered = _lower(np.maximum(ordered, 0))
+    ordered = _lower(ordered)
     kept = min(kept, near.shape[1])
     near, low, rest = near[:, :kept].copy(), ordered[:, :kept].copy(), ordered[:, kept].copy()
     code, asked = code.copy(), (low <= own[:, None]).sum(axis=1)
@@ -128,8 +132,8 @@ def _assign(books: np.ndarray, moved: np.ndarray | None, kept: int):
             found.append(new)
         code, near, low, rest, asked = (np.stack(x, axis=1) for x in zip(*found))
         error = sum(_exact(points[:, part], book[code[:, part]]) for part, book in enumerate(books))
-        lists = {"code": (code, pa.int16()), "near": (near, pa.int16()), "low": (low, pa.float32()),
-                 "rest": (rest, pa.float32()), "asked": (asked, pa.int16())}
+        lists = {"code": (code, pa.int16()), "near": (near, pa.int16()), "low": (low, pa.int32()),
+                 "rest": (rest, pa.int32()), "asked": (asked, pa.int16())}
         made = {}
         for name, (values, kind) in lists.items():
             wide = values.reshape(len(batch), -1)
@@ -216,9 +220,11 @@ def vector_codes(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRIES,
     schema = STATE.format(label=vectors.schema["label"].dataType.simpleString())
     state, moved, kept = points, None, KEPT
     for number in range(rounds + 1 if start else 0):
-        state = staged(state.mapInArrow(_assign(books, moved, kept), schema), "vector-codes")
+        state = state.mapInArrow(_assign(books, moved, kept), schema)
         if number == rounds:
+            state = staged(state.select("vec_id", "label", "code", "error"), "vector-codes")
             break
+        state = staged(state, "vector-bounds")
         new = _moved_entries(state, books)
         moved, books = np.sqrt(((new - books) ** 2).sum(axis=2)), new
         if number:

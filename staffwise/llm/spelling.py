@@ -27,8 +27,8 @@ LEAST_LETTERS, LEAST_COUNT, TIMES = 7, 2, 10
 BITS_PER_WORD = 24
 # Blocks that are sent to the executors at once, 32 MB; larger vocabularies take turns.
 PIECE = 1 << 22
-# Misspellings that are looked up at once.
-CHUNK = 1 << 20
+# Misspellings that are looked up at once, and words that a task should look up.
+CHUNK, WORDS_PER_TASK = 1 << 20, 1 << 15
 
 
 def letter_runs(docs: DataFrame, least: int = LEAST_LETTERS) -> DataFrame:
@@ -158,7 +158,8 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     """
     spark = vocabulary.sparkSession
     size = F.length("word")
-    filters = Filters(dict(map(tuple, vocabulary.groupBy(size).count().collect())))
+    counts = dict(map(tuple, vocabulary.groupBy(size).count().collect()))
+    filters = Filters(counts)
     spot = F.pandas_udf(filters.spots, "struct<at: bigint, bits: bigint>")
     spots = vocabulary.select(spot("word").alias("s")).select("s.*")
     if filters.total > PIECE:
@@ -171,8 +172,11 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
         piece[blocks["at"].to_numpy(np.int64) - first] = blocks["bits"].to_numpy(np.int64).view(np.uint64)
         sizes = filters.lengths(first)
         # Words of these lengths, and those that lose a letter to get there.
-        asked = vocabulary.filter(size.isin(sorted({*sizes, *(s + 1 for s in sizes)})))
-        some = asked.mapInPandas(_lookup(filters, spark.sparkContext.broadcast(piece), first),
+        sizes = {*sizes, *(s + 1 for s in sizes)}
+        asked = vocabulary.filter(size.isin(sorted(sizes)))
+        # The words are short and their misspellings many, so bytes are no measure of the work.
+        tasks = 1 + sum(counts.get(s, 0) for s in sizes) // WORDS_PER_TASK
+        some = asked.repartition(tasks, "word").mapInPandas(_lookup(filters, spark.sparkContext.broadcast(piece), first),
                                  "word string, n bigint, other string")
         found = some if found is None else found.unionByName(some)
     known = vocabulary.select(F.col("word").alias("other"), F.col("n").alias("other_n"))
