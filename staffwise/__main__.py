@@ -38,7 +38,7 @@ SCHEDULED = {
     "ingest": lambda spark, root, out, at: drops.ingest(spark, root, out, FEEDS),
     "refresh": loaders.refresh,
     "strikes": lambda spark, root, out, at: loaders.refresh_strikes(
-        spark, out, HrData(spark, root).messages, at),
+        spark, out, HrData(spark, root).flagged, at),
     "alerts": _alerts,
 }
 

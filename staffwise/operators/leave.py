@@ -34,30 +34,58 @@ def leave_log(raw: DataFrame, active: DataFrame) -> DataFrame:
     return leave_lines(raw).join(active.select("emp_id"), "emp_id", "left_semi")
 
 
-def leave_votes(log: DataFrame) -> DataFrame:
-    """Per (emp_id, date): ACTIVE and CANCELLED votes and the winning status.
+def counted_votes(log: DataFrame, keys: list[str]) -> DataFrame:
+    """ACTIVE and CANCELLED votes per ``keys``, each with its latest arrival.
 
-    Only real dates and the exact statuses ACTIVE and CANCELLED vote.  A tie
-    goes to CANCELLED.  ``ingest_timestamp`` is the latest arrival among lines
-    with the winning status.  One grouped aggregate: counts combine on the map
-    side, so a busy employee-day does not skew the shuffle.
+    Only real dates and the exact statuses ACTIVE and CANCELLED vote.  One grouped
+    aggregate: counts combine on the map side, so a busy employee-day does not skew the
+    shuffle.
     """
     is_active = F.col("status") == ACTIVE
     is_cancelled = F.col("status") == CANCELLED
-    votes = (log.filter(F.col("date").isNotNull() & (is_active | is_cancelled))
-             .groupBy("emp_id", "date")
-             .agg(F.count_if(is_active).alias("active_votes"),
-                  F.count_if(is_cancelled).alias("cancelled_votes"),
-                  F.max(F.when(is_active, F.col("ingest_timestamp"))).alias("_active_ts"),
-                  F.max(F.when(is_cancelled, F.col("ingest_timestamp"))).alias("_cancel_ts")))
+    return (log.filter(F.col("date").isNotNull() & (is_active | is_cancelled))
+            .groupBy(*keys)
+            .agg(F.count_if(is_active).alias("active_votes"),
+                 F.count_if(is_cancelled).alias("cancelled_votes"),
+                 F.max(F.when(is_active, F.col("ingest_timestamp"))).alias("active_at"),
+                 F.max(F.when(is_cancelled, F.col("ingest_timestamp"))).alias("cancelled_at")))
+
+
+def decided(votes: DataFrame) -> DataFrame:
+    """The winning status of each day's ``counted_votes``.
+
+    A tie goes to CANCELLED.  ``ingest_timestamp`` is the latest arrival among lines with
+    the winning status.
+    """
     cancelled = F.col("cancelled_votes") >= F.col("active_votes")
     return votes.select(
         "emp_id", "date", "active_votes", "cancelled_votes",
         F.when(cancelled, F.lit(CANCELLED)).otherwise(F.lit(ACTIVE)).alias("status"),
-        F.when(cancelled, F.col("_cancel_ts")).otherwise(F.col("_active_ts"))
+        F.when(cancelled, F.col("cancelled_at")).otherwise(F.col("active_at"))
         .alias("ingest_timestamp"))
 
 
+def leave_votes(log: DataFrame) -> DataFrame:
+    """Per (emp_id, date): ACTIVE and CANCELLED votes and the winning status."""
+    return decided(counted_votes(log, ["emp_id", "date"]))
+
+
+def drop_votes(log: DataFrame) -> DataFrame:
+    """The votes that each drop holds for a day.
+
+    Stored like this, a drop's votes can be taken back when it is sent again.
+    """
+    return counted_votes(log, ["emp_id", "date", "source_file"])
+
+
+def state_of_votes(votes: DataFrame) -> DataFrame:
+    """The resolved status of each employee-day, from the votes of all drops."""
+    total = votes.groupBy("emp_id", "date").agg(
+        *[F.sum(c).alias(c) for c in ("active_votes", "cancelled_votes")],
+        *[F.max(c).alias(c) for c in ("active_at", "cancelled_at")])
+    return decided(total).select("emp_id", "date", "status", "ingest_timestamp")
+
+
 def leave_state(log: DataFrame) -> DataFrame:
     """The resolved status of each employee-day."""
     return leave_votes(log).select("emp_id", "date", "status", "ingest_timestamp")

@@ -1,46 +1,61 @@
 """The daily 07:00 UTC load and report refresh over a warehouse folder.
 
-A run loads every drop not loaded yet that landed before the run time, in
-dependency order: holidays, employees, job history, quotas (gated by the new
-history), leave (appended to the raw log, then the state derived from the
-whole log).  It then refreshes the headcount and upcoming-leave reports.
-
-Tables are versioned (see ``staffwise.sources.store``) and replaced
-atomically.  The raw leave log is append-only, one folder per run.  The
-manifest of loaded drops, one folder per run, is written last and is the
-commit record: log rows count only for runs the manifest lists, and a drop
-loaded again (a replay) counts only from its latest run, so replaying a drop
-replaces its rows.  A run that fails part-way has no manifest; the next run
-loads its drops again, and every table merge is idempotent.
+A run loads every drop not loaded yet that landed before the run time into the
+tables of holidays, employees, job history, quotas and leave.  It then refreshes
+the headcount and upcoming-leave reports.
+
+Tables keyed by employee lie in buckets (see ``staffwise.sources.buckets``), and
+a run rewrites only those that its drops concern.  A drop loaded before whose
+lines were replaced since takes its old lines back: leave votes are stored per
+drop, and the other rows of everyone it named are derived anew.
+
+The raw leave log is append-only, one folder per run.  The manifest of loaded
+drops, one folder per run, is written last and is the commit record: log rows
+count only for runs the manifest lists, and a drop loaded again counts only from
+its latest run.  A run that fails part-way has no manifest; the next run loads
+its drops again, and every table merge is idempotent.
 
 Quotas and leave lines are stored for every employee and restricted to active
-ones when they are read, because job periods often arrive months late.
-Terminations are kept in a table of their own and applied whenever the job
-history is read, so neither a later load nor a later strike run undoes them.
+ones when they are read (``WarehouseData``), because job periods often arrive
+months late.  Terminations are kept in a table of their own and applied whenever
+the job history is read, so neither a later load nor a later strike run undoes
+them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from staffwise.functions.dates import as_utc
+from staffwise.functions.ids import parse_id
 from staffwise.operators import (
     calendar, employees, history, holidays, leave, quotas, reports, strikes)
 from staffwise.operators.reports import report_instant
 from staffwise.plans.context import HrData
 from staffwise.plans.people import JOB_HISTORY_CTES_SQL, REPORT_DAY, feeds_landed_before
 from staffwise.session import run_dir
-from staffwise.sources import store
-from staffwise.sources.feeds import FEED_CSV_SCHEMAS, FEEDS, landed_before
+from staffwise.sources import buckets, store
+from staffwise.sources.feeds import (
+    FEEDS, current_drops, drop_versions, lines_of)
 
 MANIFEST_SCHEMA = ("feed string, source_file string, landed_at timestamp, lines bigint, "
-                   "run string")
+                   "version string, run string")
+ARRIVALS_SCHEMA = ("feed string, source_file string, landed_at timestamp, lines bigint, "
+                   "version string, loaded string, new boolean, run string")
+# Tables with many rows, kept in buckets of employees.
+KEYED = ("employees", "periods", "history", "quotas", "leave_votes", "leave_state")
+HOLIDAY_SCHEMA = "reason string, date date"
+LEAVE_STATE_SCHEMA = "emp_id bigint, date date, status string, ingest_timestamp timestamp"
 LEAVE_LOG_SCHEMA = ("emp_id bigint, date_text string, date date, status string, ingest_date date, "
                     "ingest_timestamp timestamp, source_file string, run string")
+# Messages may come in up to so many days after they were sent.
+LATE_DAYS = 7
 TERMINATION_SCHEMA = "emp_id bigint, terminated_at timestamp"
 
 # Headcount published by the 2024-07-01 07:00 UTC run: every drop landed before it.
@@ -62,29 +77,23 @@ class Warehouse:
         return f"{self.folder}/{name}"
 
     def latest(self, name: str, schema: str | None = None) -> DataFrame | None:
-        table = store.read_version(self.spark, self.path(name))
+        table = (buckets if name in KEYED else store).read_version(self.spark, self.path(name))
         if table is None and schema is not None:
             return self.spark.createDataFrame([], schema)
         return table
 
     def manifest(self) -> DataFrame:
-        """Committed drops: feed, source_file, landed_at, lines and run."""
+        """Committed drops: feed, source_file, landed_at, lines, version and run."""
         return store.read_once(self.spark, self.path("manifest"), MANIFEST_SCHEMA, "run")
 
     def every_leave_line(self) -> DataFrame:
         """Leave lines of all runs, also of runs that failed later on."""
         return store.read_once(self.spark, self.path("leave_log"), LEAVE_LOG_SCHEMA, "run")
 
-    def leave_log(self, run: str | None = None, current: DataFrame | None = None) -> DataFrame:
-        """The raw leave log: each drop's rows from its latest committed run.
-
-        ``current`` lists the drops (``source_file``) that the running run ``run``
-        loads; they count from this run.
-        """
-        runs = self.manifest().filter(F.col("feed") == "leave_feed").select("source_file", "run")
-        if current is not None:
-            runs = runs.unionByName(current.select("source_file", F.lit(run).alias("run")))
-        runs = runs.groupBy("source_file").agg(F.max("run").alias("run"))
+    def leave_log(self) -> DataFrame:
+        """The raw leave log: each drop's rows from its latest committed run."""
+        runs = (self.manifest().filter(F.col("feed") == "leave_feed")
+                .groupBy("source_file").agg(F.max("run").alias("run")))
         return (self.every_leave_line().join(runs, ["source_file", "run"], "left_semi")
                 .drop("run"))
 
@@ -96,33 +105,6 @@ class Warehouse:
         return history.apply_terminations(loaded, self.latest("terminations", TERMINATION_SCHEMA))
 
 
-def _leave_state(wh: Warehouse, run: str, leave_drops: DataFrame) -> DataFrame:
-    """The leave state after this run, recomputed only where the log changed.
-
-    A day's status depends only on the log lines of that (emp_id, date), and
-    the log changes only by this run's lines and by the earlier lines of
-    drops loaded again.  Those days are re-derived from the log (narrowed to
-    their date range, so Parquet statistics skip unrelated files); every
-    other day keeps its stored state.  The first run derives everything.
-    """
-    log = wh.leave_log(run, leave_drops)
-    stored = wh.latest("leave_state")
-    if stored is None:
-        return leave.leave_state(log)
-    lines = wh.every_leave_line()
-    replaced = lines.filter(F.col("run") != run).join(leave_drops, "source_file", "left_semi")
-    fresh = lines.filter(F.col("run") == run)
-    touched = (fresh.select("emp_id", "date").unionByName(replaced.select("emp_id", "date"))
-               .filter(F.col("date").isNotNull()).distinct())
-    bounds = touched.agg(F.min("date"), F.max("date")).first()
-    if bounds[0] is None:
-        return stored
-    in_range = log.filter(F.col("date").between(F.lit(bounds[0]), F.lit(bounds[1])))
-    recomputed = leave.leave_state(in_range.join(touched, ["emp_id", "date"], "left_semi"))
-    return (stored.join(touched, ["emp_id", "date"], "left_anti")
-            .unionByName(recomputed.select(stored.columns)))
-
-
 class WarehouseData(HrData):
     """The model as the daily loads published it in a warehouse folder.
 
@@ -172,99 +154,169 @@ class WarehouseData(HrData):
         return self._published("quotas").join(self.active, "emp_id", "left_semi")
 
 
-def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The landed lines of a feed; empty if none of its drops has arrived yet."""
-    path = f"{root.rstrip('/')}/{name}.parquet"
-    schema = StructType([*FEED_CSV_SCHEMAS[name].fields, StructField("source_file", StringType()),
-                         StructField("landed_at", TimestampType())])
-    if not store.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+@dataclass
+class Arrivals:
+    """What one run loads of a feed."""
+
+    drops: DataFrame      # new drops: source_file, landed_at, lines, version
+    lines: DataFrame      # their lines
+    replaced: DataFrame   # lines of their earlier versions, if they were loaded before
+    known: DataFrame      # the current lines of everything loaded, this run included
+    again: int            # how many of the drops were loaded before
+    late: bool            # whether one landed before a drop loaded earlier
+
+    def ids(self) -> DataFrame:
+        """Everyone whom the new lines name, or whom the replaced ones named."""
+        names = self.lines.select("emp_id").unionByName(self.replaced.select("emp_id"))
+        return names.select(parse_id("emp_id").alias("emp_id")).dropna().distinct()
+
+    def merged(self, stored: DataFrame | None, merge: Callable, derive: Callable,
+               in_order: bool = False) -> DataFrame:
+        """The stored rows after this run.
+
+        New drops are merged.  Lines that were replaced can't be taken out of merged rows, so
+        everyone they concern is derived anew from all lines; so it is after a late drop if
+        the order of drops matters.
+        """
+        if stored is None or not (self.again or in_order and self.late):
+            return merge(stored)
+        ids = self.ids().withColumnRenamed("emp_id", "_id")
+        theirs = self.known.join(ids, parse_id("emp_id") == F.col("_id"), "left_semi")
+        kept = stored.join(ids, F.col("emp_id") == F.col("_id"), "left_anti")
+        return kept.unionByName(derive(theirs).select(kept.columns))
 
 
-def new_drops(feed: DataFrame, name: str, loaded: DataFrame, run_at: dt.datetime,
-              replay: tuple[str, ...] = ()) -> DataFrame:
-    """Lines of drops landed before ``run_at`` not loaded yet, plus replayed drops.
+def arrivals(spark: SparkSession, root: str, wh: Warehouse, run: str, run_at: dt.datetime,
+             replay: tuple[str, ...] = ()) -> dict[str, Arrivals]:
+    """Per feed, the drops landed before ``run_at`` that aren't loaded yet, and ``replay``.
 
-    A drop is new if the manifest doesn't name it, however old it is.
+    A drop is new if the manifest doesn't name its version, however old it is.  The list of
+    drops is written down first, one row a drop, since every later step starts from it.
     """
-    done = (loaded.filter((F.col("feed") == name) & ~F.col("source_file").isin(*replay))
-            .select("source_file").distinct())
-    return landed_before(feed, run_at).join(done, "source_file", "left_anti")
+    loaded, listed = wh.manifest(), None
+    for name in FEEDS:
+        before = current_drops(loaded.filter(F.col("feed") == name)).select(
+            "source_file", F.col("version").alias("loaded"))
+        new = (F.col("landed_at") < F.lit(as_utc(run_at))) & (
+            ~F.col("version").eqNullSafe(F.col("loaded")) | F.col("source_file").isin(*replay))
+        part = (drop_versions(spark, root, name).join(before, "source_file", "left")
+                .select(F.lit(name).alias("feed"), "source_file", "landed_at", "lines",
+                        "version", "loaded", new.alias("new"))
+                .filter("new OR loaded IS NOT NULL"))
+        listed = part if listed is None else listed.unionByName(part)
+    store.write_once(listed.coalesce(1), wh.path(f"arrivals/run={run}"))
+    listed = store.read_once(spark, wh.path("arrivals"), ARRIVALS_SCHEMA, "run", [run])
+    facts = listed.groupBy("feed").agg(
+        F.count_if("new").alias("count"), F.count_if(F.expr("new AND loaded IS NOT NULL")).alias("again"),
+        F.expr("min(landed_at) FILTER (WHERE new) < max(landed_at) FILTER (WHERE NOT new)")
+        .alias("late")).filter(F.col("count") > 0)
+    found = {}
+    for fact in facts.collect():
+        drops = listed.filter(F.col("feed") == fact.feed)
+        new = drops.filter("new").select("source_file", "landed_at", "lines", "version")
+        earlier = drops.filter("new AND loaded IS NOT NULL").select(
+            "source_file", F.col("loaded").alias("version"))
+        known = drops.select("source_file", F.expr("IF(new, version, loaded)").alias("version"))
+        found[fact.feed] = Arrivals(
+            new, *(lines_of(spark, root, fact.feed, some) for some in (new, earlier, known)),
+            fact.again, bool(fact.late))
+    return found
 
 
 def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
-            replay: tuple[str, ...] = ()) -> dict:
+            replay: tuple[str, ...] = (), key_buckets: int = buckets.BUCKETS) -> dict:
     """One daily run at ``run_at``; returns the versions it published.
 
     ``root`` holds the feeds, such as the folder that ``sources.drops.ingest`` fills.
-    ``replay`` names drops (``source_file``) to load again.
+    ``replay`` names drops (``source_file``) to load again.  A table of employees is written
+    in ``key_buckets`` parts, chosen by its first run; later runs write only the parts of
+    employees whom their drops concern.
     """
     run_at = as_utc(run_at)
     # Runs are told apart by when they started, so a repeated run never meets old files.
     run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     wh = Warehouse(spark, folder)
-    loaded = wh.manifest()
-    drops = {name: new_drops(read_feed(spark, root, name), name, loaded, run_at, replay)
-             for name in FEEDS}
-    published = {}
-
-    def publish(name: str, df: DataFrame) -> DataFrame:
-        # An empty result keeps the previous version; before any version exists
-        # the (empty) result itself is what later steps read.
-        published[name] = store.publish(spark, df, wh.path(name))
-        latest = wh.latest(name)
-        return df if latest is None else latest
-
-    old_holidays = wh.latest("holidays")
-    hol_lines = drops["holiday_feed"].select("reason", "date")
-    if old_holidays is not None:
-        hol_lines = old_holidays.select("reason", "date").unionByName(hol_lines)
-    cal = publish("holidays", holidays.holiday_calendar(hol_lines))
-
-    incoming = employees.latest_drop_employees(drops["employee_feed"])
-    old_staff = wh.latest("employees")
-    publish("employees", incoming if old_staff is None
-            else employees.upsert_employees(old_staff, incoming))
-
-    old_periods = wh.latest("periods")
-    if old_periods is None:
-        periods = history.dedupe_periods(history.period_lines(drops["timeframe_feed"]))
-        hist = history.chain_history(periods)
-    else:
-        hist, periods = history.merge_history(wh.latest("history"), old_periods,
-                                              drops["timeframe_feed"])
-    publish("periods", periods)
-    publish("history", hist)
-    # Before any version exists the (empty) result is what the reports read.
-    hist = hist if wh.latest("history") is None else wh.history()
-    active = history.active_ids(hist)
-
-    publish("quotas", quotas.merge_quotas(wh.latest("quotas"), drops["quota_feed"]))
-
-    leave_drops = drops["leave_feed"].select("source_file").distinct()
-    store.write_once(leave.leave_lines(drops["leave_feed"]), wh.path(f"leave_log/run={run}"))
-    state = publish("leave_state", _leave_state(wh, run, leave_drops))
-    state = state.join(active, "emp_id", "left_semi")
-
-    day = run_at.date()
-    publish("reports/headcount", reports.headcount(hist, run_at))
-    year_end = dt.date(day.year, 12, 31)
-    publish("reports/upcoming_leave", reports.heavy_leave(
-        calendar.chargeable_leave(spark, state, cal, day, year_end),
-        calendar.working_days(spark, cal, day, year_end)))
+    new = arrivals(spark, root, wh, run, run_at, replay)
+    published = dict.fromkeys((*KEYED, "holidays", "reports/headcount", "reports/upcoming_leave"))
+
+    def renew(name: str, ids: DataFrame, build: Callable) -> None:
+        published[name] = buckets.update(spark, wh.path(name), ids, build, buckets=key_buckets)
+
+    def derive(name: str, base: str, ids: DataFrame, rows: Callable) -> None:
+        # Both tables lie in the same buckets, so these hold all that the rows depend on.
+        renew(name, ids, lambda stored: rows(buckets.read_near(spark, wh.path(base), ids)))
+
+    def load_holidays(feed: Arrivals) -> None:
+        published["holidays"] = store.publish(
+            spark, holidays.holiday_calendar(feed.known), wh.path("holidays"))
+
+    def load_employees(feed: Arrivals) -> None:
+        def upsert(stored: DataFrame | None) -> DataFrame:
+            latest = employees.latest_drop_employees(feed.lines)
+            return latest if stored is None else employees.upsert_employees(stored, latest)
+
+        renew("employees", feed.ids(), lambda stored: feed.merged(
+            stored, upsert, employees.latest_drop_employees, in_order=True))
+
+    def load_periods(feed: Arrivals) -> None:
+        def periods(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+            found = history.period_lines(lines).select(history.PERIOD_COLUMNS)
+            return history.dedupe_periods(found if stored is None else stored.unionByName(found))
+
+        ids = feed.ids()
+        renew("periods", ids, lambda stored: feed.merged(
+            stored, lambda stored: periods(feed.lines, stored), periods))
+        if published["periods"]:
+            derive("history", "periods", ids, history.chain_history)
+
+    def load_quotas(feed: Arrivals) -> None:
+        renew("quotas", feed.ids(), lambda stored: feed.merged(
+            stored, lambda stored: quotas.merge_quotas(stored, feed.lines),
+            lambda lines: quotas.merge_quotas(None, lines)))
+
+    def load_leave(feed: Arrivals) -> None:
+        lines, ids = leave.leave_lines(feed.lines), feed.ids()
+        store.write_once(lines, wh.path(f"leave_log/run={run}"))
+
+        def count_votes(stored: DataFrame | None) -> DataFrame:
+            votes = leave.drop_votes(lines)
+            return votes if stored is None else stored.join(
+                feed.drops, "source_file", "left_anti").unionByName(votes)
+
+        renew("leave_votes", ids, count_votes)
+        if published["leave_votes"]:
+            derive("leave_state", "leave_votes", ids, leave.state_of_votes)
+
+    # No table needs another feed's, so the loads run side by side.
+    loads = {"holiday_feed": load_holidays, "employee_feed": load_employees,
+             "timeframe_feed": load_periods, "quota_feed": load_quotas, "leave_feed": load_leave}
+    with ThreadPoolExecutor(len(loads)) as pool:
+        list(pool.map(lambda name: loads[name](new[name]), new))
+
+    hist = wh.history()
+    if hist is not None:
+        day, year_end = run_at.date(), dt.date(run_at.year, 12, 31)
+        published["reports/headcount"] = store.publish(
+            spark, reports.headcount(hist, run_at), wh.path("reports/headcount"))
+        cal = wh.latest("holidays", HOLIDAY_SCHEMA)
+        state = (wh.latest("leave_state", LEAVE_STATE_SCHEMA)
+                 .join(history.active_ids(hist), "emp_id", "left_semi"))
+        published["reports/upcoming_leave"] = store.publish(spark, reports.heavy_leave(
+            calendar.chargeable_leave(spark, state, cal, day, year_end),
+            calendar.working_days(spark, cal, day, year_end)), wh.path("reports/upcoming_leave"))
 
     manifest = None
-    for name, lines in drops.items():
-        part = (lines.groupBy("source_file")
-                .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines"))
-                .select(F.lit(name).alias("feed"), "source_file", "landed_at", "lines"))
+    for name, feed in new.items():
+        part = feed.drops.select(F.lit(name).alias("feed"), "source_file", "landed_at", "lines",
+                                 "version")
         manifest = part if manifest is None else manifest.unionByName(part)
-    store.write_once(manifest, wh.path(f"manifest/run={run}"))
+    if manifest is not None:
+        store.write_once(manifest, wh.path(f"manifest/run={run}"))
     return published
 
 
-def refresh_strikes(spark: SparkSession, folder: str, messages: DataFrame,
+def refresh_strikes(spark: SparkSession, folder: str,
+                    flagged: Callable[[dt.datetime | None, dt.datetime], DataFrame],
                     run_at: dt.datetime, policy: str = "rolling",
                     days: int = 31) -> dict:
     """The periodic strike job over a warehouse at ``run_at``.
@@ -274,9 +326,10 @@ def refresh_strikes(spark: SparkSession, folder: str, messages: DataFrame,
     replaces the strike table and adds new ten-strikers to the lasting table of
     terminations.  An empty strike table keeps the previous tables.  Under the rolling
     policy whoever reached ten live strikes since the last run is terminated, even if some
-    have expired; runs may lie up to ``days`` days apart.
-    ``messages`` are flagged topic messages (``sender``, ``timestamp``,
-    ``flag``), e.g. the streamed message history.
+    have expired by now and however long ago that run was.
+
+    ``flagged`` gives the flagged messages (``sender``, ``timestamp``) between two times,
+    such as ``HrData.flagged``; only the messages that the run needs are asked for.
     """
     run_at = as_utc(run_at)
     wh = Warehouse(spark, folder)
@@ -284,16 +337,19 @@ def refresh_strikes(spark: SparkSession, folder: str, messages: DataFrame,
     if hist is None:
         raise ValueError(f"no job history in {folder}")
     known = wh.latest("terminations")
-    if policy == "rolling" and known is not None:
-        # Terminations since a run up to ``days`` days ago, each with its own look-back.
-        start = as_utc(run_at.date() - dt.timedelta(days=2 * days))
-        messages = messages.filter(F.col("timestamp") >= F.lit(start))
-    flagged = strikes.flagged_events(messages.filter(F.col("timestamp") <= F.lit(run_at)))
+    since, last = None, wh.latest("strike_runs")
+    if policy == "rolling" and last is not None:
+        # A termination since the last run has a look-back of its own, and a message may
+        # have come in after a run that it precedes.
+        seconds = last.agg(F.unix_seconds(F.max("run_at"))).first()[0]
+        earliest = min(run_at, dt.datetime.fromtimestamp(seconds, dt.timezone.utc))
+        since = as_utc(earliest.date() - dt.timedelta(days=days + LATE_DAYS))
+    messages = flagged(since, run_at)
     if policy == "rolling":
-        counts = strikes.rolling_strikes(flagged, run_at, days)
-        struck = strikes.first_terminations(flagged, days)
+        counts = strikes.rolling_strikes(messages, run_at, days)
+        struck = strikes.first_terminations(messages, days)
     elif policy == "cooldown":
-        counts = strikes.monthly_cooldown(flagged, run_at)
+        counts = strikes.monthly_cooldown(messages, run_at)
         struck = counts.filter("terminated_at IS NOT NULL")
     else:
         raise ValueError(f"unknown policy {policy!r}")
@@ -301,21 +357,41 @@ def refresh_strikes(spark: SparkSession, folder: str, messages: DataFrame,
                                           wh.path("strikes"))}
     if published["strikes"] is None:
         return published
-    struck = (struck.join(wh.latest("strikes"), "sender", "left_semi")
-              .select(F.col("sender").alias("emp_id"), "terminated_at"))
+    # Whoever has no position yet is kept too: job periods often arrive months late.
+    struck = struck.select(F.col("sender").alias("emp_id"), "terminated_at")
     lasting = ((struck if known is None else known.unionByName(struck))
                .groupBy("emp_id").agg(F.min("terminated_at").alias("terminated_at")))
     published["terminations"] = store.publish(spark, lasting, wh.path("terminations"))
+    if policy == "rolling":
+        now = spark.createDataFrame([(run_at,)], "run_at timestamp")
+        store.publish(spark, now, wh.path("strike_runs"))
     return published
 
 
+def state_version(spark: SparkSession, folder: str) -> int:
+    """The version of the leave state that the latest run left."""
+    return buckets.versions(spark, Warehouse(spark, folder).path("leave_state"))[-1]
+
+
+def changed_leave_days(spark: SparkSession, folder: str, since: int) -> DataFrame:
+    """The active employees' days whose leave status differs from that in version ``since``.
+
+    A day without a status has NULL there.
+    """
+    wh = Warehouse(spark, folder)
+    days = buckets.changes(spark, wh.path("leave_state"), since, state_version(spark, folder),
+                           ["status"], ["emp_id", "date"])
+    return (days.join(history.active_ids(wh.history()), "emp_id", "left_semi")
+            .select("emp_id", "date", "old_status", "new_status"))
+
+
 def drop_accounts(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Per drop of the feeds in ``root``: its lines, and how many the warehouse accepts.
 
     A line that loses to another of its key still counts as accepted.  Leave and quota
     lines need an employee who is active in the warehouse ``folder``.
     """
-    feeds = {name: read_feed(spark, root, name) for name in FEEDS}
+    feeds = {name: lines_of(spark, root, name, drop_versions(spark, root, name)) for name in FEEDS}
     active = history.active_ids(WarehouseData(spark, folder).history)
     votes = leave.leave_lines(feeds["leave_feed"]).filter(
         F.col("date").isNotNull() & F.col("status").isin(leave.ACTIVE, leave.CANCELLED))

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType, IntegerType, LongType, StringType, StructField,
-    StructType)
+    StructType, TimestampType)
 
 from staffwise.functions.dates import as_utc
+from staffwise.sources import store
 
 # Feed tables and the other tables the jobs read.
 FEEDS = ("employee_feed", "timeframe_feed", "leave_feed", "quota_feed",
@@ -46,9 +47,77 @@ FEED_CSV_SCHEMAS = {
 }
 
 
+# What every line knows of its drop, and the text of a line that couldn't be read whole.
+LINE_FIELDS = [StructField("source_file", StringType()), StructField("landed_at", TimestampType())]
+MALFORMED = "malformed"
+REGISTER_SCHEMA = ("source_file string, landed_at timestamp, lines bigint, digest string, "
+                   "run string")
+
+
+def registered_drops(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Every version of a feed's drops that the intake into ``root`` has registered."""
+    return store.read_once(spark, f"{root.rstrip('/')}/register/{name}", REGISTER_SCHEMA, "run")
+
+
+def current_drops(registered: DataFrame) -> DataFrame:
+    """The latest version of each drop."""
+    columns = [c for c in registered.columns if c not in ("source_file", "run")]
+    return (registered.groupBy("source_file")
+            .agg(F.max(F.struct("run", *columns)).alias("_last")).select("source_file", "_last.*"))
+
+
+def stored_lines(spark: SparkSession, root: str, name: str,
+                 runs: list[str] | None = None) -> DataFrame:
+    """The lines that intake runs stored, replaced ones included, with their ``run``."""
+    schema = StructType([*FEED_CSV_SCHEMAS[name].fields, *LINE_FIELDS,
+                         StructField(MALFORMED, StringType()), StructField("run", StringType())])
+    return store.read_once(spark, f"{root.rstrip('/')}/{name}.parquet", schema, "run", runs)
+
+
+def drop_versions(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """(source_file, landed_at, lines, version) of each current drop of a feed.
+
+    ``root`` is a folder that the intake fills, or one with a plain table of the feed, whose
+    drops have the version ``''``.  Without either there are none.
+    """
+    if store.exists(spark, f"{root.rstrip('/')}/register/{name}"):
+        return current_drops(registered_drops(spark, root, name)).select(
+            "source_file", "landed_at", "lines", F.col("run").alias("version"))
+    return (_plain_lines(spark, root, name).groupBy("source_file")
+            .agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("lines"))
+            .withColumn("version", F.lit("")))
+
+
+def _plain_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
+    schema = StructType([*FEED_CSV_SCHEMAS[name].fields, *LINE_FIELDS])
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    return (spark.read.schema(schema).parquet(path) if store.exists(spark, path)
+            else spark.createDataFrame([], schema))
+
+
+def lines_of(spark: SparkSession, root: str, name: str, drops: DataFrame) -> DataFrame:
+    """The lines of some ``drops`` (source_file, version), replaced versions included.
+
+    Of a feed that the intake keeps, only the runs that brought these drops are read.
+    """
+    if store.exists(spark, f"{root.rstrip('/')}/register/{name}"):
+        drops = drops.select("source_file", F.col("version").alias("run"))
+        runs = [row.run for row in drops.select("run").distinct().collect()]
+        lines = stored_lines(spark, root, name, runs).join(drops, ["source_file", "run"], "left_semi")
+    else:
+        lines = _plain_lines(spark, root, name).join(drops, "source_file", "left_semi")
+    return lines.select(*FEED_CSV_SCHEMAS[name].fieldNames(), "source_file", "landed_at")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of a data folder, stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """One table of a data folder, stored as ``<root>/<name>.parquet``.
+
+    Of a feed that the intake keeps, these are the current lines.
+    """
+    root = root.rstrip("/")
+    if name in FEEDS and store.exists(spark, f"{root}/register/{name}"):
+        return lines_of(spark, root, name, drop_versions(spark, root, name))
+    return spark.read.parquet(f"{root}/{name}.parquet")
 
 
 def landed_before(feed: DataFrame, instant: dt.datetime | None) -> DataFrame:

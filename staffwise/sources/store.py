@@ -13,30 +13,31 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return fs.exists(jpath)
 
 
 def committed(spark: SparkSession, path: str) -> bool:
     """A folder written by a Spark job that committed."""
-    fs, jpath = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    fs, jpath = file_system(spark, path.rstrip("/") + "/_SUCCESS")
     return fs.exists(jpath)
 
 
 def _tries(spark: SparkSession, folder: str) -> list[str]:
     """Committed attempts at one write-once folder, at most one unless two writers raced."""
-    fs, jpath = _fs(spark, folder)
+    fs, jpath = file_system(spark, folder)
     if not fs.exists(jpath):
         return []
     paths = sorted(s.getPath().toString() for s in fs.listStatus(jpath)
@@ -56,15 +57,18 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     return True
 
 
-def read_once(spark: SparkSession, table: str, schema: str, partition: str) -> DataFrame:
+def read_once(spark: SparkSession, table: str, schema: str | StructType, partition: str,
+              values: list[str] | None = None) -> DataFrame:
     """All committed write-once folders ``<table>/<partition>=...``; empty if there are none.
 
-    ``schema`` includes the partition column.
+    ``schema`` includes the partition column, and ``values`` names the folders to read.
     """
-    fs, jpath = _fs(spark, table)
-    parts = fs.listStatus(jpath) if fs.exists(jpath) else []
-    paths = [path for part in parts if part.getPath().getName().startswith(f"{partition}=")
-             for path in _tries(spark, part.getPath().toString())]
+    fs, jpath = file_system(spark, table)
+    parts = ([f"{table}/{partition}={value}" for value in values] if values is not None
+             else [part.getPath().toString() for part in fs.listStatus(jpath)
+                   if part.getPath().getName().startswith(f"{partition}=")] if fs.exists(jpath)
+             else [])
+    paths = [path for part in parts for path in _tries(spark, part)]
     if not paths:
         return spark.createDataFrame([], schema)
     read = spark.read.schema(schema).option("basePath", table).parquet(*paths)
@@ -72,7 +76,7 @@ def read_once(spark: SparkSession, table: str, schema: str, partition: str) -> D
 
 
 def _attempts(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
-    fs, jpath = _fs(spark, table)
+    fs, jpath = file_system(spark, table)
     if not fs.exists(jpath):
         return []
     found = []
@@ -138,10 +142,10 @@ def publish(spark: SparkSession, df: DataFrame, table: str) -> int | None:
     name = uuid.uuid4().hex[:8]
     path = f"{table.rstrip('/')}/new-{name}"
     df.write.parquet(path)
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     if spark.read.schema(df.schema).parquet(path).isEmpty():
         fs.delete(jpath, True)
         return None
-    if not fs.rename(jpath, _fs(spark, f"{table.rstrip('/')}/{_PREFIX}{version:012d}-{name}")[1]):
+    if not fs.rename(jpath, file_system(spark, f"{table.rstrip('/')}/{_PREFIX}{version:012d}-{name}")[1]):
         raise OSError(f"could not publish {path}")
     return version

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staffwise.functions.dates import utc_date
 from staffwise.operators.messages import flag_messages, message_counts
-from staffwise.sources import store
+from staffwise.sources import buckets
 from staffwise.sources.feeds import ANY_AGE
 from staffwise.sources.topic import RECORD_KEY, parse_records
 
@@ -105,19 +105,20 @@ def start_message_counts(flagged: DataFrame, table: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep per-id flagged sent/received counts current after every trigger.
 
-    A streaming aggregation in update mode emits the ids whose counts changed;
-    each micro-batch merges them into the next version of ``table``, written
-    under the batch id so that a replayed batch rewrites the same version.
+    A streaming aggregation in update mode emits the ids whose counts changed; each
+    micro-batch renews their buckets of ``table`` in a version numbered by the batch, so a
+    replayed batch finds its version and changes nothing.
     """
     spark = flagged.sparkSession
     counts = message_counts(flagged)
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        previous = store.read_version(spark, table, below=batch_id)
-        merged = updates if previous is None else (
-            previous.join(updates.select("emp_id"), "emp_id", "left_anti")
-            .unionByName(updates))
-        store.write_version(merged, table, batch_id)
+        # Kept while it is used twice, so that the batch isn't aggregated again.
+        updates.persist()
+        buckets.update(spark, table, updates, lambda stored: updates if stored is None else (
+            stored.join(updates.select("emp_id"), "emp_id", "left_anti").unionByName(updates)),
+            number=batch_id)
+        updates.unpersist()
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
@@ -126,7 +127,7 @@ def start_message_counts(flagged: DataFrame, table: str, checkpoint: str,
 
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
     """The latest committed counts, or an empty table before the first batch."""
-    latest = store.read_version(spark, table)
+    latest = buckets.read_version(spark, table)
     if latest is None:
         return spark.createDataFrame([], "emp_id bigint, sent bigint, received bigint")
     return latest.select("emp_id", F.col("sent").cast("long"), F.col("received").cast("long"))

@@ -121,14 +121,14 @@ def test_terminations_survive_later_history_loads(spark):
         return {r.emp_id for r in hist.filter("status = 'ACTIVE'").collect()}
 
     before = open_rows()
-    loaders.refresh_strikes(spark, folder, HrData(spark, root).messages, second)
+    loaders.refresh_strikes(spark, folder, HrData(spark, root).flagged, second)
     # Enrolment: every employee open when the job ran has a strike-table row.
     assert {r.sender for r in wh.latest("strikes").collect()} == before
     struck = wh.latest("strikes").filter("terminated_at IS NOT NULL").select("sender")
     closed = {r.sender for r in struck.collect()}
     assert closed and not closed & open_rows()
     # Later strike runs under either policy and a replay of everyone's periods keep them.
-    messages = HrData(spark, root).messages
+    messages = HrData(spark, root).flagged
     loaders.refresh_strikes(spark, folder, messages, second + dt.timedelta(days=40))
     loaders.refresh_strikes(spark, folder, messages, second, policy="cooldown")
     replay = tuple(r.source_file for r in wh.manifest().filter("feed = 'timeframe_feed'").collect())
