@@ -38,3 +38,32 @@ def chargeable_leave(spark: SparkSession, state: DataFrame, holidays: DataFrame,
                          & F.col("date").between(F.lit(start), F.lit(end)))
             .join(calendar, "date", "left_semi")
             .select("emp_id", "date"))
+
+
+def working_day_numbers(spark: SparkSession, holidays: DataFrame,
+                        start: dt.date, end: dt.date) -> DataFrame:
+    """(date, number): how many working days lie between ``start`` and each date up to ``end``.
+
+    The day before ``start`` has 0.  The working days of any range are then the difference
+    of two numbers, see ``working_days_between``.
+    """
+    day = dt.timedelta(days=1)
+    found = working_days(spark, holidays, start, end).agg(
+        F.concat(F.array(F.lit(start - day)), F.array_sort(F.collect_list("date"))).alias("days"))
+    following = F.coalesce(F.get("days", F.col("number") + 1), F.lit(end + day))
+    return (found.select("days", F.posexplode("days").alias("number", "day"))
+            .select(F.explode(F.sequence("day", F.date_sub(following, 1))).alias("date"), "number"))
+
+
+def working_days_between(ranges: DataFrame, numbers: DataFrame, first: str, last: str) -> DataFrame:
+    """``ranges`` with ``working_days``, the number from date ``first`` to ``last`` inclusive.
+
+    Both dates must lie in the range of ``numbers``, which has a row per day, so Spark
+    broadcasts it by its size.
+    """
+    until = numbers.select(F.col("date").alias("_last"), F.col("number").alias("_until"))
+    before = numbers.select(F.date_add("date", 1).alias("_first"), F.col("number").alias("_before"))
+    return (ranges.join(until, F.col(last) == F.col("_last"))
+            .join(before, F.col(first) == F.col("_first"))
+            .withColumn("working_days", F.col("_until") - F.col("_before"))
+            .drop("_last", "_until", "_first", "_before"))

@@ -110,6 +110,42 @@ def merge_history(stored_history: DataFrame, stored_periods: DataFrame,
     return history, periods
 
 
+def load_changes(lines: DataFrame) -> DataFrame:
+    """(loaded_at, emp_id, start_date, change, old and new values) of each history row that a
+    load added, removed or changed.
+
+    ``lines`` are period lines; those with equal ``landed_at`` are one load.  An employee's
+    history depends on the own lines only, so each is followed through the own loads, all
+    employees at once: per load one row for each start date known by then.  Their number is
+    bounded by the dates spanned, not by the lines.
+    """
+    rest = ["end_date", "salary", "designation"]
+    rank = F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(_best_of_one_start())],
+                    *[F.col(c).alias(f"_{c}") for c in rest])
+    best = (lines.filter("landed_at IS NOT NULL").groupBy("emp_id", "start_date", "landed_at")
+            .agg(F.min(rank).alias("row")))
+    loads = best.groupBy("emp_id").agg(F.collect_set("landed_at").alias("loads"))
+    later = F.explode(F.filter("loads", lambda at: at >= F.col("landed_at")))
+    following = Window.partitionBy("emp_id", "loaded_at").orderBy("start_date")
+    end = F.coalesce(F.lead("start_date").over(following), F.col("row._end_date"))
+    known = (best.join(loads, "emp_id").withColumn("loaded_at", later)
+             .groupBy("emp_id", "loaded_at", "start_date").agg(F.min("row").alias("row"))
+             .withColumn("end", end))
+    # A period without length is no row of the history.
+    row = F.when(F.col("end").isNull() | (F.col("end") != F.col("start_date")), F.struct(
+        F.col("row._designation").alias("designation"), F.col("end").alias("end_date"),
+        F.col("row._salary").alias("salary")))
+    loaded = Window.partitionBy("emp_id", "start_date").orderBy("loaded_at")
+    compared = (known.withColumn("new", row).withColumn("old", F.lag("new").over(loaded))
+                .filter("NOT old <=> new"))
+    return compared.select(
+        "loaded_at", "emp_id", "start_date",
+        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+        .otherwise("changed").alias("change"),
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in ("designation", "end_date", "salary")
+          for side in ("old", "new")])
+
+
 def active_ids(history: DataFrame) -> DataFrame:
     """Employees holding an open (ACTIVE) period, past or future start."""
     return history.filter(F.col("status") == ACTIVE).select("emp_id").distinct()

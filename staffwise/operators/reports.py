@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staffwise.functions.dates import as_utc
 from staffwise.functions.text import alert_message
+from staffwise.operators import calendar
 from staffwise.operators.history import positions_at
 
 USAGE_COLUMNS = ["emp_id", "leave_count", "leave_quota", "used_percent"]
@@ -172,3 +173,33 @@ def leave_balance(chargeable: DataFrame, quotas: DataFrame, year: int) -> DataFr
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
                     (F.col("leave_quota") - F.coalesce("taken", F.lit(0))).cast("long")
                     .alias("remaining")))
+
+
+def absence_rate(history: DataFrame, taken: DataFrame, numbers: DataFrame,
+                 first: dt.date, last: dt.date) -> DataFrame:
+    """Leave taken against working days in post, per month in ``[first, last]`` and designation.
+
+    ``taken`` is chargeable leave (emp_id, date) and ``numbers`` the working-day numbers of
+    the range.  Who moves within a month counts on each side for the days held.
+    """
+    until = F.coalesce(F.date_sub("end_date", 1), F.lit(last))
+    begin, end = F.greatest("start_date", F.lit(first)), F.least(until, F.lit(last))
+    month = F.explode(F.sequence(F.trunc("begin", "month"), F.trunc("end", "month"),
+                                 F.expr("INTERVAL 1 MONTH")))
+    # Most periods cover whole months, so few different ranges are left to look up.
+    held = (history.select("designation", begin.alias("begin"), end.alias("end"))
+            .filter("begin <= end").select("designation", "begin", "end", month.alias("month"))
+            .groupBy("designation", "month", F.greatest("begin", "month").alias("begin"),
+                     F.least("end", F.last_day("month")).alias("end"))
+            .agg(F.count("*").alias("employees")))
+    days = calendar.working_days_between(held, numbers, "begin", "end").select(
+        "month", "designation", (F.col("employees") * F.col("working_days")).alias("employee_days"),
+        F.lit(0).alias("leave_days"))
+    leave = (taken.join(history, "emp_id")
+             .filter("start_date <= date AND (end_date IS NULL OR date < end_date)")
+             .select(F.trunc("date", "month").alias("month"), "designation",
+                     F.lit(0).alias("employee_days"), F.lit(1).alias("leave_days")))
+    return (days.unionByName(leave).groupBy("month", "designation")
+            .agg(F.sum("employee_days").alias("employee_days"), F.sum("leave_days").alias("leave_days"))
+            .filter("employee_days > 0")
+            .withColumn("absence_percent", 100 * F.col("leave_days") / F.col("employee_days")))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from staffwise.functions.dates import as_utc, day_start_ts, utc_date
 from staffwise.functions.ladder import STEPS, salary_ladder
 
+RECORD = ["topic", "partition", "offset"]
 TERMINAL = STEPS  # strikes at which an employee is terminated
 STRIKE_TABLE_COLUMNS = (["sender", "actual_salary"] + [f"strike{i}" for i in range(1, 11)]
                         + ["current_salary", "num_of_strikes", "terminated_at"])
@@ -88,6 +89,47 @@ def first_terminations(flagged: DataFrame, days: int = 31) -> DataFrame:
             .groupBy("sender").agg(F.min("timestamp").alias("terminated_at")))
 
 
+def live_strikes(messages: DataFrame, days: int = 31) -> DataFrame:
+    """Each flagged message with its sender's live ``strikes`` then, and whether they terminate.
+
+    ``messages`` has the record key, ``sender`` and ``timestamp``; equal records count once.
+    Live are the messages since 00:00 UTC ``days`` days before, up to ten.  The tenth
+    terminates its sender, whose later messages have no row.  Messages of one instant have
+    equal strikes.
+
+    No day before a termination holds ten messages, so the ten first times of each day
+    decide, and a busy sender brings few rows to the window.
+    """
+    daily = Window.partitionBy("sender", "day").orderBy("timestamp")
+    last_ten = Window.partitionBy("sender").orderBy("timestamp").rowsBetween(1 - TERMINAL, 0)
+    since = day_start_ts(F.date_add(utc_date("timestamp"), -days))
+    live = F.aggregate(F.filter("last", lambda x: x["timestamp"] >= F.col("since")), F.lit(0),
+                       lambda total, x: total + x["n"])
+    counted = (messages.withColumn("day", utc_date("timestamp"))
+               .withColumn("_rank", F.rank().over(daily)).filter(F.col("_rank") <= TERMINAL)
+               .groupBy("sender", "timestamp").agg(F.collect_set(F.struct(*RECORD)).alias("records"))
+               .withColumn("n", F.size("records"))
+               .withColumn("last", F.collect_list(F.struct("timestamp", "n")).over(last_ten))
+               .withColumn("since", since).withColumn("strikes", F.least(live, F.lit(TERMINAL))))
+    end = F.min(F.when(F.col("strikes") >= TERMINAL, F.col("timestamp"))).over(
+        Window.partitionBy("sender"))
+    return (counted.withColumn("_end", end)
+            .filter(F.col("_end").isNull() | (F.col("timestamp") <= F.col("_end")))
+            .select(F.explode("records").alias("r"), "sender", "timestamp", "strikes")
+            .select("r.*", "sender", "timestamp", "strikes",
+                    (F.col("strikes") >= TERMINAL).alias("terminated")))
+
+
+def priced_notices(notices: DataFrame, history: DataFrame) -> DataFrame:
+    """``live_strikes`` of senders in an open position, with their salary before and after."""
+    pay = (history.filter(F.col("status") == "ACTIVE")
+           .select(F.col("emp_id").alias("sender"), F.col("salary").cast("long").alias("actual_salary")))
+    return notices.join(pay, "sender").select(
+        *RECORD, "sender", "timestamp", "strikes", "actual_salary",
+        (F.col("actual_salary") * F.pow(F.lit(0.9), F.col("strikes"))).alias("new_salary"),
+        "terminated")
+
+
 def termination_ledger(history: DataFrame, terminations: DataFrame) -> DataFrame:
     """The open position that each termination (sender, terminated_at) closes, and its end."""
     return (history.filter(F.col("status") == "ACTIVE")
@@ -157,6 +199,14 @@ def month_buckets(flagged: DataFrame) -> DataFrame:
         "sender", "month", "n", "n_at_start", "first_ts")
 
 
+def merge_month_buckets(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The month buckets of two sets of messages that have none in common."""
+    times = F.array_sort(F.flatten(F.collect_list("first_ts")))
+    return stored.unionByName(new).groupBy("sender", "month").agg(
+        F.sum("n").alias("n"), F.sum("n_at_start").alias("n_at_start"),
+        F.slice(times, 1, TERMINAL).alias("first_ts"))
+
+
 def _per_sender(buckets: DataFrame) -> DataFrame:
     """Per sender: first message time and month, and a month -> bucket map.
 

@@ -69,6 +69,22 @@ SELECT emp_id, sum(s) AS sent, sum(r) AS received FROM (
 GROUP BY emp_id"""
 MESSAGE_COUNTS_STREAM_SQL = MESSAGE_COUNTS_SQL
 
+STRIKE_NOTICES_SQL = f"""{_BASE},
+mine AS (
+  SELECT topic, partition, "offset", sender, timestamp,
+         CAST(timestamp AS DATE) - INTERVAL 31 DAY AS since
+  FROM msgs WHERE flag AND sender IN (SELECT emp_id FROM active_ids)),
+live AS (
+  SELECT m.*, (SELECT least(count(*), 10) FROM mine e
+               WHERE e.sender = m.sender AND e.timestamp BETWEEN m.since AND m.timestamp) AS strikes
+  FROM mine m),
+ends AS (SELECT sender, min(timestamp) AS ended FROM live WHERE strikes >= 10 GROUP BY sender)
+SELECT topic, partition, "offset", l.sender, timestamp, strikes, salary AS actual_salary,
+       salary * power(0.9, strikes) AS new_salary, strikes >= 10 AS terminated
+FROM live l LEFT JOIN ends e ON e.sender = l.sender
+JOIN job_history h ON h.emp_id = l.sender AND status = 'ACTIVE'
+WHERE ended IS NULL OR timestamp <= ended"""
+
 ROLLING_CTE_SQL = """
 windowed AS (
   SELECT sender, timestamp,

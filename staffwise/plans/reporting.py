@@ -95,6 +95,16 @@ def _usage_cte(name: str, until: str) -> str:
 
 _BASE = f"WITH {JOB_HISTORY_CTES_SQL}, {LEAVE_CTES_SQL}"
 
+ABSENCE_RATE_SQL = f"""{_BASE}, {_working_days_cte('wd', '2023-01-01', '2024-12-31')},
+held AS (
+  SELECT h.emp_id, wd.date, h.designation, s.emp_id IS NOT NULL AS away
+  FROM wd JOIN job_history h ON h.start_date <= wd.date AND (h.end_date IS NULL OR wd.date < h.end_date)
+  LEFT JOIN leave_state s ON s.emp_id = h.emp_id AND s.date = wd.date AND s.status = 'ACTIVE'
+  WHERE h.emp_id IN (SELECT emp_id FROM active_ids))
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, designation, count(*) AS employee_days,
+       count(*) FILTER (WHERE away) AS leave_days,
+       100.0 * count(*) FILTER (WHERE away) / count(*) AS absence_percent
+FROM held GROUP BY ALL"""
 LEAVE_LOG_SQL = f"{_BASE} SELECT * FROM leave_log"
 LEAVE_VOTES_SQL = (f"{_BASE} SELECT emp_id, date, active_votes, cancelled_votes, "
                    "CASE WHEN cancelled_votes >= active_votes THEN 'CANCELLED' "
@@ -355,3 +365,13 @@ def leave_balance(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) ->
     taken = calendar.chargeable_leave(spark, data.leave_state, data.holidays,
                                       dt.date(day.year, 1, 1), day)
     return reports.leave_balance(taken, data.quotas, day.year)
+
+
+def absence_rate(spark: SparkSession, root: str, first: dt.date = dt.date(2023, 1, 1),
+                 last: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Monthly leave days per designation against the working days its employees were in post."""
+    data = HrData(spark, root)
+    return reports.absence_rate(
+        data.history.join(data.active, "emp_id", "left_semi"),
+        calendar.chargeable_leave(spark, data.leave_state, data.holidays, first, last),
+        calendar.working_day_numbers(spark, data.holidays, first, last), first, last)

@@ -12,12 +12,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffwise.operators.messages import daily_summary
+from staffwise.operators.messages import daily_summary, flag_messages
 from staffwise.operators.reports import report_instant
 from staffwise.plans.context import HrData
 from staffwise.plans.people import REPORT_DAY
 from staffwise.session import run_dir
 from staffwise.sources.feeds import MESSAGES
+from staffwise.sources.topic import parse_records
 from staffwise.streaming import messages as message_streams
 from staffwise.streaming import strikes as strike_streams
 
@@ -63,7 +64,18 @@ def stream_strikes(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) ->
     data = HrData(spark, root)
     folder = run_dir(spark, "strike-stream")
     query = strike_streams.start_strike_stream(
-        _flagged_stream(data), f"{folder}/events", f"{folder}/checkpoint")
+        _flagged_stream(data), f"{folder}/months", f"{folder}/checkpoint")
     query.awaitTermination()
-    return strike_streams.strike_table_at(spark, f"{folder}/events", data.history,
+    return strike_streams.strike_table_at(spark, f"{folder}/months", data.history,
                                           report_instant(day))
+
+
+def strike_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Stream a notice to the sender of each flagged message: live strikes and reduced salary."""
+    data = HrData(spark, root)
+    folder = run_dir(spark, "strike-notices")
+    records = message_streams.record_stream(spark, f"{root.rstrip('/')}/{MESSAGES}.parquet")
+    # Notices know their records, so repeated ones need not be found before.
+    flagged = flag_messages(parse_records(records), data.lexicon_words)
+    strike_streams.start_notices(flagged, f"{folder}/notices", f"{folder}/checkpoint").awaitTermination()
+    return strike_streams.read_notices(spark, f"{folder}/notices", data.history)

@@ -9,16 +9,23 @@ functions, so streaming and batch results agree.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staffwise.functions.dates import utc_date
 from staffwise.operators.messages import flag_messages, message_counts
 from staffwise.sources import buckets
 from staffwise.sources.feeds import ANY_AGE
-from staffwise.sources.topic import RECORD_KEY, parse_records
+from staffwise.sources.topic import parse_records
+
+# Offsets that share one piece of state and are checked by one task.
+BLOCK = 1 << 14
 
 HISTORY_COLUMNS = ["topic", "partition", "offset", "sender", "receiver", "message",
                    "timestamp", "flag"]
@@ -59,22 +66,39 @@ def kafka_record_stream(spark: SparkSession, servers: str, topic: str,
                                 F.col("timestamp").alias("kafka_ts"), "key", "value")
 
 
-def flagged_stream(records: DataFrame, words: list[str],
-                   dedup_watermark: str | None = None) -> DataFrame:
-    """Each record once, parsed and flagged.
+def _unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The records of one block of offsets that came neither before nor twice now."""
+    seen = np.zeros(BLOCK, bool)
+    for start, end in zip(*(state.get if state.exists else ((), ()))):
+        seen[start:end] = True
+    for records in batches:
+        place = records["offset"].to_numpy() % BLOCK
+        fresh = ~seen[place] & ~records["offset"].duplicated().to_numpy()
+        seen[place] = True
+        yield records[fresh].drop(columns="block", errors="ignore")
+    edges = np.flatnonzero(np.diff(seen, prepend=False, append=False))
+    state.update((edges[::2].tolist(), edges[1::2].tolist()))
+
+
+def distinct_stream(records: DataFrame) -> DataFrame:
+    """Each record of a stream once, however late or often it comes.
 
-    Without ``dedup_watermark`` the record keys seen so far are kept in state
-    for good, which is exact whatever the lateness (use the RocksDB state
-    store at scale).  With it, state is bounded by the watermark on the
-    record time; records later than the watermark are then dropped, so the
-    delay must exceed the topic's lateness.
+    State holds ranges of offsets instead of every record's key.  Offsets have few gaps, so
+    a block of them, once it has come in, takes a single range.  Blocks are independent, so
+    a busy topic partition is spread over all tasks.
     """
-    if dedup_watermark is None:
-        unique = records.dropDuplicates(RECORD_KEY)
-    else:
-        unique = (records.withWatermark("kafka_ts", dedup_watermark)
-                  .dropDuplicatesWithinWatermark(RECORD_KEY))
-    return flag_messages(parse_records(unique), words).select(HISTORY_COLUMNS)
+    # As a number, since pandas would turn times into the session's time zone.
+    numbered = records.withColumn("kafka_ts", F.unix_micros("kafka_ts"))
+    return (numbered.withColumn("block", F.floor(F.col("offset") / BLOCK))
+            .groupBy("topic", "partition", "block")
+            .applyInPandasWithState(_unseen, numbered.schema, "starts array<int>, ends array<int>",
+                                    "append", GroupStateTimeout.NoTimeout)
+            .withColumn("kafka_ts", F.timestamp_micros("kafka_ts")))
+
+
+def flagged_stream(records: DataFrame, words: list[str]) -> DataFrame:
+    """Each record once, parsed and flagged."""
+    return flag_messages(parse_records(distinct_stream(records)), words).select(HISTORY_COLUMNS)
 
 
 def start_message_history(flagged: DataFrame, history_path: str, checkpoint: str,
@@ -105,23 +129,18 @@ def start_message_counts(flagged: DataFrame, table: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep per-id flagged sent/received counts current after every trigger.
 
-    A streaming aggregation in update mode emits the ids whose counts changed; each
-    micro-batch renews their buckets of ``table`` in a version numbered by the batch, so a
-    replayed batch finds its version and changes nothing.
+    Each micro-batch adds its messages to the buckets of ``table`` that they concern, in a
+    version numbered by the batch, so a replayed batch finds its version and changes nothing.
     """
-    spark = flagged.sparkSession
-    counts = message_counts(flagged)
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        # Kept while it is used twice, so that the batch isn't aggregated again.
-        updates.persist()
-        buckets.update(spark, table, updates, lambda stored: updates if stored is None else (
-            stored.join(updates.select("emp_id"), "emp_id", "left_anti").unionByName(updates)),
-            number=batch_id)
-        updates.unpersist()
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
-              .option("checkpointLocation", checkpoint))
+    def add(messages: DataFrame, batch_id: int) -> None:
+        # Kept while it is used twice, so that the batch isn't read and flagged again.
+        counts = message_counts(messages).persist()
+        buckets.update(messages.sparkSession, table, counts, lambda stored: counts if stored is None
+                       else stored.unionByName(counts).groupBy("emp_id").agg(
+                           *[F.sum(c).alias(c) for c in ("sent", "received")]), number=batch_id)
+        counts.unpersist()
+
+    writer = flagged.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

@@ -1,36 +1,83 @@
-"""Streaming strike table under the monthly cooldown policy.
+"""Strikes and notices kept current while flagged messages arrive.
 
-The stream appends the sender and time of every flagged message to a table of its own,
-which holds the few flagged messages only; nothing stored is written again.  Strikes are
-computed from that table when they are read, by the same code as in the batch job, so
-they are right at any instant, whatever order the messages came in and whoever was
-employed when they did.
+Both are tables in buckets of senders.  A trigger renews only the buckets whose senders it
+brings messages of, and reads no older messages: what is stored for a sender is bounded by
+the policy, not by how much the sender writes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staffwise.functions.dates import as_utc
 from staffwise.operators import strikes
+from staffwise.sources import buckets
 
-EVENT_SCHEMA = "sender bigint, timestamp timestamp"
+MONTH_SCHEMA = "sender bigint, month date, n bigint, n_at_start bigint, first_ts array<timestamp>"
+NOTICE_SCHEMA = ("topic string, partition int, offset bigint, sender bigint, timestamp timestamp, "
+                 "strikes int, terminated boolean")
 
 
-def start_strike_stream(flagged: DataFrame, events: str, checkpoint: str,
+def _keep(flagged: DataFrame, table: str, checkpoint: str, trigger: dict | None,
+          prepare: Callable[[DataFrame], DataFrame],
+          merge: Callable[[DataFrame, DataFrame], DataFrame]) -> StreamingQuery:
+    """Merge each batch of flagged messages into the rows of its senders.
+
+    A version is numbered by its batch, so a batch that is repeated changes nothing.
+    """
+    def renew(batch: DataFrame, batch_id: int) -> None:
+        # Kept while it is used twice, so that the batch isn't read and flagged again.
+        new = prepare(batch.filter("flag")).persist()
+        buckets.update(batch.sparkSession, table, new,
+                       lambda stored: merge(new.limit(0) if stored is None else stored, new),
+                       key="sender", number=batch_id)
+        new.unpersist()
+
+    writer = flagged.writeStream.foreachBatch(renew).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def start_strike_stream(flagged: DataFrame, table: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Append flagged messages of the stream ``flagged`` to the table ``events``."""
-    writer = (flagged.filter(F.col("flag")).select("sender", "timestamp")
-              .writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start(events)
+    """Keep each sender's months under the cooldown policy: a count and the ten first times."""
+    return _keep(flagged, table, checkpoint, trigger, strikes.month_buckets,
+                 strikes.merge_month_buckets)
 
 
-def strike_table_at(spark: SparkSession, events: str, history: DataFrame,
+def strike_table_at(spark: SparkSession, table: str, history: DataFrame,
                     instant: dt.datetime) -> DataFrame:
     """The strike table priced from the streamed messages up to ``instant``."""
-    flagged = spark.read.schema(EVENT_SCHEMA).parquet(events)
-    return strikes.strike_table(history, strikes.monthly_cooldown(flagged, instant))
+    months = buckets.read_version(spark, table)
+    if months is None:
+        months = spark.createDataFrame([], MONTH_SCHEMA)
+    # Ten messages in a month are terminal, so the ten first times tell all of its strikes.
+    times = F.filter("first_ts", lambda t: t <= F.lit(as_utc(instant)))
+    until = (months.withColumn("first_ts", times).filter(F.size("first_ts") > 0)
+             .withColumn("n", F.size("first_ts").cast("long")))
+    return strikes.strike_table(history, strikes.cooldown_from_buckets(until, instant))
+
+
+def start_notices(flagged: DataFrame, table: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Keep a notice for each flagged message with its sender's live strikes at that time.
+
+    A late message corrects the notices after it.  ``flagged`` may repeat records.
+    """
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return strikes.live_strikes(stored.select(new.columns).unionByName(new))
+
+    return _keep(flagged, table, checkpoint, trigger,
+                 lambda batch: batch.select(*strikes.RECORD, "sender", "timestamp"), merge)
+
+
+def read_notices(spark: SparkSession, table: str, history: DataFrame) -> DataFrame:
+    """The notices of senders in an open position, with what the strikes leave of their salary."""
+    notices = buckets.read_version(spark, table)
+    if notices is None:
+        notices = spark.createDataFrame([], NOTICE_SCHEMA)
+    return strikes.priced_notices(notices, history)

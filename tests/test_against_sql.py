@@ -2,7 +2,7 @@
 
 import pytest
 
-from staffwise.plans import alerts, conduct, loaders, people, reporting, streams
+from staffwise.plans import alerts, audit, conduct, loaders, people, reporting, streams
 from tests.helpers import assert_same, data_root, duck
 
 JOBS = [
@@ -54,6 +54,12 @@ JOBS = [
     (streams.message_history_by_day, conduct.MESSAGE_HISTORY_BY_DAY_SQL),
     (streams.message_counts_stream, conduct.MESSAGE_COUNTS_SQL),
     (streams.stream_strikes, conduct.COOLDOWN_STRIKE_TABLE_SQL),
+    (reporting.absence_rate, reporting.ABSENCE_RATE_SQL),
+    (audit.job_history_changes, audit.JOB_HISTORY_CHANGES_SQL),
+    (audit.rejected_lines, audit.REJECTED_LINES_SQL),
+    (audit.employee_reconciliation, audit.EMPLOYEE_RECONCILIATION_SQL),
+    (audit.retried_messages, audit.RETRIED_MESSAGES_SQL),
+    (streams.strike_notices, conduct.STRIKE_NOTICES_SQL),
     (loaders.daily_refresh, loaders.DAILY_REFRESH_SQL),
 ]
 

@@ -5,6 +5,7 @@ import glob
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from staffwise.operators import messages as message_ops
@@ -12,9 +13,10 @@ from staffwise.operators.reports import report_instant
 from staffwise.plans import conduct
 from staffwise.plans import streams as plans
 from staffwise.plans.context import HrData
+from staffwise.sources.topic import parse_records
 from staffwise.streaming import messages as streams
 from staffwise.streaming import strikes as strike_streams
-from tests.helpers import data_root, spark_rows
+from tests.helpers import assert_same, data_root, duck, spark_rows
 
 UTC = dt.timezone.utc
 CUT = dt.datetime(2024, 3, 15, tzinfo=UTC)
@@ -102,3 +104,39 @@ def test_streams_read_a_table_of_many_files(spark):
         spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
     for stream in (plans.message_flag_stream, plans.message_counts_stream, plans.stream_strikes):
         assert spark_rows(stream(spark, folder)) == spark_rows(stream(spark, root))
+
+
+def test_notices_are_corrected_by_late_messages_and_survive_restarts(spark):
+    root, work, landing, schema, data = _setup(spark)
+    table, ckpt = os.path.join(work, "notices"), os.path.join(work, "ckpt")
+    cut = dt.datetime(2024, 4, 20, tzinfo=UTC)
+    # Later messages first, then the earlier ones, then copies of all of them.
+    for wave in ({"after": cut}, {"before": cut}, {}):
+        _land(spark, root, landing, **wave)
+        records = parse_records(streams.record_stream(spark, landing, schema=schema))
+        strike_streams.start_notices(message_ops.flag_messages(records, data.lexicon_words),
+                                     table, ckpt).awaitTermination()
+    got = strike_streams.read_notices(spark, table, data.history)
+    assert assert_same(got, duck(root), conduct.STRIKE_NOTICES_SQL) > 0
+
+
+def test_seen_offsets_are_kept_as_ranges():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state = State()
+
+    def fresh(*offsets):
+        batches = [pd.DataFrame({"offset": list(part)}) for part in offsets]
+        return [o for part in streams._unseen((), iter(batches), state) for o in part["offset"]]
+
+    base = 3 * streams.BLOCK
+    assert fresh([base + 1, base + 2, base + 2], [base + 2, base + 5]) == [base + 1, base + 2, base + 5]
+    assert state.get == ([1, 5], [3, 6])
+    assert fresh([base + 5, base + 3, base + 4]) == [base + 3, base + 4]
+    assert state.get == ([1], [6])
+    assert fresh(range(base, base + streams.BLOCK))[:2] == [base, base + 6]
+    assert state.get == ([0], [streams.BLOCK])
