@@ -16,6 +16,7 @@ from staffwise.sources.feeds import read_table
 # Weights of the sources in code point order, repeated as often as needed.
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+MEASURES = ("size", "source_size", "target", "taken")
 WORD = r"[^\x20\x09-\x0D]+"
 # The random order is cut into this many ranges, whose sums are added up first.
 RANGE_BITS = 12
@@ -62,7 +63,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     are a source of their own, the last in order.  Repeated rows count one by one.
     Columns of these four names are replaced; all others are kept.
     """
-    own = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "taken")]
+    own = [c for c in docs.columns if c.lower() not in MEASURES]
     key = F.xxhash64("doc_id", F.lit(seed))
     sized = docs.select(
         *own, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -95,12 +96,15 @@ def mixed_corpus(docs: DataFrame, **settings) -> DataFrame:
     """The mix as whole documents: each is repeated ``taken / size`` times, rounded.
 
     The one document per source that the cut goes through stays whole if at least
-    half of it lies before the cut.  Documents without words are left out.
+    half of it lies before the cut.  Documents without words are left out.  All columns of
+    the documents come back as they were, whatever their names.
     """
+    # The mix's own columns would replace others of their names.
+    names = {c: f"_own_{c}" if c.lower() in MEASURES else c for c in docs.columns}
     times = F.round(F.col("taken") / F.nullif(F.col("size"), F.lit(0))).cast("int")
-    return (mix(docs, **settings).withColumn("_times", times).filter("_times > 0")
+    return (mix(docs.withColumnsRenamed(names), **settings).withColumn("_times", times).filter("_times > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
-            .select(docs.columns))
+            .select(*[F.col(held).alias(name) for name, held in names.items()]))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -61,14 +61,15 @@ def _logit(p: F.Column) -> F.Column:
     return F.log(p / (1 - p))
 
 
-def _trust(groups: DataFrame, rate: str, towards: F.Column) -> float:
+def _trust(groups: DataFrame, rate: str, towards: F.Column, chance: float) -> float:
     """How many documents the wider average is worth against a group's own.
 
     From the spread of group averages around ``towards`` beyond what chance explains,
     weighted by documents; a beta prior with that spread counts as so many documents.
+    ``chance`` is the variance of documents inside groups, all groups taken together: a
+    group of one document has none of its own to tell chance from a difference.
     """
-    chance = F.col("variance") / F.col("n")
-    spread = F.sum(F.col("n") * (F.pow(F.col(rate) - towards, 2) - chance)) / F.sum("n")
+    spread = F.sum(F.col("n") * F.pow(F.col(rate) - towards, 2) - chance) / F.sum("n")
     level = F.sum(F.col("n") * towards) / F.sum("n")
     beyond, mean = groups.agg(spread, level).first()
     if not beyond or beyond <= 0:
@@ -76,12 +77,40 @@ def _trust(groups: DataFrame, rate: str, towards: F.Column) -> float:
     return min(1e6, max(1.0, mean * (1 - mean) / beyond - 1))
 
 
+def _others(n: str, own: str, trust: float, wider: F.Column) -> F.Column:
+    """A group's rate without the document at hand, drawn towards the wider one."""
+    return (F.col(n) * F.col(own) - F.col("p") + trust * wider) / (F.col(n) - 1 + trust)
+
+
+def with_site_scores(scored: DataFrame) -> tuple[DataFrame, float]:
+    """``scored`` (host, path, p) with the ``site_score`` of each row, and the average ``p``."""
+    overall, every = scored.agg(F.avg("p"), F.var_samp("p")).first()
+    overall = overall or 0.5
+    paths = scored.groupBy("host", "path").agg(
+        F.count("*").alias("n"), F.avg("p").alias("own"), F.var_pop("p").alias("variance"))
+    # Without sites of several documents all differences may be chance.
+    within = F.sum(F.col("n") * F.col("variance")) / F.nullif(F.sum(F.col("n") - 1), F.lit(0))
+    chance = paths.agg(within).first()[0]
+    chance = (every or 0.0) if chance is None else chance
+    hosts = paths.groupBy(F.col("host").alias("_host")).agg(
+        F.sum("n").alias("host_n"), (F.sum(F.col("n") * F.col("own")) / F.sum("n")).alias("host_own"))
+    of_host = _trust(hosts.withColumnRenamed("host_n", "n"), "host_own", F.lit(overall), chance)
+    paths = paths.join(hosts, F.expr("host <=> _host"))
+    rate = (F.col("host_n") * F.col("host_own") + of_host * overall) / (F.col("host_n") + of_host)
+    of_path = _trust(paths, "own", rate, chance)
+    sites = paths.select("_host", F.col("path").alias("_path"), "n", "own", "host_n", "host_own")
+    # The document's own words count as text already, so its site is judged by the others.
+    site = _others("n", "own", of_path, _others("host_n", "host_own", of_host, F.lit(overall)))
+    return scored.join(sites, F.expr("host <=> _host AND path <=> _path")).withColumn(
+        "site_score", F.greatest(F.lit(EDGE), F.least(F.lit(1 - EDGE), site))), overall
+
+
 def assess(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
            min_good: float = MIN_GOOD) -> DataFrame:
     """(doc_id, text_score, site_score, good_score, kept) for each document.
 
     ``text_score`` is the classifier's probability for the text alone, ``site_score`` the
-    estimated share of good documents at its host and path, and ``good_score`` the
+    estimated share of good ones among the other documents of its host and path, and ``good_score`` the
     posterior from both.  Documents with a ``good_score`` of at least ``min_good`` are kept.
 
     Null and empty texts are judged like a text without words.  A null host or path is a
@@ -98,22 +127,9 @@ def assess(docs: DataFrame, labels: DataFrame, host: str = "source", path: str =
     scored = staged(scored.select("doc_id", "host", "path", F.greatest(
         F.lit(EDGE), F.least(F.lit(1 - EDGE), "p")).alias("p")), "scores")
 
-    overall = scored.agg(F.avg("p")).first()[0] or 0.5
-    variance = F.coalesce(F.var_samp("p"), F.lit(0.0)).alias("variance")
-    hosts = scored.groupBy("host").agg(F.count("*").alias("n"), F.avg("p").alias("own"), variance)
-    trust = _trust(hosts, "own", F.lit(overall))
-    hosts = hosts.select(F.col("host").alias("_host"), (
-        (F.col("n") * F.col("own") + trust * overall) / (F.col("n") + trust)).alias("host_rate"))
-    paths = (scored.groupBy("host", "path")
-             .agg(F.count("*").alias("n"), F.avg("p").alias("own"), variance)
-             .join(hosts, F.expr("host <=> _host")))
-    trust = _trust(paths, "own", F.col("host_rate"))
-    sites = paths.select("_host", F.col("path").alias("_path"), (
-        (F.col("n") * F.col("own") + trust * F.col("host_rate"))
-        / (F.col("n") + trust)).alias("site_score"))
+    scored, overall = with_site_scores(scored)
     odds = _logit(F.col("p")) + _logit(F.col("site_score")) - _logit(F.lit(overall))
-    return (scored.join(sites, F.expr("host <=> _host AND path <=> _path"))
-            .withColumn("good_score", 1 / (1 + F.exp(-odds)))
+    return (scored.withColumn("good_score", 1 / (1 + F.exp(-odds)))
             .select("doc_id", F.col("p").alias("text_score"), "site_score", "good_score",
                     (F.col("good_score") >= min_good).alias("kept")))
 

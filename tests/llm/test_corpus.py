@@ -299,6 +299,29 @@ def test_quality_on_held_out_documents(spark, docs):
     assert quality.assess(docs.limit(0), labels).count() == 0
 
 
+@pytest.mark.parametrize("sites, most", [(3000, 0.01), (100, 0.1)])
+def test_sites_that_differ_by_chance_say_nothing(spark, sites, most):
+    rows = spark.range(3000).selectExpr(f"id % {sites} AS host", "'en' AS path", "rand(3) AS p")
+    found, _ = quality.with_site_scores(rows)
+    scores = [r.site_score for r in found.collect()]
+    assert len(scores) == 3000 and max(scores) - min(scores) < most
+
+
+def test_sites_that_differ_are_told_apart(spark):
+    rows = spark.range(3000).selectExpr("id % 3 AS host", "'en' AS path", "(id % 3 + rand(3)) / 3 AS p")
+    found, _ = quality.with_site_scores(rows)
+    for row in found.collect():
+        assert abs(row.site_score - (row.host + 0.5) / 3) < 0.05
+
+
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    table = spark.createDataFrame([(i, "one two", "a", -i, f"t{i}") for i in range(20)],
+                                  "doc_id int, text string, source string, Size int, target string")
+    found = mixing.mixed_corpus(table)
+    assert found.columns == table.columns
+    assert set(map(tuple, found.collect())) == set(map(tuple, table.collect()))
+
+
 def test_crc_of_shard_query_is_unsigned(spark):
     row = spark.createDataFrame([("é",)], "text string").select(F.crc32("text")).first()
     assert row[0] == zlib.crc32("é".encode())
