@@ -175,6 +175,35 @@ def leave_balance(chargeable: DataFrame, quotas: DataFrame, year: int) -> DataFr
                     .alias("remaining")))
 
 
+def _held(history: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """(emp_id, designation, begin, end): the days in ``[first, last]`` of each position."""
+    until = F.coalesce(F.date_sub("end_date", 1), F.lit(last))
+    return history.select(
+        "emp_id", "designation", F.greatest("start_date", F.lit(first)).alias("begin"),
+        F.least(until, F.lit(last)).alias("end")).filter("begin <= end")
+
+
+def _in_post(taken: DataFrame, history: DataFrame) -> DataFrame:
+    """Leave days with the position that the employee held on them; others are left out."""
+    return taken.join(history, "emp_id").filter(
+        "start_date <= date AND (end_date IS NULL OR date < end_date)")
+
+
+def heavy_leave_in_post(history: DataFrame, taken: DataFrame, numbers: DataFrame,
+                        first: dt.date, last: dt.date, pct: int = 8) -> DataFrame:
+    """Employees whose leave exceeds ``pct`` % of the working days that they themselves work.
+
+    Only days in ``[first, last]`` on which the employee holds a position count, so who
+    joins or leaves within the range is measured against a smaller number of days.
+    ``taken`` is chargeable leave and ``numbers`` the working-day numbers of the range.
+    """
+    held = (calendar.working_days_between(_held(history, first, last), numbers, "begin", "end")
+            .groupBy("emp_id").agg(F.sum("working_days").alias("working_days")))
+    leave = _in_post(taken, history).groupBy("emp_id").agg(F.count("*").alias("leave_days"))
+    return (held.join(leave, "emp_id").select("emp_id", "working_days", "leave_days")
+            .filter(F.col("leave_days") * 100 > F.col("working_days") * pct))
+
+
 def absence_rate(history: DataFrame, taken: DataFrame, numbers: DataFrame,
                  first: dt.date, last: dt.date) -> DataFrame:
     """Leave taken against working days in post, per month in ``[first, last]`` and designation.
@@ -182,21 +211,17 @@ def absence_rate(history: DataFrame, taken: DataFrame, numbers: DataFrame,
     ``taken`` is chargeable leave (emp_id, date) and ``numbers`` the working-day numbers of
     the range.  Who moves within a month counts on each side for the days held.
     """
-    until = F.coalesce(F.date_sub("end_date", 1), F.lit(last))
-    begin, end = F.greatest("start_date", F.lit(first)), F.least(until, F.lit(last))
     month = F.explode(F.sequence(F.trunc("begin", "month"), F.trunc("end", "month"),
                                  F.expr("INTERVAL 1 MONTH")))
     # Most periods cover whole months, so few different ranges are left to look up.
-    held = (history.select("designation", begin.alias("begin"), end.alias("end"))
-            .filter("begin <= end").select("designation", "begin", "end", month.alias("month"))
+    held = (_held(history, first, last).select("designation", "begin", "end", month.alias("month"))
             .groupBy("designation", "month", F.greatest("begin", "month").alias("begin"),
                      F.least("end", F.last_day("month")).alias("end"))
             .agg(F.count("*").alias("employees")))
     days = calendar.working_days_between(held, numbers, "begin", "end").select(
         "month", "designation", (F.col("employees") * F.col("working_days")).alias("employee_days"),
         F.lit(0).alias("leave_days"))
-    leave = (taken.join(history, "emp_id")
-             .filter("start_date <= date AND (end_date IS NULL OR date < end_date)")
+    leave = (_in_post(taken, history)
              .select(F.trunc("date", "month").alias("month"), "designation",
                      F.lit(0).alias("employee_days"), F.lit(1).alias("leave_days")))
     return (days.unionByName(leave).groupBy("month", "designation")

@@ -99,6 +99,7 @@ rolling AS (
   FROM windowed GROUP BY sender
 )"""
 ROLLING_STRIKES_SQL = f"{_BASE}, {ROLLING_CTE_SQL} SELECT * FROM rolling"
+ROLLING_STRIKE_STREAM_SQL = f"{_BASE}, {ROLLING_CTE_SQL} SELECT sender, strike_count FROM rolling"
 
 
 def _walk_cte(until: str) -> str:

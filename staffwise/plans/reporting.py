@@ -95,16 +95,21 @@ def _usage_cte(name: str, until: str) -> str:
 
 _BASE = f"WITH {JOB_HISTORY_CTES_SQL}, {LEAVE_CTES_SQL}"
 
-ABSENCE_RATE_SQL = f"""{_BASE}, {_working_days_cte('wd', '2023-01-01', '2024-12-31')},
+_HELD_CTE_SQL = """
 held AS (
   SELECT h.emp_id, wd.date, h.designation, s.emp_id IS NOT NULL AS away
   FROM wd JOIN job_history h ON h.start_date <= wd.date AND (h.end_date IS NULL OR wd.date < h.end_date)
   LEFT JOIN leave_state s ON s.emp_id = h.emp_id AND s.date = wd.date AND s.status = 'ACTIVE'
-  WHERE h.emp_id IN (SELECT emp_id FROM active_ids))
+  WHERE h.emp_id IN (SELECT emp_id FROM active_ids))"""
+ABSENCE_RATE_SQL = f"""{_BASE}, {_working_days_cte('wd', '2023-01-01', '2024-12-31')}, {_HELD_CTE_SQL}
 SELECT CAST(date_trunc('month', date) AS DATE) AS month, designation, count(*) AS employee_days,
        count(*) FILTER (WHERE away) AS leave_days,
        100.0 * count(*) FILTER (WHERE away) / count(*) AS absence_percent
 FROM held GROUP BY ALL"""
+HEAVY_LEAVE_IN_POST_SQL = f"""
+{_BASE}, {_working_days_cte('wd', '2024-01-01', '2024-12-31')}, {_HELD_CTE_SQL}
+SELECT emp_id, count(*) AS working_days, count(*) FILTER (WHERE away) AS leave_days
+FROM held GROUP BY emp_id HAVING 100 * count(*) FILTER (WHERE away) > 8 * count(*)"""
 LEAVE_LOG_SQL = f"{_BASE} SELECT * FROM leave_log"
 LEAVE_VOTES_SQL = (f"{_BASE} SELECT emp_id, date, active_votes, cancelled_votes, "
                    "CASE WHEN cancelled_votes >= active_votes THEN 'CANCELLED' "
@@ -290,6 +295,16 @@ def upcoming_leave_full_year(spark: SparkSession, root: str, year: int = YEAR,
     return _heavy_leave(spark, root, dt.date(year, 1, 1), dt.date(year, 12, 31), pct)
 
 
+def heavy_leave_in_post(spark: SparkSession, root: str, year: int = YEAR,
+                        pct: int = 8) -> DataFrame:
+    """The heavy-leave check against the working days of each employee's own time in post."""
+    data, first, last = HrData(spark, root), dt.date(year, 1, 1), dt.date(year, 12, 31)
+    return reports.heavy_leave_in_post(
+        data.history.join(data.active, "emp_id", "left_semi"),
+        calendar.chargeable_leave(spark, data.leave_state, data.holidays, first, last),
+        calendar.working_day_numbers(spark, data.holidays, first, last), first, last, pct)
+
+
 def usage_as_of(data: HrData, day: dt.date) -> DataFrame:
     """Quota use from 1 January to ``day`` inclusive against that year's quota."""
     taken = calendar.chargeable_leave(data.spark, data.leave_state, data.holidays,

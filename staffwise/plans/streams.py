@@ -11,7 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staffwise.operators import strikes
 from staffwise.operators.messages import daily_summary, flag_messages
 from staffwise.operators.reports import report_instant
 from staffwise.plans.context import HrData
@@ -70,6 +72,24 @@ def stream_strikes(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) ->
                                           report_instant(day))
 
 
+def rolling_strike_stream(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    """Stream daily message counts up to 07:00 UTC of ``day`` and add up the live strikes.
+
+    The counts follow the message history, itself a stream, as a scheduled run would find them.
+    """
+    data = HrData(spark, root)
+    folder = run_dir(spark, "daily-counts")
+    records = message_streams.record_stream(spark, f"{root.rstrip('/')}/{MESSAGES}.parquet")
+    until = records.filter(F.col("kafka_ts") <= F.lit(report_instant(day)))
+    message_streams.start_message_history(
+        message_streams.flagged_stream(until, data.lexicon_words),
+        f"{folder}/history", f"{folder}/history-checkpoint").awaitTermination()
+    strike_streams.start_daily_counts(
+        spark, f"{folder}/history", f"{folder}/counts", f"{folder}/checkpoint").awaitTermination()
+    return strikes.active_senders(
+        strike_streams.live_counts(spark, f"{folder}/counts", day), data.active)
+
+
 def strike_notices(spark: SparkSession, root: str) -> DataFrame:
     """Stream a notice to the sender of each flagged message: live strikes and reduced salary."""
     data = HrData(spark, root)

@@ -55,6 +55,8 @@ JOBS = [
     (streams.message_counts_stream, conduct.MESSAGE_COUNTS_SQL),
     (streams.stream_strikes, conduct.COOLDOWN_STRIKE_TABLE_SQL),
     (reporting.absence_rate, reporting.ABSENCE_RATE_SQL),
+    (reporting.heavy_leave_in_post, reporting.HEAVY_LEAVE_IN_POST_SQL),
+    (streams.rolling_strike_stream, conduct.ROLLING_STRIKE_STREAM_SQL),
     (audit.job_history_changes, audit.JOB_HISTORY_CHANGES_SQL),
     (audit.rejected_lines, audit.REJECTED_LINES_SQL),
     (audit.employee_reconciliation, audit.EMPLOYEE_RECONCILIATION_SQL),

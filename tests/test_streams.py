@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from staffwise.operators import messages as message_ops
+from staffwise.operators import strikes
 from staffwise.operators.reports import report_instant
 from staffwise.plans import conduct
 from staffwise.plans import streams as plans
@@ -98,6 +99,25 @@ def test_strike_stream_matches_batch_whatever_the_arrival_order(spark):
         assert spark_rows(got) == spark_rows(conduct.cooldown_strike_table(spark, root, day))
 
 
+def test_daily_counts_match_rolling_strikes_after_each_wave(spark):
+    root, work, landing, schema, data = _setup(spark)
+    history, table = os.path.join(work, "history"), os.path.join(work, "daily")
+    # Cuts at midnight: a day's count has no time of day.  The second wave repeats the first.
+    for last in (dt.date(2024, 3, 14), dt.date(2024, 3, 30), dt.date(2024, 6, 30)):
+        end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), UTC)
+        _land(spark, root, landing, before=end)
+        records = streams.record_stream(spark, landing, schema=schema)
+        streams.start_message_history(streams.flagged_stream(records, data.lexicon_words),
+                                      history, os.path.join(work, "c1")).awaitTermination()
+        for _ in range(2):  # the second run finds nothing new
+            strike_streams.start_daily_counts(
+                spark, history, table, os.path.join(work, "c2")).awaitTermination()
+        got = strike_streams.live_counts(spark, table, last)
+        want = strikes.rolling_strikes(data.flagged(), end - dt.timedelta(microseconds=1))
+        assert spark_rows(got) == spark_rows(want.select("sender", "strike_count"))
+        assert not got.isEmpty()
+
+
 def test_streams_read_a_table_of_many_files(spark):
     root, folder = data_root("sf0.001"), tempfile.mkdtemp(prefix="tables-")
     for name in ("message_feed", "reserved_words", "timeframe_feed"):
