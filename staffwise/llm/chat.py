@@ -40,13 +40,14 @@ def argument_problem(schemas: Schemas) -> F.Column:
 
 
 def call_order(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, turn, depth, loop) for calls (conv_id, call_id, turn, after).
+    """(conv_id, call_id, turn, depth, ordered, loop) for calls (conv_id, call_id, turn, after).
 
     ``depth`` counts the calls that one builds on, directly or through others, and
     ``turn`` becomes the latest turn among them, so (turn, depth) is a topological order.
     A reference to an unknown call is ignored.  Calls that build on themselves have
-    ``loop`` set.  References are followed in doubling steps: chains of a million calls
-    take twenty joins, and no conversation is held in one task.
+    ``loop`` set; they and those that build on them are not ``ordered``.  References are
+    followed in doubling steps: chains of a million calls take twenty joins, and no
+    conversation is held in one task.
     """
     total = calls.count()
     steps = calls.select("conv_id", "call_id", "turn", F.col("after").alias("next"),
@@ -63,7 +64,13 @@ def call_order(calls: DataFrame) -> DataFrame:
                          F.col("_next").alias("next"),
                          F.when(F.col("_call").isNotNull(), F.col("depth") + F.col("_depth") + 1)
                          .otherwise(F.col("depth")).alias("depth")).checkpoint())
-    return steps.select("conv_id", "call_id", "turn", "depth", F.col("next").isNotNull().alias("loop"))
+    # Whoever is left has gone more steps than there are calls, all equally many, so these
+    # steps end on the calls of a loop, and on every one of them.
+    loops = (steps.filter("next IS NOT NULL").select("conv_id", F.col("next").alias("call_id"))
+             .distinct().withColumn("loop", F.lit(True)))
+    return steps.join(loops, ["conv_id", "call_id"], "left").select(
+        "conv_id", "call_id", "turn", "depth", F.col("next").isNull().alias("ordered"),
+        F.coalesce("loop", F.lit(False)).alias("loop"))
 
 
 def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
@@ -78,7 +85,7 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
 
     Nothing is dropped for being wrong: ``problem`` says what is, and is null otherwise.
     Problems are arguments against the schema, calls without a result, calls that build on
-    themselves, results without a call (in turn null), and calls or results without an
+    themselves or on such calls, results without a call (in turn null), and calls or results without an
     identifier or with a repeated one.  Arguments that aren't JSON stay text.  Of different
     calls or results with one identifier the smallest are linked to each other; each further
     one has a row of its own, a call after the call it builds on and a result beside the
@@ -101,7 +108,8 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
         parsed.alias("arguments"), "call_id", "name"))).otherwise(
         F.to_json(F.struct("arguments", "call_id", "name")))
     result = F.to_json(F.struct("call_id", "content"))
-    wrong = F.coalesce(F.when(F.col("loop"), "builds on itself"), argument_problem(schemas),
+    wrong = F.coalesce(F.when(F.col("loop"), "builds on itself").when(
+        ~F.col("ordered"), "builds on a loop"), argument_problem(schemas),
                        F.when(F.col("answered").isNull(), "no result"))
     first = 2 * F.coalesce("depth", F.lit(0)) + 1
     events = answered.select(*key, "turn", F.explode(F.array_compact(F.array(

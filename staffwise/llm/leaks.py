@@ -25,10 +25,15 @@ MIN_SIMILARITY = 0.8
 # Windows at the least similarity differ from the item in 10 bits on average, and in more
 # than this many in about one case of a hundred.
 MAX_BITS = 16
-# Benchmark items held in memory at once; a larger benchmark takes a pass for each part.
+# Benchmark items, and bytes of their texts, held in memory at once; a larger benchmark takes
+# a pass for each part.
 ITEMS_PER_PASS = 50_000
+BYTES_PER_PASS = 64 << 20
 
 NO_WORD = re.compile(r"[\W_]+")
+# Thai to Tibetan, Burmese, Khmer, and Chinese and Japanese: written without spaces.
+NO_SPACES = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+                       "\U00020000-\U0003ffff])")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LEAK = "doc_id bigint, item_id bigint, similarity double, first_word bigint"
 # A shingle's first hash bits, looked up before the shingle itself.
@@ -36,8 +41,14 @@ SIEVE_BITS = 22
 
 
 def shingles(text: str | None) -> np.ndarray:
-    """64-bit hashes of the text's five-word shingles; words are lower-case letters and digits."""
-    words = NO_WORD.sub(" ", (text or "").lower()).split()
+    """64-bit hashes of the text's five-word shingles; words are lower-case letters and digits.
+
+    In scripts without spaces each character counts as a word.
+    """
+    text = (text or "").lower()
+    if not text.isascii():
+        text = NO_SPACES.sub(r" \1 ", text)
+    words = NO_WORD.sub(" ", text).split()
     if len(words) < SHINGLE_WORDS:
         return np.empty(0, np.uint64)
     hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
@@ -128,19 +139,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item is found when some window of its length has a shingle similarity of at least
     0.8 with it; the best window is reported, its place in words from 0.  Letter case,
-    punctuation and white space make no difference.
+    punctuation and white space make no difference.  Of the windows that barely reach that
+    similarity, about one in a hundred has a fingerprint too far from the item's and is
+    missed; of exact copies none is.
 
     Items of fewer than five words say too little to be told from ordinary text and are
     never found, nor are null texts; a document shorter than an item is compared whole.
     Repeated documents give repeated rows, and items without an id count like others.
-    Other columns are ignored.  Documents are read once for every 50,000 items.
+    Other columns are ignored.  Documents are read once for every 50,000 different items, or
+    64 MB of them.
     """
-    passes = -(-benchmark.count() // ITEMS_PER_PASS)
+    benchmark = benchmark.select("item_id", "text").distinct()
+    count, size = benchmark.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    passes = max(-(-count // ITEMS_PER_PASS), -(-size // BYTES_PER_PASS))
     found = docs.sparkSession.createDataFrame([], LEAK)
     for part in range(passes):
         mine = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part
         items = Benchmark([tuple(row) for row in
-                           benchmark.filter(mine).select("item_id", "text").collect()])
+                           benchmark.filter(mine).collect()])
 
         def search(batches: Iterator[pd.DataFrame], items=items) -> Iterator[pd.DataFrame]:
             for batch in batches:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from staffwise.llm.tables import staged
 from staffwise.session import run_dir
 from staffwise.sources.feeds import read_table
 
@@ -112,13 +113,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_folder: str) -> Dat
     text = F.coalesce("text", F.lit(""))
     content = F.unhex(F.sha2(text, 256)).alias("content")
     misses = (docs.select(text.alias("text"), content)
-              .join(stored().select("content"), "content", "left_anti")
-              .dropDuplicates(["content"]))
+              .dropDuplicates(["content"])
+              .join(stored().select("content"), "content", "left_anti"))
     (misses.select(F.lit(version).alias("tokenizer"), "content",
                    F.pandas_udf(encode, "long")("text").alias("n_tokens"))
      .write.mode("append").parquet(cache_folder))
-    counts = stored().groupBy(F.col("content").alias("_content")).agg(
-        F.max("n_tokens").alias("n_tokens"))
+    # Written, so that Spark knows its size and can split the copies of a common text.
+    counts = staged(stored().groupBy(F.col("content").alias("_content")).agg(
+        F.max("n_tokens").alias("n_tokens")), "counts")
     return (docs.select(*own, content.alias("_own"))
             .join(counts, F.col("_own") == F.col("_content")).select(*own, "n_tokens"))
 

@@ -20,12 +20,15 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffwise.llm.tables import staged
 from staffwise.session import run_dir
 from staffwise.sources.feeds import read_table
 
 # Payloads of fewer bytes are always written in full.
 MIN_REVISIT_BYTES = 100
-RECORDS_PER_ARCHIVE = 4096
+# No archive gets more payload than this, unless a single page has more.
+ARCHIVE_BYTES = 1 << 30
+SMALL_PAGE = 1 << 18
 CAPTURED = "2024-01-01T00:00:00Z"
 ID_PREFIX = "urn:page:"
 SEPARATOR = "P*M\x18\0\0\0\0"  # a skippable Zstandard frame of no bytes
@@ -71,20 +74,26 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     Of pages with equal payloads of at least 100 bytes, the one with the smallest page_id
     is a response and the others revisit it.  A null html is an empty payload and a null
     url leaves its header out.  A page without an id has no record id and is never
-    referred to.  Repeated rows are written as often as they occur.
+    referred to.  Repeated rows are written as often as they occur.  Pages are written in
+    classes of size, each with as many to an archive as surely fit.
     """
     html = F.coalesce("html", F.lit(""))
     keyed = pages.select("page_id", "url", "html", F.sha2(html, 256).alias("digest"),
                          F.octet_length(html).alias("size"))
-    firsts = (keyed.filter(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest")
-              .agg(F.min("page_id").alias("first"), F.count("*").alias("rows"))
-              .filter("rows > 1").select("digest", "first"))
+    # Written, so that Spark knows its size and can split the copies of a common page.
+    firsts = staged(keyed.filter(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest")
+                    .agg(F.min("page_id").alias("first"), F.count("*").alias("rows"))
+                    .filter("rows > 1").select("digest", "first"), "first-pages")
+    largest = keyed.agg(F.max("size")).first()[0] or 0
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     record = F.pandas_udf(_records, "binary")
-    (keyed.join(firsts, "digest", "left")
-     .select(record("page_id", "url", "html", "digest", refers).cast("string"))
-     .write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", RECORDS_PER_ARCHIVE)
-     .text(folder))
+    above, upto = -1, SMALL_PAGE
+    while above < largest:
+        (keyed.filter((F.col("size") > above) & (F.col("size") <= upto)).join(firsts, "digest", "left")
+         .select(record("page_id", "url", "html", "digest", refers).cast("string"))
+         .write.mode("error" if above < 0 else "append").option("lineSep", SEPARATOR)
+         .option("maxRecordsPerFile", max(1, ARCHIVE_BYTES // upto)).text(folder))
+        above, upto = upto, 16 * upto
 
 
 class Record(NamedTuple):

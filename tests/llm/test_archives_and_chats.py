@@ -29,6 +29,24 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     assert payloads[None] == ("response", b"b" * 300, None)
 
 
+def test_large_pages_get_archives_of_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "SMALL_PAGE", 10)
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 320)
+    sizes = [0, 3, 10, 11, 150, 160, 161, 2000, 40_000]
+    pages = spark.createDataFrame([(i, "u", chr(65 + i) * n) for i, n in enumerate(sizes)],
+                                  "page_id bigint, url string, html string").coalesce(1)
+    folder = str(tmp_path / "archives")
+    warc.write_archives(pages, folder)
+    archives = {}
+    for row in warc.read_archives(spark, folder).collect():
+        assert row.problem is None
+        archives.setdefault(row.archive, []).append(len(row.payload))
+    assert sorted(map(sorted, archives.values())) == [
+        [0, 3, 10], [11, 150], [160], [161], [2000], [40_000]]
+    warc.write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 def record(number, text, digest=""):
     block = text.encode()
     return (f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <{number}>\r\n{digest}"
@@ -85,6 +103,7 @@ CALLS = [(1, 1, "c", "find", '{"q": "x", "n": 2}', "b"), (1, 1, "b", "find", '{"
          (1, 2, "e", "find", '{"q": 3}', None), (1, 2, "f", "gone", "{}", None),
          (1, 2, "g", "now", "not json", None), (1, 2, "h", "now", '{"z": 1}', None),
          (2, 1, "l", "now", "{}", "m"), (2, 1, "m", "now", "{}", "l"), (2, 1, "n", "now", "{}", None),
+         (2, 1, "o", "now", "{}", "l"), (2, 1, "p", "now", "{}", "o"), (2, 1, "q", "now", "{}", "q"),
          (2, 1, None, "now", "{}", None), (1, 1, "a", "now", "{}", None)]
 
 
@@ -101,6 +120,7 @@ def test_calls_are_ordered_checked_and_canonical(spark):
     assert problems == {
         "a": None, "b": None, "c": None, "d": "missing q", "e": "q is no string", "f": "unknown tool",
         "g": "not an object", "h": "unknown argument", "l": "builds on itself", "m": "builds on itself",
+        "o": "builds on a loop", "p": "builds on a loop", "q": "builds on itself",
         "n": "no result", None: "no identifier"}
     steps = sorted((r.step, r.kind, r.call_id) for r in found if r.call_id in ("a", "b", "c"))
     assert steps == [(1, "call", "a"), (2, "result", "a"), (3, "call", "b"), (4, "result", "b"),

@@ -276,6 +276,19 @@ def test_leaks_are_found_in_spite_of_small_changes(spark, docs):
     assert leaks.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_items_in_scripts_without_spaces_are_found(spark, monkeypatch):
+    """The texts are random characters, made up for the test."""
+    made = random.Random(9)
+    chinese, thai = ("".join(made.choices([chr(c) for c in range(first, first + 40)], k=60))
+                     for first in (0x4E00, 0x0E01))
+    table = spark.createDataFrame([(1, "前" * 30 + chinese + "。"), (2, thai), (3, chinese[:20])],
+                                  "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, chinese), (2, thai), (2, thai)], "item_id bigint, text string")
+    monkeypatch.setattr(leaks, "BYTES_PER_PASS", 100)  # so that the items take several passes
+    found = leaks.find_leaks(table, bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(1, 1, 30), (2, 2, 0)]
+
+
 def test_hamming_index_finds_all_within_the_radius():
     made = random.Random(6)
     prints = [made.getrandbits(64) for _ in range(200)]
