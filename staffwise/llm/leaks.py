@@ -1,9 +1,9 @@
 """Benchmark items that leaked into training documents.
 
 A document is read through windows as long as a benchmark item.  The SimHash of a window
-is looked up among those of the items with a multi-index: 64 bits are cut into one block
-more than the allowed distance, so fingerprints within it agree on at least one whole
-block.  What is found that way is verified by the similarity of the shingles themselves.
+is looked up among those of the items with a multi-index: 64 bits are cut into four blocks,
+and fingerprints within the allowed distance differ in at most a quarter of it in at least
+one block.  What is found that way is verified by the similarity of the shingles themselves.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ MIN_SIMILARITY = 0.8
 # Windows at the least similarity differ from the item in 10 bits on average, and in more
 # than this many in about one case of a hundred.
 MAX_BITS = 16
+# Bits of a fingerprint that are looked up together.
+BLOCK_BITS = 16
 # Benchmark items, and bytes of their texts, held in memory at once; a larger benchmark takes
 # a pass for each part.
 ITEMS_PER_PASS = 50_000
@@ -66,22 +68,42 @@ def simhash(hashes: np.ndarray) -> int:
 
 
 class HammingIndex:
-    """Finds all fingerprints within ``radius`` bits of a given one."""
+    """Finds all fingerprints within ``radius`` bits of a given one.
+
+    Of four blocks at least one differs in at most a quarter of the radius, so each block is
+    looked up under all values that near.
+    """
 
     def __init__(self, prints: list[int], radius: int):
-        self.prints, self.radius = prints, radius
-        edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-        self.blocks = [(low, (1 << high - low) - 1) for low, high in zip(edges, edges[1:])]
-        self.tables = [defaultdict(list) for _ in self.blocks]
-        for place, value in enumerate(prints):
-            for table, (low, mask) in zip(self.tables, self.blocks):
-                table[value >> low & mask].append(place)
+        self.prints, self.radius = np.array(prints, np.uint64), radius
+        values = np.arange(1 << BLOCK_BITS)
+        self.flips = values[np.bitwise_count(values) <= radius * BLOCK_BITS // 64]
+        self.blocks = []
+        for low in range(0, 64, BLOCK_BITS):
+            block = self._block(self.prints, low)
+            places = np.argsort(block, kind="stable")
+            first = np.searchsorted(block[places], np.arange(len(values) + 1))
+            self.blocks.append((low, places, first))
+
+    @staticmethod
+    def _block(prints: np.ndarray, low: int) -> np.ndarray:
+        return (prints >> np.uint64(low) & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
+
+    def candidates(self, value: int) -> np.ndarray:
+        """Places of the fingerprints that are near in some block."""
+        found = np.zeros(len(self.prints), bool)
+        for low, places, first in self.blocks:
+            near = self.flips ^ self._block(np.uint64(value), low)
+            begin, count = first[near], first[near + 1] - first[near]
+            skipped = np.cumsum(count) - count
+            found[places[np.arange(count.sum()) + np.repeat(begin - skipped, count)]] = True
+        return np.flatnonzero(found)
 
     def near(self, value: int) -> list[int]:
         """Places of the fingerprints that differ from ``value`` in at most ``radius`` bits."""
-        found = {place for table, (low, mask) in zip(self.tables, self.blocks)
-                 for place in table.get(value >> low & mask, ())}
-        return sorted(p for p in found if (self.prints[p] ^ value).bit_count() <= self.radius)
+        found = self.candidates(value)
+        bits = np.bitwise_count(self.prints[found] ^ np.uint64(value))
+        return found[bits <= self.radius].tolist()
 
 
 def similarity(one: Counter, other: Counter) -> float:

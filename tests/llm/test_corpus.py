@@ -297,6 +297,9 @@ def test_hamming_index_finds_all_within_the_radius():
     for value in prints[:50]:
         assert index.near(value) == [i for i, p in enumerate(prints)
                                      if (p ^ value).bit_count() <= leaks.MAX_BITS]
+    many = leaks.HammingIndex([made.getrandbits(64) for _ in range(50_000)], leaks.MAX_BITS)
+    assert sum(len(many.candidates(made.getrandbits(64))) for _ in range(20)) < 0.16 * 20 * 50_000
+    assert leaks.HammingIndex([], leaks.MAX_BITS).near(5) == []
 
 
 def test_quality_on_held_out_documents(spark, docs):
