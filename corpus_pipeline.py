@@ -1,7 +1,9 @@
 """From raw documents to the shards of a training corpus.
 
 Every stage takes (spark, docs, folder of the input tables) and returns a DataFrame;
-its result is written as Parquet and read back as the next stage's documents.
+its result is written as Parquet and read back as the next stage's documents.  Columns
+of any name pass through, an empty table gives an empty one, and rows that are equal stay
+or go together.
 """
 
 from __future__ import annotations
@@ -14,27 +16,39 @@ from staffwise.sources.feeds import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is judged like one without words.  Without labels all documents stay.
+    """
     return quality.good_documents(docs, read_table(spark, root, "labels"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep the document with the smallest doc_id of each group of near copies.
+
+    Texts without words, null ones included, are copies of each other.
+    """
     return simhash.one_per_group(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item; null texts hold none."""
     return leaks.without_leaks(docs, read_table(spark, root, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take each source's documents up to its share; small sources repeat."""
+    """Take each source's documents up to its share; small sources repeat.
+
+    A null source is one of its own.  Documents without words are left out.
+    """
     return mixing.mixed_corpus(docs)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Put the documents into shards of near-equal bytes."""
+    """Put the documents into shards of near-equal bytes: adds ``size``, ``shard`` and ``slot``.
+
+    Columns of these names are replaced.
+    """
     return shards.shard(docs)
 
 
