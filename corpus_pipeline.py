@@ -2,8 +2,8 @@
 
 Every stage takes (spark, docs, folder of the input tables) and returns a DataFrame;
 its result is written as Parquet and read back as the next stage's documents.  Columns
-of any name pass through, an empty table gives an empty one, and rows that are equal stay
-or go together.
+of any name pass through, an empty table gives an empty one, and equal rows stay or go
+together, except where the mix cuts a source off.
 """
 
 from __future__ import annotations
