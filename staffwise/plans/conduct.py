@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions.dates import as_utc
+from staffwise.functions.text import may_hold
 from staffwise.operators import history, messages, strikes
 from staffwise.operators.reports import report_instant
 from staffwise.plans.context import HrData
@@ -321,7 +322,9 @@ def termination_ledger(spark: SparkSession, root: str, days: int = ROLLING_DAYS)
 def near_miss_review(spark: SparkSession, root: str) -> DataFrame:
     """Unflagged messages that hold a reserved word with one character altered."""
     data = HrData(spark, root)
-    flagged = messages.flag_messages(parse_records(data.table("message_feed")), data.lexicon_words)
+    halves = {half for word in data.lexicon_words for half in messages.word_halves(word)}
+    records = messages.candidates(data.table("message_feed"), lambda text: may_hold(text, halves))
+    flagged = messages.flag_messages(parse_records(records), data.lexicon_words)
     return messages.near_misses(flagged.filter("NOT flag"), data.lexicon_words).select(
         "topic", "partition", "offset", "word", "sender", "receiver", "timestamp")
 

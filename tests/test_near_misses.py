@@ -2,7 +2,10 @@
 
 import random
 
-from staffwise.operators.messages import near_misses
+from staffwise.functions.text import may_hold
+from staffwise.operators.messages import candidates, near_misses
+from staffwise.plans.conduct import near_miss_review
+from tests.rows import ts
 
 
 def one_edit(piece, word):
@@ -34,3 +37,39 @@ def test_near_misses_equal_all_pieces(spark):
     assert len(want) > 200
     assert sorted(map(tuple, near_misses(table, words).collect())) == want
     assert near_misses(table, []).count() == 0
+
+
+def test_only_records_that_may_hold_a_piece_are_parsed(spark):
+    """Made-up records: a piece in any case, escaped, across letters of more bytes, or missing."""
+    pieces = ["ab", "längerwort", "é"]
+    kept = ['{"message": "xABx"}', '{"message": "LÄNGERWORT"}', '{"message": "caf\\u00e9"}',
+            '{"message": "É"}']
+    gone = ['{"message": "a b"}', '{"message": "langerwort"}', "", '{"message": "e"}']
+    rows = [(bytearray(text, "utf-8"),) for text in kept + gone] + [(None,), (bytearray(b"ab\xff"),)]
+    records = spark.createDataFrame(rows, "value binary").coalesce(1)
+
+    def found(pieces):
+        return sorted(bytes(r.value).decode() for r in candidates(
+            records, lambda text: may_hold(text, pieces)).filter("value IS NOT NULL").collect()
+            if b"\xff" not in r.value)
+
+    assert found(pieces) == sorted(kept)
+    assert found(["", "ab"]) == sorted(kept + gone)
+    assert found([]) == kept[2:3]  # the escaped one
+
+
+def test_near_miss_review_looks_at_records_before_it_parses_them(spark, tmp_path):
+    """A made-up topic; the text of most messages never reaches a pattern or a shuffle."""
+    value = bytearray('{"sender": "1", "receiver": "2", "message": "a Blocksd letter"}', "utf-8")
+    spark.createDataFrame([("t", 0, 1, ts(2024, 6, 1), value)], "topic string, partition int, "
+                          "offset long, kafka_ts timestamp, value binary").write.parquet(
+        f"{tmp_path}/message_feed.parquet")
+    spark.createDataFrame([("blocked",)], "word string").write.parquet(
+        f"{tmp_path}/reserved_words.parquet")
+    found = near_miss_review(spark, str(tmp_path))
+    lines = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    looked = next(i for i, line in enumerate(lines) if "ArrowEvalPython" in line)
+    assert any("from_json" in line for line in lines[:looked])
+    assert not any("from_json" in line for line in lines[looked:])
+    assert not any("SortMergeJoin" in line for line in lines)
+    assert [(r.offset, r.word) for r in found.collect()] == [(1, "blocked")]
