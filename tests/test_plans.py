@@ -71,3 +71,9 @@ def test_feed_cutoffs_are_pushed_to_the_scan(spark):
     plan = _plan(HrData(spark, data_root("sf0.001"), cutoff=cutoff).history)
     scans = [line for line in plan.splitlines() if "timeframe_feed" in line]
     assert scans and all("LessThan(landed_at" in line for line in scans)
+
+
+def test_quota_alerts_share_one_chained_history(spark):
+    plan = _plan(reporting.new_quota_alerts(spark, data_root("sf0.001")))
+    # The ledger and each use of the active employees have a shuffle that later steps keep.
+    assert plan.count("REBALANCE_PARTITIONS_BY_COL") >= 5
