@@ -290,7 +290,8 @@ def monthly_strike_snapshots(spark: SparkSession, root: str, first: dt.date = SN
                              last: dt.date = SNAPSHOT_LAST) -> DataFrame:
     """Cooldown-policy strikes of active employees at each month start in the range."""
     data = HrData(spark, root)
-    snaps = strikes.cooldown_snapshots(data.flagged(until=as_utc(last)), first, last)
+    snaps = strikes.cooldown_snapshots(data.flagged(until=as_utc(last), look_first=True),
+                                       first, last)
     return strikes.active_senders(snaps, data.active)
 
 
@@ -300,7 +301,8 @@ def rolling_strike_snapshots(spark: SparkSession, root: str, first: dt.date = SN
     """Rolling-policy strikes of active employees at each month start in the range."""
     data = HrData(spark, root)
     start = as_utc(first.replace(day=1) - dt.timedelta(days=days))
-    snaps = strikes.rolling_snapshots(data.flagged(start, as_utc(last)), first, last, days)
+    snaps = strikes.rolling_snapshots(data.flagged(start, as_utc(last), look_first=True),
+                                      first, last, days)
     return strikes.active_senders(snaps, data.active)
 
 
@@ -309,14 +311,15 @@ def strike_payroll_impact(spark: SparkSession, root: str, first: dt.date = SNAPS
     """How much cooldown-policy strikes cut yearly pay, per month start and designation."""
     data = HrData(spark, root)
     return strikes.payroll_impact(data.history, strikes.cooldown_snapshots(
-        data.flagged(until=as_utc(last)), first, last))
+        data.flagged(until=as_utc(last), look_first=True), first, last))
 
 
 def termination_ledger(spark: SparkSession, root: str, days: int = ROLLING_DAYS) -> DataFrame:
     """Every active employee who ever had ten live strikes, with the position that this ends."""
     data = HrData(spark, root)
     return strikes.termination_ledger(data.history,
-                                      strikes.first_terminations(data.flagged(), days))
+                                      strikes.first_terminations(
+                                          data.flagged(look_first=True), days))
 
 
 def near_miss_review(spark: SparkSession, root: str) -> DataFrame:

@@ -77,3 +77,10 @@ def test_quota_alerts_share_one_chained_history(spark):
     plan = _plan(reporting.new_quota_alerts(spark, data_root("sf0.001")))
     # The ledger and each use of the active employees have a shuffle that later steps keep.
     assert plan.count("REBALANCE_PARTITIONS_BY_COL") >= 5
+
+
+def test_strike_snapshots_parse_only_records_that_may_hold_a_word(spark):
+    lines = _plan(conduct.rolling_strike_snapshots(spark, data_root("sf0.001"))).splitlines()
+    looked = next(i for i, line in enumerate(lines) if "ArrowEvalPython" in line)
+    assert any("from_json" in line for line in lines[:looked])
+    assert "from_json" not in lines[looked + 1]
