@@ -166,9 +166,9 @@ class Arrivals:
     late: bool            # whether one landed before a drop loaded earlier
 
     def ids(self) -> DataFrame:
-        """Everyone whom the new lines name, or whom the replaced ones named."""
+        """Everyone whom the new lines name, or whom the replaced ones named, once per line."""
         names = self.lines.select("emp_id").unionByName(self.replaced.select("emp_id"))
-        return names.select(parse_id("emp_id").alias("emp_id")).dropna().distinct()
+        return names.select(parse_id("emp_id").alias("emp_id")).dropna()
 
     def merged(self, stored: DataFrame | None, merge: Callable, derive: Callable,
                in_order: bool = False) -> DataFrame:
@@ -180,7 +180,7 @@ class Arrivals:
         """
         if stored is None or not (self.again or in_order and self.late):
             return merge(stored)
-        ids = self.ids().withColumnRenamed("emp_id", "_id")
+        ids = self.ids().distinct().withColumnRenamed("emp_id", "_id")
         theirs = self.known.join(ids, parse_id("emp_id") == F.col("_id"), "left_semi")
         kept = stored.join(ids, F.col("emp_id") == F.col("_id"), "left_anti")
         return kept.unionByName(derive(theirs).select(kept.columns))
@@ -243,8 +243,10 @@ def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
         published[name] = buckets.update(spark, wh.path(name), ids, build, buckets=key_buckets)
 
     def derive(name: str, base: str, ids: DataFrame, rows: Callable) -> None:
-        # Both tables lie in the same buckets, so these hold all that the rows depend on.
-        renew(name, ids, lambda stored: rows(buckets.read_near(spark, wh.path(base), ids)))
+        # Both tables lie in the same buckets, so these hold all that the rows depend on.  The
+        # rows need only their own employee's, so one shuffle serves every step.
+        renew(name, ids, lambda stored: rows(
+            buckets.read_near(spark, wh.path(base), ids).repartition("emp_id")))
 
     def load_holidays(feed: Arrivals) -> None:
         published["holidays"] = store.publish(
@@ -261,7 +263,8 @@ def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
     def load_periods(feed: Arrivals) -> None:
         def periods(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
             found = history.period_lines(lines).select(history.PERIOD_COLUMNS)
-            return history.dedupe_periods(found if stored is None else stored.unionByName(found))
+            return history.dedupe_periods(
+                store.spread(found if stored is None else stored.unionByName(found)))
 
         ids = feed.ids()
         renew("periods", ids, lambda stored: feed.merged(
@@ -279,7 +282,8 @@ def refresh(spark: SparkSession, root: str, folder: str, run_at: dt.datetime,
         store.write_once(lines, wh.path(f"leave_log/run={run}"))
 
         def count_votes(stored: DataFrame | None) -> DataFrame:
-            votes = leave.drop_votes(lines)
+            votes = leave.drop_votes(store.spread(lines.select(
+                "emp_id", "date", "status", "ingest_timestamp", "source_file")))
             return votes if stored is None else stored.join(
                 feed.drops, "source_file", "left_anti").unionByName(votes)
 

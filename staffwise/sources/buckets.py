@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from staffwise.sources import store
 
-# Each bucket is one folder, written by one task.  Choose their number when a table is first
-# written, so that a bucket stays below about 1 GB.
+# Each bucket is one folder, written by one task or, if it is large, by several.  Choose their
+# number when a table is first written, so that a bucket stays below about 1 GB.
 BUCKETS = 16
 
 
@@ -123,7 +123,7 @@ def update(spark: SparkSession, table: str, keys: DataFrame,
         return None
     rows = build(None if last is None else _rows(spark, last, touched))
     folder = f"{table.rstrip('/')}/data/{uuid.uuid4().hex}"
-    (rows.withColumn("_bucket", new.bucket()).repartition(len(touched), "_bucket")
+    (rows.withColumn("_bucket", new.bucket()).hint("rebalance", len(touched), "_bucket")
      .write.partitionBy("_bucket").parquet(folder))
     fs, jpath = store.file_system(spark, folder)
     written = {s.getPath().getName().removeprefix("_bucket="): s.getPath().toString()

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from staffwise.operators import leave
 from staffwise.plans import loaders
 from staffwise.plans.context import HrData
 from staffwise.sources import buckets, drops, feeds
@@ -154,6 +155,41 @@ def test_an_update_writes_only_the_buckets_it_touches(spark, tmp_path):
     assert buckets.unused(spark, table, keep=2) == []
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Tasks that read a few kilobytes of a shuffle, as if the tables were large."""
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    yield
+    for name in sizes:
+        spark.conf.unset(name)
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path, small_tasks):
+    rows = spark.range(20_000, numPartitions=4).select(F.col("id").alias("emp_id"))
+    buckets.update(spark, f"{tmp_path}/table", rows, lambda old: rows, buckets=1)
+    assert len(list(tmp_path.glob("table/data/*/_bucket=0/*.parquet"))) > 1
+    assert buckets.read_version(spark, f"{tmp_path}/table").distinct().count() == 20_000
+
+
+def test_the_votes_of_one_large_file_are_counted_by_several_tasks(
+        spark, tmp_path, small_tasks, monkeypatch):
+    count, tasks = leave.drop_votes, []
+
+    def counted(log):
+        tasks.append(log.rdd.getNumPartitions())
+        return count(log)
+
+    monkeypatch.setattr(leave, "drop_votes", counted)
+    _drop(tmp_path, "leave_feed", "l.csv", *[f"{i},2024-01-{1 + i % 28},ACTIVE" for i in range(5000)])
+    _load(spark, tmp_path)
+    assert tasks[0] > 1
+    votes = loaders.Warehouse(spark, f"{tmp_path}/warehouse").latest("leave_votes")
+    assert votes.agg(F.sum("active_votes")).first()[0] == 5000
+
+
 def test_terminations_between_distant_strike_runs_are_found(spark, tmp_path):
     _drop(tmp_path, "timeframe_feed", "t.csv", *(f"{i},Clerk,{epoch(2023, 1, 1)},,100" for i in (1, 2)))
     _load(spark, tmp_path)
